@@ -3,10 +3,17 @@ tables (``<table>.parquet``) and returning the query's DataFrame."""
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.operators import marts, point_in_time
+from kassa.operators import checks, constraints, marts, point_in_time
+from kassa.plans import incremental, loads, quality, warehouse
 from kassa.plans.inputs import Warehouse
+from kassa.session import table_path
+from kassa.sources import tables
+from kassa.sources.tables import write_table
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
@@ -102,3 +109,149 @@ def customer_features_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_dataset_frame(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).feature_panel(with_label=True)
+
+
+def _run_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """Shared folder for the tables one job writes for one input folder."""
+    slug = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
+    return table_path(spark, job, slug)
+
+
+def order_fact_full(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the order fact from all landed rows and write it as a table."""
+    return write_table(_wh(spark, folder).order_fact, os.path.join(_run_dir(spark, "order_fact_full", folder), "fct_orders"))
+
+
+def customer_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the point-in-time feature table and write it."""
+    panel = _wh(spark, folder).feature_panel(with_label=False)
+    return write_table(panel, os.path.join(_run_dir(spark, "customer_features", folder), "customer_features"))
+
+
+def training_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the labelled training table and write it."""
+    panel = _wh(spark, folder).feature_panel(with_label=True)
+    return write_table(panel, os.path.join(_run_dir(spark, "training_dataset", folder), "training_dataset"))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    staged = {
+        "stg_customers": wh.stg_customers,
+        "stg_products": wh.stg_products,
+        "stg_orders": wh.stg_orders,
+        "stg_order_items": wh.stg_order_items,
+        "stg_payments": wh.stg_payments,
+        "stg_returns": wh.stg_returns,
+    }
+    return checks.check_unique(staged)
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_not_null(_wh(spark, folder).landed)
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_accepted_values(_wh(spark, folder).landed)
+
+
+def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_relationships(_wh(spark, folder).landed)
+
+
+def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_non_negative(_wh(spark, folder).landed)
+
+
+def check_order_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return checks.check_order_line_reconciliation(wh.order_fact, wh.order_item_financials)
+
+
+def check_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_payment_reconciliation(_wh(spark, folder).order_fact)
+
+
+def check_return_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return checks.check_return_quantity(wh.stg_order_items, wh.returns_by_order_item)
+
+
+def check_feature_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_feature_rates(_wh(spark, folder).feature_panel(with_label=False))
+
+
+def check_no_future_events(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_no_future_events(_wh(spark, folder).feature_panel(with_label=False))
+
+
+def check_label_windows(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.check_label_windows(_wh(spark, folder).feature_panel(with_label=True))
+
+
+def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    return checks.source_freshness(_wh(spark, folder).landed)
+
+
+def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return constraints.constraint_violations(_wh(spark, folder).landed)
+
+
+def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every model and run the quality report; returns the model row counts."""
+    counts, _ = warehouse.build_warehouse(spark, _wh(spark, folder).landed, _run_dir(spark, "warehouse", folder))
+    return counts
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse and grade every check over it."""
+    _, report = warehouse.build_warehouse(spark, _wh(spark, folder).landed, _run_dir(spark, "quality", folder))
+    return report
+
+
+def model_column_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared column checks of every derived model, over a fresh build."""
+    wh = _wh(spark, folder)
+    root = _run_dir(spark, "model_checks", folder)
+    warehouse.build_warehouse(spark, wh.landed, root)
+    models = {name: spark.read.parquet(os.path.join(root, name)) for name in warehouse.MODEL_ORDER}
+    return quality.model_column_checks(spark, models)
+
+
+def load_baseline_batch(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return loads.load_baseline_batch(spark, wh.landed, _run_dir(spark, "state_baseline", folder))
+
+
+def load_delta_batch(spark: SparkSession, folder: str, since: str = loads.DEFAULT_SINCE) -> DataFrame:
+    """Publish the state from batches up to ``since``, then upsert the later batches onto it."""
+    wh = _wh(spark, folder)
+    root = _run_dir(spark, "state_delta", folder)
+    base_root = os.path.join(root, "baseline")
+    loads.load_baseline_batch(spark, wh.landed.loaded_through(since), base_root)
+    earlier = tables.read_version(spark, base_root)
+    return loads.load_delta_batch(spark, earlier, wh.landed.loaded_after(since), os.path.join(root, "state"))
+
+
+def current_rows_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.current_rows_upsert(_wh(spark, folder).landed.payments)
+
+
+def order_fact_incremental(spark: SparkSession, folder: str, since: str = loads.DEFAULT_SINCE) -> DataFrame:
+    """Store the fact as of ``since``, then refresh it incrementally from all rows."""
+    wh = _wh(spark, folder)
+    root = _run_dir(spark, "order_fact_incremental", folder)
+    existing = write_table(Warehouse(wh.landed.loaded_through(since)).order_fact, os.path.join(root, "existing"))
+    refreshed = incremental.refresh_order_fact(existing, wh.order_fact)
+    return write_table(refreshed, os.path.join(root, "refreshed"))
+
+
+def delta_changed_orders(spark: SparkSession, folder: str, since: str = loads.DEFAULT_SINCE) -> DataFrame:
+    wh = _wh(spark, folder)
+    before = Warehouse(wh.landed.loaded_through(since)).order_fact
+    return incremental.changed_orders(before, wh.order_fact)
+
+
+def incremental_full_refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
+    refreshed = order_fact_incremental(spark, folder)
+    return incremental.incremental_vs_full(refreshed, _wh(spark, folder).order_fact)

@@ -30,6 +30,20 @@ CASES = [
     ("payment_success_rate_90d", jobs.payment_success_rate_90d, Q.PAYMENT_SUCCESS_RATE_90D),
     ("customer_features", jobs.customer_features_frame, Q.CUSTOMER_FEATURES),
     ("training_dataset", jobs.training_dataset_frame, Q.TRAINING_DATASET),
+    ("order_fact_full", jobs.order_fact_full, Q.ORDER_FACT_FULL),
+    ("check_unique", jobs.check_unique, Q.CHECK_UNIQUE),
+    ("check_not_null", jobs.check_not_null, Q.CHECK_NOT_NULL),
+    ("check_accepted_values", jobs.check_accepted_values, Q.CHECK_ACCEPTED_VALUES),
+    ("check_relationships", jobs.check_relationships, Q.CHECK_RELATIONSHIPS),
+    ("check_non_negative", jobs.check_non_negative, Q.CHECK_NON_NEGATIVE),
+    ("check_order_line_reconciliation", jobs.check_order_line_reconciliation, Q.CHECK_ORDER_LINE_RECONCILIATION),
+    ("check_payment_reconciliation", jobs.check_payment_reconciliation, Q.CHECK_PAYMENT_RECONCILIATION),
+    ("check_return_quantity", jobs.check_return_quantity, Q.CHECK_RETURN_QUANTITY),
+    ("check_feature_rates", jobs.check_feature_rates, Q.CHECK_FEATURE_RATES),
+    ("check_no_future_events", jobs.check_no_future_events, Q.CHECK_NO_FUTURE_EVENTS),
+    ("check_label_windows", jobs.check_label_windows, Q.CHECK_LABEL_WINDOWS),
+    ("source_freshness", jobs.source_freshness, Q.SOURCE_FRESHNESS),
+    ("current_rows_upsert", jobs.current_rows_upsert, Q.CURRENT_ROWS_UPSERT),
 ]
 
 
