@@ -1,86 +1,94 @@
 """Shared intermediate results of one warehouse run over one set of landed tables.
 
-Each intermediate is built lazily once per ``Warehouse`` object, so a job that needs the
-line fact in three places plans it once; Spark then reuses identical shuffle stages.
+Each intermediate is built once per ``Warehouse`` object. With a ``store`` folder every
+intermediate is also written there and read back before use: that cuts the lineage (a
+lost executor recomputes from the last written model, not from the landed files), keeps
+query plans small, and gives later joins exact input sizes.
 """
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa.operators import facts, point_in_time, staging
-from kassa.session import use_utc
+from kassa.session import prepare_session
 from kassa.sources.landed import Landed, read_landed
+from kassa.sources.tables import write_table
 
 
 class Warehouse:
-    """Lazily derived models over one bundle of landed tables."""
+    """Derived models over one bundle of landed tables, built once each."""
 
-    def __init__(self, landed: Landed):
+    def __init__(self, landed: Landed, store: str | None = None):
         self.landed = landed
+        self.store = store
 
     @staticmethod
-    def read(spark: SparkSession, folder: str) -> "Warehouse":
-        use_utc(spark)
-        return Warehouse(read_landed(spark, folder))
+    def read(spark: SparkSession, folder: str, store: str | None = None) -> "Warehouse":
+        prepare_session(spark)
+        return Warehouse(read_landed(spark, folder), store)
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        return write_table(df, os.path.join(self.store, name)) if self.store else df
 
     @cached_property
     def stg_customers(self) -> DataFrame:
-        return staging.stg_customers(self.landed)
+        return self._keep("stg_customers", staging.stg_customers(self.landed))
 
     @cached_property
     def stg_products(self) -> DataFrame:
-        return staging.stg_products(self.landed)
+        return self._keep("stg_products", staging.stg_products(self.landed))
 
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return staging.stg_orders(self.landed)
+        return self._keep("stg_orders", staging.stg_orders(self.landed))
 
     @cached_property
     def stg_order_items(self) -> DataFrame:
-        return staging.stg_order_items(self.landed)
+        return self._keep("stg_order_items", staging.stg_order_items(self.landed))
 
     @cached_property
     def stg_payments(self) -> DataFrame:
-        return staging.stg_payments(self.landed)
+        return self._keep("stg_payments", staging.stg_payments(self.landed))
 
     @cached_property
     def stg_returns(self) -> DataFrame:
-        return staging.stg_returns(self.landed)
+        return self._keep("stg_returns", staging.stg_returns(self.landed))
 
     @cached_property
     def dim_customers(self) -> DataFrame:
-        return self.stg_customers.drop("source_loaded_at")
+        return self._keep("dim_customers", self.stg_customers.drop("source_loaded_at"))
 
     @cached_property
     def dim_products(self) -> DataFrame:
-        return self.stg_products.drop("source_loaded_at")
+        return self._keep("dim_products", self.stg_products.drop("source_loaded_at"))
 
     @cached_property
     def returns_by_order_item(self) -> DataFrame:
-        return facts.returns_by_order_item(self.stg_returns)
+        return self._keep("returns_by_order_item", facts.returns_by_order_item(self.stg_returns))
 
     @cached_property
     def payments_by_order(self) -> DataFrame:
-        return facts.payments_by_order(self.stg_payments)
+        return self._keep("payments_by_order", facts.payments_by_order(self.stg_payments))
 
     @cached_property
     def order_item_financials(self) -> DataFrame:
-        return facts.order_item_financials(self.stg_order_items, self.stg_products, self.returns_by_order_item)
+        return self._keep("order_item_financials", facts.order_item_financials(self.stg_order_items, self.stg_products, self.returns_by_order_item))
 
     @cached_property
     def orders_enriched(self) -> DataFrame:
-        return facts.orders_enriched(self.stg_orders, self.order_item_financials, self.payments_by_order)
+        return self._keep("orders_enriched", facts.orders_enriched(self.stg_orders, self.order_item_financials, self.payments_by_order))
 
     @cached_property
     def order_fact(self) -> DataFrame:
-        return facts.order_fact(self.orders_enriched)
+        return self._keep("order_fact", facts.order_fact(self.orders_enriched))
 
     @cached_property
     def prediction_cutoffs(self) -> DataFrame:
-        return point_in_time.prediction_cutoffs(self.stg_orders)
+        return self._keep("prediction_cutoffs", point_in_time.prediction_cutoffs(self.stg_orders))
 
     @cached_property
     def calendar(self) -> point_in_time.CutoffCalendar:

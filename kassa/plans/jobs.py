@@ -8,8 +8,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.operators import checks, constraints, marts, point_in_time
-from kassa.plans import incremental, loads, quality, warehouse
+from kassa.operators import approximate, checks, constraints, learning, marts, point_in_time
+from kassa.plans import incremental, loads, quality, training, warehouse
 from kassa.plans.inputs import Warehouse
 from kassa.session import table_path
 from kassa.sources import tables
@@ -17,9 +17,15 @@ from kassa.sources.tables import write_table
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
+    """Models planned lazily from the landed tables."""
     return Warehouse.read(spark, folder)
 
 
+def _stored(spark: SparkSession, folder: str, job: str) -> Warehouse:
+    """Models written to the job's shared folder as they are first needed."""
+    return Warehouse.read(spark, folder, store=os.path.join(_run_dir(spark, job, folder), "models"))
+
+
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).stg_customers
 
@@ -82,33 +88,33 @@ def prediction_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def qualifying_orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _stored(spark, folder, "qualifying_orders_as_of")
     return point_in_time.qualifying_orders_as_of(wh.calendar, wh.orders_enriched, wh.stg_payments)
 
 
 def returns_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _stored(spark, folder, "returns_as_of")
     return point_in_time.returns_as_of(wh.calendar, wh.stg_returns)
 
 
 def orders_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _stored(spark, folder, "orders_as_of")
     return point_in_time.orders_as_of(
         wh.calendar, wh.orders_enriched, wh.stg_payments, wh.stg_returns, wh.order_item_financials
     )
 
 
 def payment_success_rate_90d(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _stored(spark, folder, "payment_success_rate_90d")
     return point_in_time.payment_success_rate_90d(wh.calendar, wh.stg_orders, wh.stg_payments)
 
 
 def customer_features_frame(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).feature_panel(with_label=False)
+    return _stored(spark, folder, "customer_features").feature_panel(with_label=False)
 
 
 def training_dataset_frame(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).feature_panel(with_label=True)
+    return _stored(spark, folder, "training_dataset").feature_panel(with_label=True)
 
 
 def _run_dir(spark: SparkSession, job: str, folder: str) -> str:
@@ -124,13 +130,13 @@ def order_fact_full(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build the point-in-time feature table and write it."""
-    panel = _wh(spark, folder).feature_panel(with_label=False)
+    panel = customer_features_frame(spark, folder)
     return write_table(panel, os.path.join(_run_dir(spark, "customer_features", folder), "customer_features"))
 
 
 def training_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Build the labelled training table and write it."""
-    panel = _wh(spark, folder).feature_panel(with_label=True)
+    panel = training_dataset_frame(spark, folder)
     return write_table(panel, os.path.join(_run_dir(spark, "training_dataset", folder), "training_dataset"))
 
 
@@ -178,15 +184,15 @@ def check_return_quantity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_feature_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_feature_rates(_wh(spark, folder).feature_panel(with_label=False))
+    return checks.check_feature_rates(_stored(spark, folder, "check_feature_rates").feature_panel(with_label=False))
 
 
 def check_no_future_events(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_no_future_events(_wh(spark, folder).feature_panel(with_label=False))
+    return checks.check_no_future_events(_stored(spark, folder, "check_no_future_events").feature_panel(with_label=False))
 
 
 def check_label_windows(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_label_windows(_wh(spark, folder).feature_panel(with_label=True))
+    return checks.check_label_windows(_stored(spark, folder, "check_label_windows").feature_panel(with_label=True))
 
 
 def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,3 +261,94 @@ def delta_changed_orders(spark: SparkSession, folder: str, since: str = loads.DE
 def incremental_full_refresh_diff(spark: SparkSession, folder: str) -> DataFrame:
     refreshed = order_fact_incremental(spark, folder)
     return incremental.incremental_vs_full(refreshed, _wh(spark, folder).order_fact)
+
+
+def _training(spark: SparkSession, folder: str) -> DataFrame:
+    return training_dataset(spark, folder)
+
+
+def _fitted(spark: SparkSession, folder: str):
+    tagged = training.with_split(spark, _training(spark, folder))
+    return tagged, learning.fit_models(tagged)
+
+
+def training_frame(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.training_frame(_training(spark, folder))
+
+
+def temporal_split(spark: SparkSession, folder: str) -> DataFrame:
+    return training.with_split(spark, _training(spark, folder)).select(
+        "customer_id", "prediction_cutoff_date", "split"
+    )
+
+
+def median_impute_stats(spark: SparkSession, folder: str) -> DataFrame:
+    tagged = training.with_split(spark, _training(spark, folder))
+    medians = learning.exact_medians(tagged.filter("split = 'train'"))
+    return training.medians_frame(spark, medians)
+
+
+def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
+    tagged = training.with_split(spark, _training(spark, folder))
+    medians = learning.approximate_medians(tagged.filter("split = 'train'"))
+    return training.medians_frame(spark, medians, "median_approx")
+
+
+def standard_scale_stats(spark: SparkSession, folder: str) -> DataFrame:
+    _, fitted = _fitted(spark, folder)
+    return training.scales_frame(spark, fitted.scales)
+
+
+def prior_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    tagged, fitted = _fitted(spark, folder)
+    return training.score_frame(learning.score(tagged, fitted), "dummy_classifier")
+
+
+def logistic_regression_fit(spark: SparkSession, folder: str) -> DataFrame:
+    _, fitted = _fitted(spark, folder)
+    return training.coefficients_frame(spark, fitted)
+
+
+def score_rows(spark: SparkSession, folder: str) -> DataFrame:
+    tagged, fitted = _fitted(spark, folder)
+    return training.score_frame(learning.score(tagged, fitted), "logistic_regression")
+
+
+def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    tagged, fitted = _fitted(spark, folder)
+    return learning.roc_auc(learning.score(tagged, fitted))
+
+
+def binned_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    tagged, fitted = _fitted(spark, folder)
+    return learning.binned_roc_auc(learning.score(tagged, fitted))
+
+
+def average_precision(spark: SparkSession, folder: str) -> DataFrame:
+    tagged, fitted = _fitted(spark, folder)
+    return learning.average_precision(learning.score(tagged, fitted))
+
+
+def threshold_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    tagged, fitted = _fitted(spark, folder)
+    return learning.threshold_metrics(learning.score(tagged, fitted))
+
+
+def partition_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return learning.partition_summary(training.with_split(spark, _training(spark, folder)))
+
+
+def repeat_purchase_train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and evaluate both models, write the JSON report, return the metric rows."""
+    report, metrics = training.train_and_evaluate(_training(spark, folder))
+    training.write_report(spark, report, os.path.join(_run_dir(spark, "train_evaluate", folder), "metrics_report"))
+    return training.metrics_frame(spark, metrics)
+
+
+def approx_daily_unique_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_daily_unique_customers(_wh(spark, folder).order_fact)
+
+
+def approx_distinct_products_per_customer(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return approximate.approx_distinct_products_per_customer(wh.dim_customers, wh.order_fact, wh.order_item_financials)

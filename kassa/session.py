@@ -18,6 +18,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.parquet.int96RebaseModeInWrite": "CORRECTED",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
 }
@@ -33,9 +34,16 @@ def build_session(app_name: str = "kassa", master: str | None = None, **extra: s
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, which every date rule of the engine assumes."""
+def prepare_session(spark: SparkSession) -> None:
+    """Apply the runtime settings every job relies on.
+
+    The session time zone is pinned to UTC, which every date rule assumes. Constraint
+    propagation is switched off: the model-scoring plans alias each of 17 features
+    through imputation and scaling, and inferring constraints over those aliases grows
+    exponentially in the optimizer.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
 
 
 def shared_dir(spark: SparkSession) -> str:
