@@ -558,3 +558,16 @@ CURRENT_ROWS_UPSERT = (
     f"t1 AS {_current('t', 'payment_id')}, b1 AS {_current('b', 'payment_id')} "
     "SELECT * FROM t1 WHERE payment_id NOT IN (SELECT payment_id FROM b1) UNION ALL SELECT * FROM b1"
 )
+
+STREAM_FRESHNESS_WATCH = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, max(_loaded_at) AS max_loaded_at, count(*) AS rows_seen, "
+    f"count(DISTINCT {k}) AS keys_seen FROM {t}"
+    for t, k in (
+        ("shop_customers", "customer_id"),
+        ("catalog_products", "product_id"),
+        ("shop_orders", "order_id"),
+        ("order_lines", "order_item_id"),
+        ("payment_attempts", "payment_id"),
+        ("item_returns", "return_id"),
+    )
+)

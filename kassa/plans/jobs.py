@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kassa.operators import approximate, checks, constraints, learning, marts, point_in_time
 from kassa.plans import incremental, loads, quality, training, warehouse
 from kassa.plans.inputs import Warehouse
-from kassa.session import table_path
-from kassa.sources import tables
+from kassa.session import prepare_session, table_path
+from kassa.sources import schemas, tables
+from kassa.streaming import landing
 from kassa.sources.tables import write_table
 
 
@@ -352,3 +353,41 @@ def approx_daily_unique_customers(spark: SparkSession, folder: str) -> DataFrame
 def approx_distinct_products_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
     return approximate.approx_distinct_products_per_customer(wh.dim_customers, wh.order_fact, wh.order_item_financials)
+
+
+def _streamed(spark: SparkSession, folder: str, job: str) -> landing.StreamedTables:
+    prepare_session(spark)
+    return landing.StreamedTables(spark, folder, _run_dir(spark, job, folder))
+
+
+def stream_current_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest order rows as a stream; the current, normalised order table."""
+    streamed = _streamed(spark, folder, "stream_current_orders")
+    streamed.ingest((schemas.ORDERS,))
+    return Warehouse(streamed.landed()).stg_orders
+
+
+def stream_order_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the five fact sources as streams and upsert the touched orders into the fact."""
+    streamed = _streamed(spark, folder, "stream_order_fact")
+    streamed.ingest(landing.FACT_SOURCES)
+    return landing.refresh_order_fact(streamed)
+
+
+def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales over the stream-maintained order fact."""
+    streamed = _streamed(spark, folder, "stream_daily_sales")
+    streamed.ingest(landing.FACT_SOURCES)
+    return marts.daily_sales(landing.refresh_order_fact(streamed))
+
+
+def stream_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    streamed = _streamed(spark, folder, "stream_constraint_violations")
+    streamed.ingest()
+    return landing.maintained_violations(streamed)
+
+
+def stream_freshness_watch(spark: SparkSession, folder: str) -> DataFrame:
+    streamed = _streamed(spark, folder, "stream_freshness_watch")
+    streamed.ingest()
+    return landing.freshness_watch(streamed)
