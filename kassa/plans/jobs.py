@@ -12,7 +12,7 @@ from kassa.operators import approximate, checks, constraints, learning, marts, p
 from kassa.plans import incremental, loads, quality, training, warehouse
 from kassa.plans.inputs import Warehouse
 from kassa.session import prepare_session, table_path
-from kassa.sources import schemas, tables
+from kassa.sources import schemas, synthetic, tables
 from kassa.streaming import landing
 from kassa.sources.tables import write_table
 
@@ -391,3 +391,27 @@ def stream_freshness_watch(spark: SparkSession, folder: str) -> DataFrame:
     streamed = _streamed(spark, folder, "stream_freshness_watch")
     streamed.ingest()
     return landing.freshness_watch(streamed)
+
+
+def _publish_synthetic(spark: SparkSession, landed, root: str) -> DataFrame:
+    counts = []
+    for name, df in landed.by_name().items():
+        written = write_table(df, os.path.join(root, f"{name}.parquet"))
+        counts.append((name, written.count()))
+    return spark.createDataFrame(counts, "table_name string, rows long")
+
+
+def synthetic_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate a baseline shop sized like the landed one, write it, return its row counts."""
+    prepare_session(spark)
+    scale = synthetic.scale_like(_wh(spark, folder).landed)
+    shop = synthetic.synthetic_baseline(spark, scale)
+    return _publish_synthetic(spark, shop, os.path.join(_run_dir(spark, "synthetic_baseline", folder), "tables"))
+
+
+def synthetic_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Generate the change batch for a baseline sized like the landed shop; its row counts."""
+    prepare_session(spark)
+    scale = synthetic.scale_like(_wh(spark, folder).landed)
+    batch = synthetic.synthetic_delta(spark, scale)
+    return _publish_synthetic(spark, batch, os.path.join(_run_dir(spark, "synthetic_delta", folder), "tables"))

@@ -1,0 +1,45 @@
+"""The synthetic shop reproduces its published sizes, money and training-set figures."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from kassa.plans.inputs import Warehouse
+from kassa.session import prepare_session
+from kassa.sources import synthetic
+from kassa.sources.landed import Landed
+
+
+def _counts(landed: Landed) -> dict[str, int]:
+    return {name: df.count() for name, df in landed.by_name().items()}
+
+
+def _merged(base: Landed, delta: Landed) -> Landed:
+    return Landed(*[a.unionByName(b) for a, b in zip(base.by_name().values(), delta.by_name().values())])
+
+
+def test_scale_one_baseline_and_delta(spark):
+    prepare_session(spark)
+    base = synthetic.synthetic_baseline(spark, 1)
+    assert list(_counts(base).values()) == [12, 8, 20, 25, 20, 2]
+    wh = Warehouse(_merged(base, synthetic.synthetic_delta(spark, 1)))
+    current = [wh.stg_customers, wh.stg_products, wh.stg_orders, wh.stg_order_items, wh.stg_payments, wh.stg_returns]
+    assert [df.count() for df in current] == [15, 8, 25, 30, 27, 4]
+    assert wh.prediction_cutoffs.count() == 1
+    line = wh.order_item_financials.filter("order_item_id = 1").first()
+    assert (line.gross_amount, line.cost, line.refund_amount, line.margin) == (390, 214.5, 260, -84.5)
+    first = Warehouse(base).order_item_financials.filter("order_item_id = 1").first()
+    assert (first.gross_amount, first.cost, first.margin) == (390, 214.5, 175.5)
+
+
+def test_scale_twenty_training_set(spark):
+    prepare_session(spark)
+    base = synthetic.synthetic_baseline(spark, 20)
+    assert list(_counts(base).values()) == [240, 160, 400, 500, 440, 49]
+    wh = Warehouse(base)
+    bounds = wh.prediction_cutoffs.agg(F.min("prediction_cutoff_date"), F.max("prediction_cutoff_date")).first()
+    assert [d.isoformat() for d in bounds] == ["2025-05-01", "2026-01-01"]
+    training = wh.feature_panel(with_label=True)
+    assert training.count() == 1349
+    assert training.select("customer_id").distinct().count() == 183
+    assert training.agg(F.sum("repeat_purchase_30d")).first()[0] == 118
