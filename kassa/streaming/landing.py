@@ -32,12 +32,12 @@ BATCH = "batch_id"
 
 
 def landed_stream(spark: SparkSession, folder: str, table: S.LandedTable, files_per_batch: int = 1) -> DataFrame:
-    """The landed table ``<folder>/<name>.parquet`` (and later files of that name) as a stream."""
+    """The landed table as a stream: ``<folder>/<name>*.parquet``, each a file or a folder of
+    part files, including files that arrive later under such names."""
     return (
         spark.readStream.schema(table.schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", f"{table.name}*.parquet")
-        .parquet(folder)
+        .parquet(os.path.join(folder, f"{table.name}*.parquet"))
     )
 
 
