@@ -32,16 +32,21 @@ class DatasetError(ValueError):
     """The training data cannot support a chronological evaluation."""
 
 
-def training_frame(training: DataFrame) -> DataFrame:
-    """Keys, the 17 features as doubles in model order, and the label; empty is an error."""
+def training_frame(training: DataFrame, ordered: bool = True) -> DataFrame:
+    """Keys, the 17 features as doubles in model order, and the label; empty is an error.
+
+    ``ordered`` sorts by cutoff, then customer, for export; fitting needs no order and
+    skips the global sort.
+    """
     if training.isEmpty():
         raise DatasetError("the training dataset is empty")
-    return training.select(
+    frame = training.selectExpr(
         "customer_id",
         "prediction_cutoff_date",
-        *[F.col(c).cast(T.DoubleType()).alias(c) for c in FEATURE_COLUMNS],
-        F.col(TARGET).cast(T.IntegerType()).alias(TARGET),
-    ).orderBy("prediction_cutoff_date", "customer_id")
+        *[f"CAST({c} AS DOUBLE) AS {c}" for c in FEATURE_COLUMNS],
+        f"CAST({TARGET} AS INT) AS {TARGET}",
+    )
+    return frame.orderBy("prediction_cutoff_date", "customer_id") if ordered else frame
 
 
 @dataclass(frozen=True)

@@ -398,13 +398,13 @@ _PANEL_MAXES = (
 )
 
 
-def _panel_rows(customer: Column, cutoff: Column, **values: Column) -> list[Column]:
-    out = [customer.alias("customer_id"), cutoff.alias("prediction_cutoff_date")]
-    for name in _PANEL_SUMS:
-        out.append(values.get(name, F.lit(None).cast(T.DecimalType(20, 2))).cast(T.DecimalType(20, 2)).alias(name))
-    for name in _PANEL_MAXES:
-        out.append(values.get(name, F.lit(None).cast(T.DateType())).cast(T.DateType()).alias(name))
-    return out
+def _panel_select(df: DataFrame, customer: str, cutoff: str, **values: str) -> DataFrame:
+    """Rows of the panel union: key columns, then every additive and maximum measure
+    (SQL expressions over ``df``; absent measures are null)."""
+    exprs = [f"{customer} AS customer_id", f"{cutoff} AS prediction_cutoff_date"]
+    exprs += [f"CAST({values.get(n, 'NULL')} AS DECIMAL(20,2)) AS {n}" for n in _PANEL_SUMS]
+    exprs += [f"CAST({values.get(n, 'NULL')} AS DATE) AS {n}" for n in _PANEL_MAXES]
+    return df.selectExpr(*exprs)
 
 
 def feature_panel(
@@ -424,19 +424,13 @@ def feature_panel(
     if calendar.empty:
         admitted = _empty_like(admitted)
     admitted = admitted.filter(F.col("first_cutoff") <= calendar.lit_last())
-    discounted = F.when(F.col("discount_amount") > 0, 1).otherwise(0)
+    discounted = "CASE WHEN discount_amount > 0 THEN 1 ELSE 0 END"
 
     # Lifetime events: an order enters at the first cutoff where it is admitted.
-    order_events = admitted.select(
-        *_panel_rows(
-            F.col("customer_id"),
-            F.col("first_cutoff"),
-            d_orders=F.lit(1),
-            d_revenue=F.col("net_sales"),
-            d_discounted=discounted,
-            order_date=F.col("order_date"),
-            order_updated_date=F.col("order_updated_date"),
-        )
+    order_events = _panel_select(
+        admitted, "customer_id", "first_cutoff",
+        d_orders="1", d_revenue="net_sales", d_discounted=discounted,
+        order_date="order_date", order_updated_date="order_updated_date",
     )
 
     # A return on an admitted order lowers revenue from the first cutoff where both are known.
@@ -446,83 +440,55 @@ def feature_panel(
     returns = returns.withColumn(
         "effective_cutoff", F.greatest(F.col("first_cutoff"), month_ceiling(F.col("return_visible_date")))
     ).filter(F.col("effective_cutoff") <= calendar.lit_last())
-    return_events = returns.select(
-        *_panel_rows(
-            F.col("customer_id"),
-            F.col("effective_cutoff"),
-            d_revenue=-F.col("refund_amount"),
-            returned_date=F.col("returned_date"),
-            return_updated_date=F.col("return_updated_date"),
-        )
+    return_events = _panel_select(
+        returns, "customer_id", "effective_cutoff",
+        d_revenue="-refund_amount", returned_date="returned_date", return_updated_date="return_updated_date",
     )
 
     # Window measures: each order (and return) at the cutoffs whose 90-day window holds
     # the order date, at most four of them.
     in_90 = F.date_add("order_date", HISTORY_DAYS - 1)
+    in_30 = f"cutoff <= date_add(order_date, {HORIZON_DAYS - 1})"
     order_windows = admitted.select(
-        "customer_id",
-        "order_date",
-        "units",
-        "net_sales",
-        discounted.alias("discounted"),
+        "customer_id", "order_date", "units", "net_sales", "discount_amount",
         F.explode(calendar.cutoffs_between(F.col("first_cutoff"), in_90)).alias("cutoff"),
     )
-    in_30 = F.col("cutoff") <= F.date_add("order_date", HORIZON_DAYS - 1)
-    order_window_rows = order_windows.select(
-        *_panel_rows(
-            F.col("customer_id"),
-            F.col("cutoff"),
-            w30_orders=F.when(in_30, 1),
-            w30_units=F.when(in_30, F.col("units")),
-            w30_revenue=F.when(in_30, F.col("net_sales")),
-            w90_orders=F.lit(1),
-            w90_units=F.col("units"),
-            w90_revenue=F.col("net_sales"),
-            w90_discounted=F.col("discounted"),
-        )
+    order_window_rows = _panel_select(
+        order_windows, "customer_id", "cutoff",
+        w30_orders=f"CASE WHEN {in_30} THEN 1 END",
+        w30_units=f"CASE WHEN {in_30} THEN units END",
+        w30_revenue=f"CASE WHEN {in_30} THEN net_sales END",
+        w90_orders="1", w90_units="units", w90_revenue="net_sales", w90_discounted=discounted,
     )
     return_windows = returns.select(
-        "customer_id",
-        "order_date",
-        "return_quantity",
-        "refund_amount",
+        "customer_id", "order_date", "return_quantity", "refund_amount",
         F.explode(calendar.cutoffs_between(F.col("effective_cutoff"), in_90)).alias("cutoff"),
     )
-    return_window_rows = return_windows.select(
-        *_panel_rows(
-            F.col("customer_id"),
-            F.col("cutoff"),
-            w30_revenue=F.when(in_30, -F.col("refund_amount")),
-            w90_revenue=-F.col("refund_amount"),
-            w90_returned=F.col("return_quantity"),
-        )
+    return_window_rows = _panel_select(
+        return_windows, "customer_id", "cutoff",
+        w30_revenue=f"CASE WHEN {in_30} THEN -refund_amount END",
+        w90_revenue="-refund_amount", w90_returned="return_quantity",
     )
 
     # Payment attempts of the last 90 days.
-    attempt_rows = _attempt_cutoffs(calendar, stg_orders, stg_payments).select(
-        *_panel_rows(
-            F.col("customer_id"),
-            F.col("prediction_cutoff_date"),
-            pay_attempts=F.lit(1),
-            pay_successes=F.when(F.col("succeeded"), 1).otherwise(0),
-            attempt_date=F.col("attempt_date"),
-            attempt_updated_date=F.col("attempt_updated_date"),
-        )
+    attempt_rows = _panel_select(
+        _attempt_cutoffs(calendar, stg_orders, stg_payments), "customer_id", "prediction_cutoff_date",
+        pay_attempts="1", pay_successes="CASE WHEN succeeded THEN 1 ELSE 0 END",
+        attempt_date="attempt_date", attempt_updated_date="attempt_updated_date",
     )
 
     # One grid row per customer and cutoff from its first admitted order on.
-    grid = (
-        admitted.groupBy("customer_id")
-        .agg(F.min("first_cutoff").alias("first_cutoff"))
-        .select("customer_id", F.explode(calendar.cutoffs_between(F.col("first_cutoff"))).alias("cutoff"))
-        .select(*_panel_rows(F.col("customer_id"), F.col("cutoff"), grid=F.lit(1)))
+    firsts = admitted.groupBy("customer_id").agg(F.min("first_cutoff").alias("first_cutoff"))
+    grid = _panel_select(
+        firsts.select("customer_id", F.explode(calendar.cutoffs_between(F.col("first_cutoff"))).alias("cutoff")),
+        "customer_id", "cutoff", grid="1",
     )
 
     parts = [grid, order_events, return_events, order_window_rows, return_window_rows, attempt_rows]
     if with_label:
         parts.append(
-            label_events(calendar, stg_orders, stg_payments).select(
-                *_panel_rows(F.col("customer_id"), F.col("prediction_cutoff_date"), label=F.lit(1))
+            _panel_select(
+                label_events(calendar, stg_orders, stg_payments), "customer_id", "prediction_cutoff_date", label="1"
             )
         )
     rows = parts[0]
@@ -597,3 +563,14 @@ def feature_panel(
             F.when(F.col("label") > 0, 1).otherwise(0).cast(T.IntegerType()).alias("repeat_purchase_30d"),
         ]
     return panel.select(*out)
+
+
+def with_labels(calendar: CutoffCalendar, features: DataFrame, stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
+    """A stored feature table plus the label window end and the repeat-purchase label."""
+    labels = label_events(calendar, stg_orders, stg_payments).withColumn("_labelled", F.lit(1))
+    joined = features.join(labels, ["customer_id", "prediction_cutoff_date"], "left")
+    return joined.select(
+        *FEATURE_TABLE_COLUMNS,
+        F.date_add("prediction_cutoff_date", HORIZON_DAYS).alias("observation_end_date"),
+        F.coalesce(F.col("_labelled"), F.lit(0)).cast(T.IntegerType()).alias("repeat_purchase_30d"),
+    )

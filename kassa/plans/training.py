@@ -75,7 +75,7 @@ def _balance(row) -> dict:
 
 def train_and_evaluate(training: DataFrame) -> tuple[dict, list[dict]]:
     """Fit on train only, evaluate on validation and test; returns (report, metric rows)."""
-    frame = L.training_frame(training)
+    frame = L.training_frame(training, ordered=False)
     split, tagged = L.temporal_split(frame)
     fitted = L.fit_models(tagged)
     metrics = evaluate(L.score(tagged, fitted))
@@ -136,7 +136,7 @@ def metrics_frame(spark: SparkSession, metrics: list[dict]) -> DataFrame:
 
 def with_split(spark: SparkSession, training: DataFrame) -> DataFrame:
     """Training frame rows tagged with their partition (errors as in ``temporal_split``)."""
-    _, tagged = L.temporal_split(L.training_frame(training))
+    _, tagged = L.temporal_split(L.training_frame(training, ordered=False))
     return tagged
 
 

@@ -85,7 +85,9 @@ def _builders(landed: Landed, m: dict[str, DataFrame], as_of: str) -> dict[str,
         ),
         "prediction_cutoffs": lambda: point_in_time.prediction_cutoffs(m["stg_orders"]),
         "customer_features": lambda: panel(False),
-        "training_dataset": lambda: panel(True),
+        "training_dataset": lambda: point_in_time.with_labels(
+            calendar(), m["customer_features"], m["stg_orders"], m["stg_payments"]
+        ),
     }
 
 
