@@ -571,3 +571,92 @@ STREAM_FRESHNESS_WATCH = "\nUNION ALL\n".join(
         ("item_returns", "return_id"),
     )
 )
+
+
+def _loaded(table: str, key: str, text: dict[str, str], strings: tuple[str, ...], defaults: dict[str, str]) -> str:
+    cols = []
+    for c in _COLUMNS[table]:
+        if c in text:
+            cols.append(f"{text[c]}(trim({c})) AS {c}")
+        elif c in strings:
+            cols.append(f"trim({c}) AS {c}")
+        elif c in defaults:
+            cols.append(f"coalesce({c}, {defaults[c]}) AS {c}")
+        else:
+            cols.append(c)
+    return f"ld_{table} AS (SELECT {', '.join(cols)} FROM {_current(table, key)})"
+
+
+_LOADED_CTES = ",\n".join(
+    [
+        _loaded("shop_customers", "customer_id",
+                {"email": "lower", "acquisition_channel": "lower", "country_code": "upper"}, (), {}),
+        _loaded("catalog_products", "product_id", {"sku": "upper", "category": "lower"}, ("product_name",),
+                {"is_active": "true"}),
+        _loaded("shop_orders", "order_id",
+                {"order_status": "lower", "sales_channel": "lower", "currency": "upper"}, (), {}),
+        _loaded("order_lines", "order_item_id", {}, (), {"discount_amount": "CAST(0 AS DECIMAL(12,2))"}),
+        _loaded("payment_attempts", "payment_id", {"payment_method": "lower", "payment_status": "lower"}, (), {}),
+        _loaded("item_returns", "return_id", {"return_reason": "lower"}, (), {}),
+    ]
+)
+
+_KEYS = {
+    "shop_customers": "customer_id",
+    "catalog_products": "product_id",
+    "shop_orders": "order_id",
+    "order_lines": "order_item_id",
+    "payment_attempts": "payment_id",
+    "item_returns": "return_id",
+}
+
+_ROW_CHECKS = {
+    "catalog_products": [("check.list_price", "list_price < 0"),
+                         ("check.unit_cost", "unit_cost < 0 OR unit_cost > list_price")],
+    "order_lines": [("check.quantity", "quantity < 1"), ("check.unit_price", "unit_price < 0"),
+                    ("check.discount_amount", "discount_amount < 0 OR discount_amount > quantity * unit_price")],
+    "payment_attempts": [("check.amount", "amount < 0")],
+    "item_returns": [("check.return_quantity", "return_quantity < 1"),
+                     ("check.refund_amount", "refund_amount < 0")],
+}
+
+
+def _violation_parts() -> list[str]:
+    parts = []
+    for t, k in _KEYS.items():
+        for c in _COLUMNS[t]:
+            parts.append(f"SELECT '{t}', {k}, 'not_null.{c}', _loaded_at FROM ld_{t} WHERE {c} IS NULL")
+        for table, c, values in _DOMAINS:
+            if table == t:
+                parts.append(f"SELECT '{t}', {k}, 'accepted.{c}', _loaded_at FROM ld_{t} "
+                             f"WHERE {c} IS NOT NULL AND {c} NOT IN {_in(values)}")
+        for rule, cond in _ROW_CHECKS.get(t, []):
+            parts.append(f"SELECT '{t}', {k}, '{rule}', _loaded_at FROM ld_{t} WHERE {cond}")
+    for t, c in (("shop_customers", "email"), ("catalog_products", "sku")):
+        k = _KEYS[t]
+        parts.append(f"SELECT '{t}', {k}, 'unique.{c}', _loaded_at FROM ld_{t} WHERE {c} IN "
+                     f"(SELECT {c} FROM ld_{t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)")
+    for t, k, c, p, pk in _REFERENCES:
+        parts.append(f"SELECT '{t}', {k}, 'references.{c}', _loaded_at FROM ld_{t} ch WHERE {c} IS NOT NULL "
+                     f"AND NOT EXISTS (SELECT 1 FROM ld_{p} pa WHERE pa.{pk} = ch.{c})")
+    return parts
+
+
+CONSTRAINT_VIOLATIONS = (
+    "WITH " + _LOADED_CTES + ",\nv(table_name, key_value, rule, _loaded_at) AS (\n"
+    + "\nUNION ALL\n".join(_violation_parts())
+    + ")\nSELECT table_name, key_value, rule, _loaded_at FROM v"
+)
+
+LOAD_BASELINE_BATCH = (
+    "WITH " + _LOADED_CTES + ",\nv(table_name, key_value, rule, _loaded_at) AS (\n"
+    + "\nUNION ALL\n".join(_violation_parts())
+    + "),\nbad AS (SELECT table_name, count(DISTINCT key_value) AS q FROM v GROUP BY table_name),\n"
+    + "sizes AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{t}' AS table_name, count(*) AS landed_rows, count(DISTINCT {k}) AS current_keys FROM {t}"
+        for t, k in _KEYS.items()
+    )
+    + ")\nSELECT s.table_name, s.landed_rows, s.current_keys, s.current_keys - coalesce(b.q, 0) AS published_rows, "
+    "coalesce(b.q, 0) AS quarantined_rows FROM sizes s LEFT JOIN bad b USING (table_name)"
+)

@@ -44,6 +44,9 @@ CASES = [
     ("check_label_windows", jobs.check_label_windows, Q.CHECK_LABEL_WINDOWS),
     ("source_freshness", jobs.source_freshness, Q.SOURCE_FRESHNESS),
     ("current_rows_upsert", jobs.current_rows_upsert, Q.CURRENT_ROWS_UPSERT),
+    ("constraint_violations", jobs.constraint_violations, Q.CONSTRAINT_VIOLATIONS),
+    ("load_baseline_batch", jobs.load_baseline_batch, Q.LOAD_BASELINE_BATCH),
+    ("stream_freshness_watch", jobs.stream_freshness_watch, Q.STREAM_FRESHNESS_WATCH),
 ]
 
 
