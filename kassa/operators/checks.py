@@ -18,6 +18,17 @@ from kassa.operators.point_in_time import AUDIT_COLUMNS
 from kassa.sources import schemas as S
 from kassa.sources.landed import Landed, current_rows
 
+
+def current_landed(landed: Landed) -> dict[str, DataFrame]:
+    """The current row of every key of each landed table, values as landed.
+
+    The source checks take this mapping so that one current-row shuffle per table
+    serves all of them; a build writes it once and passes the written tables.
+    """
+    frames = landed.by_name()
+    return {t.name: current_rows(frames[t.name], t) for t in S.LANDED_TABLES}
+
+
 FEATURE_RATES = (
     "discount_usage_rate_90d",
     "lifetime_discount_usage_rate",
@@ -59,11 +70,11 @@ def check_unique(staged: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
-def check_not_null(landed: Landed) -> DataFrame:
+def check_not_null(current_tables: dict[str, DataFrame]) -> DataFrame:
     """Per landed table and column, the number of current rows holding a null."""
     parts = []
     for table in S.LANDED_TABLES:
-        current = current_rows(landed.by_name()[table.name], table)
+        current = current_tables[table.name]
         counts = current.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in table.columns])
         pairs = F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("null_rows")) for c in table.columns])
@@ -76,13 +87,13 @@ def check_not_null(landed: Landed) -> DataFrame:
     return _union(parts)
 
 
-def check_accepted_values(landed: Landed) -> DataFrame:
+def check_accepted_values(current_tables: dict[str, DataFrame]) -> DataFrame:
     """Distinct non-null values outside their declared domain, compared exactly as landed."""
     parts = []
     for table in S.LANDED_TABLES:
         if not table.domains:
             continue
-        current = current_rows(landed.by_name()[table.name], table)
+        current = current_tables[table.name]
         cells = F.explode(
             F.array(
                 *[
@@ -105,17 +116,16 @@ def check_accepted_values(landed: Landed) -> DataFrame:
     return _union(parts)
 
 
-def check_relationships(landed: Landed) -> DataFrame:
+def check_relationships(current_tables: dict[str, DataFrame]) -> DataFrame:
     """Current child rows whose non-null foreign key is not a current parent key."""
-    frames = landed.by_name()
     parts = []
     for table in S.LANDED_TABLES:
         if not table.references:
             continue
-        current = current_rows(frames[table.name], table)
+        current = current_tables[table.name]
         for column, parent_name in table.references.items():
             parent = S.BY_NAME[parent_name]
-            parent_keys = current_rows(frames[parent_name], parent).select(F.col(parent.key).alias(column))
+            parent_keys = current_tables[parent_name].select(F.col(parent.key).alias(column))
             parts.append(
                 current.filter(F.col(column).isNotNull())
                 .join(parent_keys, column, "left_anti")
@@ -129,13 +139,13 @@ def check_relationships(landed: Landed) -> DataFrame:
     return _union(parts)
 
 
-def check_non_negative(landed: Landed) -> DataFrame:
+def check_non_negative(current_tables: dict[str, DataFrame]) -> DataFrame:
     """Current rows with a negative quantity, price or amount, one row per row and column."""
     parts = []
     for table in S.LANDED_TABLES:
         if not table.non_negative:
             continue
-        current = current_rows(landed.by_name()[table.name], table)
+        current = current_tables[table.name]
         cells = F.explode(
             F.array(
                 *[

@@ -155,19 +155,19 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_not_null(_wh(spark, folder).landed)
+    return checks.check_not_null(checks.current_landed(_wh(spark, folder).landed))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_accepted_values(_wh(spark, folder).landed)
+    return checks.check_accepted_values(checks.current_landed(_wh(spark, folder).landed))
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_relationships(_wh(spark, folder).landed)
+    return checks.check_relationships(checks.current_landed(_wh(spark, folder).landed))
 
 
 def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.check_non_negative(_wh(spark, folder).landed)
+    return checks.check_non_negative(checks.current_landed(_wh(spark, folder).landed))
 
 
 def check_order_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

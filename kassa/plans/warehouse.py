@@ -108,19 +108,27 @@ def build_warehouse(
             continue
         models[name] = table
         counts.append((name, table.count()))
-    report = run_quality_report(spark, landed, models)
+    current = {
+        name: write_table(df, os.path.join(root, "_current", name))
+        for name, df in checks.current_landed(landed).items()
+    }
+    report = run_quality_report(spark, current, models)
     return spark.createDataFrame(counts, BUILD_SCHEMA), report
 
 
-def run_quality_report(spark: SparkSession, landed: Landed, models: dict[str, DataFrame]) -> DataFrame:
-    """Every check over ``landed`` and the built ``models`` (missing models give 'error')."""
+def run_quality_report(spark: SparkSession, current: dict[str, DataFrame], models: dict[str, DataFrame]) -> DataFrame:
+    """Every check over the current landed rows and the built ``models``.
+
+    ``current`` maps landed table names to their current rows (``checks.current_landed``);
+    a missing model gives 'error' for the checks that need it.
+    """
     staged_names = [t for t in MODEL_ORDER if t.startswith("stg_")]
     column_checks = {
         "check_unique": lambda: checks.check_unique({n: models[n] for n in staged_names}),
-        "check_not_null": lambda: checks.check_not_null(landed),
-        "check_accepted_values": lambda: checks.check_accepted_values(landed),
-        "check_relationships": lambda: checks.check_relationships(landed),
-        "check_non_negative": lambda: checks.check_non_negative(landed),
+        "check_not_null": lambda: checks.check_not_null(current),
+        "check_accepted_values": lambda: checks.check_accepted_values(current),
+        "check_relationships": lambda: checks.check_relationships(current),
+        "check_non_negative": lambda: checks.check_non_negative(current),
     }
     model_checks = {
         "check_order_line_reconciliation": lambda: checks.check_order_line_reconciliation(
