@@ -43,38 +43,63 @@ MODEL_CHECK_SUBJECTS = {
 }
 
 
+def _column_counts(name: str, result: DataFrame) -> DataFrame:
+    return result.groupBy(F.concat_ws(".", "table_name", "column_name").alias("subject")).agg(
+        F.count(F.lit(1)).alias("n")
+    ).select(F.lit(name).alias("check_name"), "subject", "n")
+
+
+def _model_counts(name: str, result: DataFrame) -> DataFrame:
+    return result.agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(name).alias("check_name"), F.lit(MODEL_CHECK_SUBJECTS[name]).alias("subject"), "n"
+    )
+
+
+def _collect_counts(parts: list[DataFrame]) -> dict[tuple[str, str], int]:
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return {(r["check_name"], r["subject"]): int(r["n"]) for r in union.collect()}
+
+
 def quality_report(spark: SparkSession, column_checks: dict[str, Callable[[], DataFrame]],
                    model_checks: dict[str, Callable[[], DataFrame]]) -> DataFrame:
     """Grade every subject.
 
     ``column_checks`` maps the five column-check names to thunks returning their result
     (rows carrying ``table_name`` and ``column_name``); ``model_checks`` maps the model
-    check names to thunks. Each check runs as one Spark job and only its per-subject
-    counts reach the driver. A thunk that raises marks its subjects 'error'.
+    check names to thunks. All checks are counted in one Spark job (a union of per-check
+    counts) and only the counts reach the driver. When that job fails, each check runs
+    alone, and a check that raises marks its subjects 'error'.
     """
+    subjects = declared_subjects()
+    builders = {name: (lambda n=name: _column_counts(n, column_checks[n]())) for name in subjects}
+    builders.update({name: (lambda n=name: _model_counts(n, model_checks[n]())) for name in MODEL_CHECK_SUBJECTS})
+    found: dict[tuple[str, str], int] = {}
+    failed: set[str] = set()
+    try:
+        found = _collect_counts([build() for build in builders.values()])
+    except Exception:
+        for name, build in builders.items():
+            try:
+                found.update(_collect_counts([build()]))
+            except Exception:
+                failed.add(name)
     rows: list[tuple] = []
-    for name, subjects in declared_subjects().items():
-        try:
-            counted = (
-                column_checks[name]()
-                .groupBy(F.concat_ws(".", "table_name", "column_name").alias("subject"))
-                .count()
-                .collect()
-            )
-            found = {r["subject"]: r["count"] for r in counted}
-            for subject in subjects:
-                n = int(found.get(subject, 0))
-                rows.append((name, subject, n, "pass" if n == 0 else "fail"))
-            for subject in sorted(set(found) - set(subjects)):
-                rows.append((name, subject, int(found[subject]), "fail"))
-        except Exception:
-            rows.extend((name, subject, None, "error") for subject in subjects)
+    for name, declared in subjects.items():
+        extra = sorted(s for (c, s) in found if c == name and s not in declared)
+        for subject in [*declared, *extra]:
+            if name in failed:
+                rows.append((name, subject, None, "error"))
+                continue
+            n = found.get((name, subject), 0)
+            rows.append((name, subject, n, "pass" if n == 0 else "fail"))
     for name, subject in MODEL_CHECK_SUBJECTS.items():
-        try:
-            n = model_checks[name]().count()
-            rows.append((name, subject, int(n), "pass" if n == 0 else "fail"))
-        except Exception:
+        if name in failed:
             rows.append((name, subject, None, "error"))
+        else:
+            n = found.get((name, subject), 0)
+            rows.append((name, subject, n, "pass" if n == 0 else "fail"))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
@@ -228,44 +253,46 @@ MODEL_CHECK_SCHEMA = T.StructType(
 )
 
 
+def _declared_check_count(models: dict[str, DataFrame], model: str, column: str, check: str, arg) -> DataFrame:
+    """One row (model, column_name, check, failures) for one declared check."""
+    df = models[model]
+    if check == "not_null":
+        counted = df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
+    elif check == "non_negative":
+        counted = df.agg(F.count_if(F.col(column) < 0).alias("failures"))
+    elif check == "accepted_values":
+        counted = df.agg(F.count_if(F.col(column).isNotNull() & ~F.col(column).isin(*arg)).alias("failures"))
+    elif check == "unique":
+        dupes = df.filter(F.col(column).isNotNull()).groupBy(column).count().filter("count > 1")
+        counted = dupes.agg(F.count(F.lit(1)).alias("failures"))
+    else:
+        parent, field = arg
+        keys = models[parent].select(F.col(field).alias(column))
+        orphans = df.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
+        counted = orphans.agg(F.count(F.lit(1)).alias("failures"))
+    return counted.select(
+        F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check"), "failures"
+    )
+
+
 def model_column_checks(spark: SparkSession, models: dict[str, DataFrame]) -> DataFrame:
     """Run the declared column checks of every derived model present in ``models``.
 
-    Per model, the not-null, domain and sign checks share one aggregate; uniqueness and
-    references run as one aggregate or anti join each. Only counts reach the driver.
+    All checks are counted in one Spark job (a union of one-row counts); a check whose
+    model (or parent model) is missing reports 'error'.
     """
-    rows: list[tuple] = []
-    by_model: dict[str, list[tuple[str, str, object]]] = {}
+    runnable, rows = [], []
     for model, column, check, arg in MODEL_COLUMN_CHECKS:
-        by_model.setdefault(model, []).append((column, check, arg))
-    for model, declared in by_model.items():
-        df = models.get(model)
-        if df is None:
-            rows.extend((model, c, k, None, "error") for c, k, _ in declared)
-            continue
-        try:
-            simple = [(c, k, a) for c, k, a in declared if k in ("not_null", "non_negative", "accepted_values")]
-            exprs = []
-            for column, check, arg in simple:
-                if check == "not_null":
-                    exprs.append(F.count_if(F.col(column).isNull()))
-                elif check == "non_negative":
-                    exprs.append(F.count_if(F.col(column) < 0))
-                else:
-                    exprs.append(F.count_if(F.col(column).isNotNull() & ~F.col(column).isin(*arg)))
-            counts = list(df.agg(*exprs).first()) if exprs else []
-            for (column, check, _), n in zip(simple, counts):
-                rows.append((model, column, check, int(n), "pass" if n == 0 else "fail"))
-            for column, check, arg in declared:
-                if check == "unique":
-                    n = df.filter(F.col(column).isNotNull()).groupBy(column).count().filter("count > 1").count()
-                elif check == "relationships":
-                    parent, field = arg
-                    keys = models[parent].select(F.col(field).alias(column))
-                    n = df.filter(F.col(column).isNotNull()).join(keys, column, "left_anti").count()
-                else:
-                    continue
-                rows.append((model, column, check, int(n), "pass" if n == 0 else "fail"))
-        except Exception:
-            rows.extend((model, c, k, None, "error") for c, k, _ in declared)
+        needs = [model] + ([arg[0]] if check == "relationships" else [])
+        if all(m in models for m in needs):
+            runnable.append(_declared_check_count(models, model, column, check, arg))
+        else:
+            rows.append((model, column, check, None, "error"))
+    if runnable:
+        union = runnable[0]
+        for part in runnable[1:]:
+            union = union.unionByName(part)
+        for r in union.collect():
+            n = int(r["failures"])
+            rows.append((r["model"], r["column_name"], r["check"], n, "pass" if n == 0 else "fail"))
     return spark.createDataFrame(rows, MODEL_CHECK_SCHEMA)
