@@ -230,44 +230,58 @@ def score(tagged: DataFrame, fitted: FittedModels) -> DataFrame:
     return scored.withColumn("prediction", (F.col("probability") >= THRESHOLD).cast(T.IntegerType()))
 
 
-def roc_auc(scored: DataFrame) -> DataFrame:
-    """Exact ROC-AUC per model and split: P(positive scores above negative), ties half."""
+def _ranked_scores(scored: DataFrame) -> DataFrame:
+    """Per model, split and distinct score: positives, negatives and rows at and below it,
+    with the partition's totals."""
     ranked = value_ranks(
         scored,
         ["model", "split"],
         "probability",
-        {"pos": (F.col(TARGET) == 1).cast("long"), "neg": (F.col(TARGET) == 0).cast("long")},
-    )
-    agg = ranked.groupBy("model", "split").agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("wins"),
-        F.sum("pos").alias("p"),
-        F.sum("neg").alias("q"),
-    )
-    auc = F.when((F.col("p") > 0) & (F.col("q") > 0), F.col("wins") / (F.col("p") * F.col("q")))
-    return agg.select("model", "split", auc.cast(T.DoubleType()).alias("roc_auc"))
-
-
-def average_precision(scored: DataFrame) -> DataFrame:
-    """Average precision: sum over distinct scores, descending, of recall gain x precision."""
-    ranked = value_ranks(
-        scored,
-        ["model", "split"],
-        "probability",
-        {"pos": (F.col(TARGET) == 1).cast("long"), "rows": F.lit(1).cast("long")},
+        {
+            "pos": (F.col(TARGET) == 1).cast("long"),
+            "neg": (F.col(TARGET) == 0).cast("long"),
+            "rows": F.lit(1).cast("long"),
+        },
     )
     totals = scored.groupBy("model", "split").agg(
         F.sum((F.col(TARGET) == 1).cast("long")).alias("p"), F.count(F.lit(1)).alias("n")
     )
-    joined = ranked.join(F.broadcast(totals), ["model", "split"], "inner")
+    return ranked.join(F.broadcast(totals), ["model", "split"], "inner")
+
+
+def ranking_metrics(scored: DataFrame) -> DataFrame:
+    """Exact ROC-AUC and average precision per model and split from one ranking pass.
+
+    ROC-AUC is P(a positive scores above a negative), ties counting one half. Average
+    precision sums, over distinct scores in decreasing order, the recall gained at the
+    score times the precision of predicting positive for every row scoring at least it.
+    Both are null unless the partition holds both labels.
+    """
     tp_at_or_above = F.col("p") - F.col("pos_below")
     rows_at_or_above = F.col("n") - F.col("rows_below")
-    agg = joined.groupBy("model", "split").agg(
-        F.sum(F.col("pos") * tp_at_or_above / rows_at_or_above).alias("s"),
+    agg = _ranked_scores(scored).groupBy("model", "split").agg(
+        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("wins"),
+        F.sum(F.col("pos") * tp_at_or_above / rows_at_or_above).alias("precision_sum"),
         F.first("p").alias("p"),
         F.first("n").alias("n"),
     )
-    ap = F.when((F.col("p") > 0) & (F.col("p") < F.col("n")), F.col("s") / F.col("p"))
-    return agg.select("model", "split", ap.cast(T.DoubleType()).alias("average_precision"))
+    both = (F.col("p") > 0) & (F.col("p") < F.col("n"))
+    return agg.select(
+        "model",
+        "split",
+        F.when(both, F.col("wins") / (F.col("p") * (F.col("n") - F.col("p")))).cast(T.DoubleType()).alias("roc_auc"),
+        F.when(both, F.col("precision_sum") / F.col("p")).cast(T.DoubleType()).alias("average_precision"),
+    )
+
+
+def roc_auc(scored: DataFrame) -> DataFrame:
+    """Exact ROC-AUC per model and split (see ``ranking_metrics``)."""
+    return ranking_metrics(scored).select("model", "split", "roc_auc")
+
+
+def average_precision(scored: DataFrame) -> DataFrame:
+    """Average precision per model and split (see ``ranking_metrics``)."""
+    return ranking_metrics(scored).select("model", "split", "average_precision")
 
 
 def threshold_metrics(scored: DataFrame) -> DataFrame:

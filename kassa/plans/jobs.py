@@ -375,10 +375,11 @@ def stream_order_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily sales over the stream-maintained order fact."""
+    """Daily sales kept current from the stream-maintained order fact, group by group."""
     streamed = _streamed(spark, folder, "stream_daily_sales")
     streamed.ingest(landing.FACT_SOURCES)
-    return marts.daily_sales(landing.refresh_order_fact(streamed))
+    landing.refresh_order_fact(streamed)
+    return landing.refresh_daily_sales(streamed)
 
 
 def stream_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,8 +40,9 @@ def _r(x):
 
 def evaluate(scored: DataFrame) -> list[dict]:
     """Metrics per model and split, collected as small dictionaries."""
-    auc = {(r["model"], r["split"]): r["roc_auc"] for r in L.roc_auc(scored).collect()}
-    ap = {(r["model"], r["split"]): r["average_precision"] for r in L.average_precision(scored).collect()}
+    ranked = L.ranking_metrics(scored).collect()
+    auc = {(r["model"], r["split"]): r["roc_auc"] for r in ranked}
+    ap = {(r["model"], r["split"]): r["average_precision"] for r in ranked}
     out = []
     for r in L.threshold_metrics(scored).collect():
         key = (r["model"], r["split"])

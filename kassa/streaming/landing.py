@@ -8,7 +8,8 @@ the changelog read through latest-``_loaded_at``-per-key, so arrival order never
 matters, copies change nothing, and an old version arriving late cannot replace a
 newer-loaded one.
 
-The order fact is maintained incrementally: after new batches land, only the orders they
+The order fact and the daily sales are maintained incrementally: after new batches land,
+only the orders they
 touch (directly, or through their lines, products, payments or returns) are recomputed
 from the current tables and upserted into a versioned fact table.
 """
@@ -22,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from kassa.functions.columns import utc_date
+from kassa.operators import marts
 from kassa.operators.constraints import constraint_violations
 from kassa.plans.inputs import Warehouse
 from kassa.sources import schemas as S
@@ -105,6 +108,9 @@ class StreamedTables:
 
 FACT_TABLE = "fct_orders"
 MARKS_TABLE = "_applied_batches"
+TOUCHED_TABLE = "_touched_orders"
+DAILY_TABLE = "daily_sales"
+DAILY_MARK_TABLE = "_fact_version"
 FACT_SOURCES = (S.ORDERS, S.ORDER_LINES, S.PRODUCTS, S.PAYMENTS, S.RETURNS)
 
 
@@ -159,16 +165,61 @@ def refresh_order_fact(streamed: StreamedTables) -> DataFrame:
     warehouse = Warehouse(streamed.landed())
     if fact is None:
         refreshed = warehouse.order_fact
+        touched = refreshed.select("order_id")
     else:
         touched = affected_orders(streamed, marks)
         recomputed = warehouse.order_fact.join(touched, "order_id", "left_semi")
         kept = fact.join(touched, "order_id", "left_anti")
         refreshed = kept.unionByName(recomputed.select(*fact.columns))
     mark_rows = spark.createDataFrame(list(latest.items()), "table_name string, applied long")
-    tables.publish(spark, root, {FACT_TABLE: refreshed, MARKS_TABLE: mark_rows})
+    tables.publish(spark, root, {FACT_TABLE: refreshed, MARKS_TABLE: mark_rows, TOUCHED_TABLE: touched})
     return tables.read_version(spark, root)[FACT_TABLE]
 
 
+def _day_channel(fact: DataFrame) -> DataFrame:
+    return fact.select(utc_date("ordered_at").alias("order_date"), "sales_channel")
+
+
+def refresh_daily_sales(streamed: StreamedTables) -> DataFrame:
+    """Bring the stored daily sales up to the latest fact version, touching only the
+    (day, channel) rows of orders changed since the version it reflects.
+
+    A group whose orders all left paid or completed status loses its row.
+    """
+    spark = streamed.spark
+    fact_root = os.path.join(streamed.root, "fact")
+    root = os.path.join(streamed.root, "daily")
+    latest = tables.latest_version(spark, fact_root)
+    fact = tables.read_version(spark, fact_root, latest)[FACT_TABLE]
+    state = tables.read_version(spark, root)
+    if state is not None:
+        applied = state[DAILY_MARK_TABLE].first()["version"]
+        if applied == latest:
+            return state[DAILY_TABLE]
+        touched = None
+        for v in range(applied + 1, latest + 1):
+            ids = tables.read_version(spark, fact_root, v)[TOUCHED_TABLE]
+            touched = ids if touched is None else touched.unionByName(ids)
+        before = tables.read_version(spark, fact_root, applied)[FACT_TABLE]
+        groups = (
+            _day_channel(before.join(touched, "order_id", "left_semi"))
+            .unionByName(_day_channel(fact.join(touched, "order_id", "left_semi")))
+            .distinct()
+        )
+        with_day = fact.withColumn("_day", utc_date("ordered_at"))
+        in_groups = with_day.join(
+            groups.withColumnRenamed("order_date", "_day"), ["_day", "sales_channel"], "left_semi"
+        ).drop("_day")
+        recomputed = marts.daily_sales(in_groups)
+        kept = state[DAILY_TABLE].join(groups, ["order_date", "sales_channel"], "left_anti")
+        daily = kept.select(*recomputed.columns).unionByName(recomputed)
+    else:
+        daily = marts.daily_sales(fact)
+    mark = spark.createDataFrame([(latest,)], "version long")
+    tables.publish(spark, root, {DAILY_TABLE: daily, DAILY_MARK_TABLE: mark})
+    return tables.read_version(spark, root)[DAILY_TABLE]
+
+
 def maintained_violations(streamed: StreamedTables) -> DataFrame:
     """Rule violations of the current streamed rows (merge-on-read)."""
     return constraint_violations(streamed.landed())

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from kassa.operators import constraints, facts
+from kassa.operators import constraints, facts, marts
 from kassa.plans import incremental, loads
 from kassa.plans.inputs import Warehouse
 from kassa.sources import schemas as S
@@ -123,7 +123,11 @@ def test_incremental_fact_maintenance_after_late_batches(spark, odd):
     streamed = landing.StreamedTables(spark, early, os.path.join(root, "state"))
     streamed.ingest(landing.FACT_SOURCES)
     landing.refresh_order_fact(streamed)
+    landing.refresh_daily_sales(streamed)
     streamed_late = landing.StreamedTables(spark, late, os.path.join(root, "state"))
     streamed_late.ingest(landing.FACT_SOURCES)
     fact = landing.refresh_order_fact(streamed_late)
-    assert _rows(fact) == _rows(facts.build_order_fact(landed))
+    full_fact = facts.build_order_fact(landed)
+    assert _rows(fact) == _rows(full_fact)
+    daily = landing.refresh_daily_sales(streamed_late)
+    assert _rows(daily) == _rows(marts.daily_sales(full_fact))
