@@ -8,10 +8,11 @@ the changelog read through latest-``_loaded_at``-per-key, so arrival order never
 matters, copies change nothing, and an old version arriving late cannot replace a
 newer-loaded one.
 
-The order fact and the daily sales are maintained incrementally: after new batches land,
-only the orders they
-touch (directly, or through their lines, products, payments or returns) are recomputed
-from the current tables and upserted into a versioned fact table.
+The order fact and the daily sales are maintained incrementally. After new batches
+land, only the orders they touch (directly, or through their lines, products, payments
+or returns) are recomputed from the current tables and upserted into a versioned fact
+table; each fact version records those orders, and the daily sales recompute only the
+(day, channel) rows they fall in, before and after the change.
 """
 
 from __future__ import annotations
