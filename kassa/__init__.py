@@ -18,5 +18,3 @@ Layout:
   quality report, training report) and the per-query entry points.
 - ``kassa.streaming``: Structured Streaming versions of the current-state tables.
 """
-
-__all__ = ["session"]

@@ -9,9 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-EPOCH_FLOOR = "1900-01-01 00:00:00"
-
-
 def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -67,15 +64,6 @@ def mean_money(total: str | Column, count: str | Column, precision: int = 16) ->
     return F.try_divide(col(total).cast(T.DecimalType(38, 2)), den).cast(T.DecimalType(precision, 2))
 
 
-def count_if(condition: Column) -> Column:
-    return F.count_if(condition)
-
-
-def sum_if(value: str | Column, condition: Column) -> Column:
-    """Sum of ``value`` over rows meeting ``condition``; null when none does."""
-    return F.sum(F.when(condition, col(value)))
-
-
 def date_key(prefix: str | Column, day: str | Column) -> Column:
     """``<prefix>-yyyy-MM-dd``; null when either part is null."""
     return F.concat(col(prefix).cast("string"), F.lit("-"), F.date_format(col(day), "yyyy-MM-dd"))
