@@ -26,6 +26,7 @@ THRESHOLD = 0.5
 RANDOM_SEED = 42
 MODELS = ("dummy_classifier", "logistic_regression")
 EVAL_SPLITS = ("validation", "test")
+ROWS_PER_FIT_PARTITION = 1_000_000
 
 
 class DatasetError(ValueError):
@@ -192,7 +193,14 @@ def fit_models(tagged: DataFrame, max_iter: int = 1000, tol: float = 1e-9) -> Fi
         tol=tol,
         family="binomial",
     )
-    assembled = assembled.select("_features", "_y", "_w").persist()
+    # Each optimiser iteration is one pass over the training rows; partitions of about a
+    # million rows keep that pass parallel on large inputs without paying per-task
+    # overhead many times over on small ones.
+    wanted = max(1, -(-n // ROWS_PER_FIT_PARTITION))
+    assembled = assembled.select("_features", "_y", "_w")
+    if assembled.rdd.getNumPartitions() > wanted:
+        assembled = assembled.coalesce(wanted)
+    assembled = assembled.persist()
     try:
         model = lr.fit(assembled)
     finally:
