@@ -1,9 +1,9 @@
 """Shared intermediate results of one warehouse run over one set of landed tables.
 
 Each intermediate is built once per ``Warehouse`` object. With a ``store`` folder every
-intermediate is also written there and read back before use: that cuts the lineage (a
-lost executor recomputes from the last written model, not from the landed files), keeps
-query plans small, and gives later joins exact input sizes.
+intermediate that is read more than once is also written there and read back before use:
+that cuts the lineage (a lost executor recomputes from the last written model, not from
+the landed files), keeps query plans small, and gives later joins exact input sizes.
 """
 
 from __future__ import annotations
@@ -31,8 +31,17 @@ class Warehouse:
         prepare_session(spark)
         return Warehouse(read_landed(spark, folder), store)
 
+    # Models that the point-in-time jobs read more than once; the others are consumed by a
+    # single downstream model and are not worth a write of their own.
+    REUSED = frozenset(
+        {"stg_orders", "stg_payments", "stg_returns", "dim_customers", "order_item_financials", "orders_enriched",
+         "prediction_cutoffs"}
+    )
+
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
-        return write_table(df, os.path.join(self.store, name)) if self.store else df
+        if self.store and name in self.REUSED:
+            return write_table(df, os.path.join(self.store, name))
+        return df
 
     @cached_property
     def stg_customers(self) -> DataFrame:
