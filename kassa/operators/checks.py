@@ -232,7 +232,8 @@ def source_freshness(landed: Landed, now: str | None = None) -> DataFrame:
         reference = F.max("max_loaded_at").over(_whole()) + F.expr("interval 1 hour")
     else:
         reference = F.lit(now).cast(T.TimestampType())
-    age = F.floor(F.unix_micros(reference) / F.lit(1_000_000) - F.unix_micros("max_loaded_at") / F.lit(1_000_000))
+    micros = F.unix_micros(reference) - F.unix_micros("max_loaded_at")
+    age = F.floor(micros / F.lit(1_000_000))
     with_age = latest.select("table_name", "max_loaded_at", age.cast(T.LongType()).alias("age_seconds"))
     status = F.lit("pass")
     for name, (warn, error) in FRESHNESS_LIMITS.items():
