@@ -59,9 +59,14 @@ def rate(numerator: str | Column, denominator: str | Column) -> Column:
 
 
 def mean_money(total: str | Column, count: str | Column, precision: int = 16) -> Column:
-    """Mean of money values from their exact sum and count, rounded once to cents."""
-    den = col(count).cast(T.DecimalType(20, 0))
-    return F.try_divide(col(total).cast(T.DecimalType(38, 2)), den).cast(T.DecimalType(precision, 2))
+    """Mean of money values from their exact sum and count, rounded once to cents.
+
+    The sum becomes decimal(24,2) and the count decimal(10,0), so Spark's decimal
+    division keeps 13 fractional digits; a second rounding could only matter for counts
+    above 10^11, beyond any integer count.
+    """
+    den = col(count).cast(T.DecimalType(10, 0))
+    return F.try_divide(col(total).cast(T.DecimalType(24, 2)), den).cast(T.DecimalType(precision, 2))
 
 
 def date_key(prefix: str | Column, day: str | Column) -> Column:

@@ -96,3 +96,31 @@ def test_label_window_edges(spark):
     assert (2, dt.date(2025, 3, 1)) in labels
     # 1 April is c + 31 for 1 March: not labelled at 1 March
     assert (3, dt.date(2025, 3, 1)) not in labels
+
+
+def test_rounding_of_rates_and_means(spark):
+    from kassa.functions.columns import mean_money, rate
+
+    rows = spark.createDataFrame(
+        [(1, 32, Decimal("100.00"), 20001), (1, 3, Decimal("1.25"), 2), (2, 3, Decimal("-1.25"), 2)],
+        "num long, den long, total decimal(16,2), n long",
+    )
+    got = rows.select(rate("num", "den").alias("r"), mean_money("total", "n").alias("m")).collect()
+    assert [r.r for r in got] == [Decimal("0.0313"), Decimal("0.3333"), Decimal("0.6667")]
+    assert [r.m for r in got] == [Decimal("0.00"), Decimal("0.63"), Decimal("-0.63")]
+
+
+def test_freshness_limits_are_not_crossed_at_equality(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from kassa.operators.checks import source_freshness
+    from kassa.sources.landed import read_landed
+
+    prepare_session(spark)
+    landed = read_landed(spark, sf0001)
+    latest = landed.orders.agg(F.max("_loaded_at")).first()[0]
+    at_limit = source_freshness(landed, (latest + dt.timedelta(hours=12)).isoformat(sep=" "))
+    orders = at_limit.filter("table_name = 'shop_orders'").first()
+    assert (orders.age_seconds, orders.status) == (43200, "pass")
+    past = source_freshness(landed, (latest + dt.timedelta(hours=12, seconds=1)).isoformat(sep=" "))
+    assert past.filter("table_name = 'shop_orders'").first().status == "warn"
