@@ -8,26 +8,29 @@ spaces, applies the declared casing and defaults, and renames ``_loaded_at`` to
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from kassa.functions.columns import normalised
 from kassa.sources import schemas as S
 from kassa.sources.landed import Landed, current_rows
 
 
-def _stage(df: DataFrame, table: S.LandedTable, defaults: dict[str, F.Column] | None = None) -> DataFrame:
+_CASE_SQL = {"lower": "lower(trim({c}))", "upper": "upper(trim({c}))", "trim": "trim({c})"}
+
+
+def _stage(df: DataFrame, table: S.LandedTable, defaults: dict[str, str] | None = None) -> DataFrame:
+    """Current rows with text normalised, ``defaults`` (SQL literals) filled in, and the
+    load time renamed; built as one projection of SQL expressions."""
     defaults = defaults or {}
-    out = []
+    exprs = []
     for name in table.columns:
         if name == "_loaded_at":
-            out.append(F.col("_loaded_at").alias("source_loaded_at"))
+            exprs.append("_loaded_at AS source_loaded_at")
         elif name in table.text:
-            out.append(normalised(name, table.text[name]).alias(name))
+            exprs.append(f"{_CASE_SQL[table.text[name]].format(c=name)} AS {name}")
         elif name in defaults:
-            out.append(F.coalesce(F.col(name), defaults[name]).alias(name))
+            exprs.append(f"coalesce({name}, {defaults[name]}) AS {name}")
         else:
-            out.append(F.col(name))
-    return current_rows(df, table).select(*out)
+            exprs.append(name)
+    return current_rows(df, table).selectExpr(*exprs)
 
 
 def stg_customers(landed: Landed) -> DataFrame:
@@ -35,7 +38,7 @@ def stg_customers(landed: Landed) -> DataFrame:
 
 
 def stg_products(landed: Landed) -> DataFrame:
-    return _stage(landed.products, S.PRODUCTS, {"is_active": F.lit(True)})
+    return _stage(landed.products, S.PRODUCTS, {"is_active": "true"})
 
 
 def stg_orders(landed: Landed) -> DataFrame:
@@ -43,8 +46,7 @@ def stg_orders(landed: Landed) -> DataFrame:
 
 
 def stg_order_items(landed: Landed) -> DataFrame:
-    zero = F.lit(0).cast(S.MONEY)
-    return _stage(landed.lines, S.ORDER_LINES, {"discount_amount": zero})
+    return _stage(landed.lines, S.ORDER_LINES, {"discount_amount": "CAST(0 AS DECIMAL(12,2))"})
 
 
 def stg_payments(landed: Landed) -> DataFrame:

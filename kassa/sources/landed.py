@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kassa.sources import schemas as S
@@ -72,19 +72,16 @@ def landed_from_frames(frames: dict[str, DataFrame]) -> Landed:
     return Landed(*[frames[t.name].select(*t.columns) for t in S.LANDED_TABLES])
 
 
-def latest_per_key(df: DataFrame, key: str | list[str], order: str | Column = "_loaded_at") -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order: str = "_loaded_at") -> DataFrame:
     """One row per key: the one with the greatest ``order`` value.
 
     Rows that share key and order value are copies, so any of them may win. Spark plans
     the filtered ``row_number`` as a partial group limit before the shuffle, so at most
     one row per key and map task crosses the network.
     """
-    keys = [key] if isinstance(key, str) else list(key)
-    order_col = F.col(order) if isinstance(order, str) else order
-    w = Window.partitionBy(*keys).orderBy(order_col.desc())
-    return df.withColumn("_version_rank", F.row_number().over(w)).filter(F.col("_version_rank") == 1).drop(
-        "_version_rank"
-    )
+    keys = ", ".join([key] if isinstance(key, str) else list(key))
+    rank = f"row_number() OVER (PARTITION BY {keys} ORDER BY {order} DESC) AS _version_rank"
+    return df.selectExpr("*", rank).filter("_version_rank = 1").drop("_version_rank")
 
 
 def current_rows(df: DataFrame, table: S.LandedTable) -> DataFrame:
