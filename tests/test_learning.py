@@ -125,3 +125,17 @@ def test_split_errors(spark):
     one_class = _frame(spark).withColumn("repeat_purchase_30d", F.lit(0))
     with pytest.raises(L.DatasetError):
         L.temporal_split(one_class)
+
+
+def test_value_ranks_exact_for_any_bucket_count(spark):
+    from kassa.functions.ranking import value_ranks
+
+    rng = np.random.default_rng(11)
+    values = rng.integers(0, 50, 500)
+    groups = rng.integers(0, 2, 500)
+    df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, values)], "g int, v double")
+    for buckets in (3, 300):
+        got = {(r.g, r.v): (r.n, r.n_below) for r in value_ranks(df, ["g"], "v", {"n": F.lit(1)}, buckets).collect()}
+        for (g, v), (n, below) in got.items():
+            assert n == int(((groups == g) & (values == v)).sum())
+            assert below == int(((groups == g) & (values < v)).sum())
