@@ -80,7 +80,9 @@ def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    """Customer 360 as of 2026-07-01; the line fact is written once and read by both the
+    order-level and the line-level measures."""
+    wh = _stored(spark, folder, "customer_360")
     return marts.customer_360(wh.dim_customers, wh.order_fact, wh.order_item_financials)
 
 
@@ -351,7 +353,7 @@ def approx_daily_unique_customers(spark: SparkSession, folder: str) -> DataFrame
 
 
 def approx_distinct_products_per_customer(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark, folder)
+    wh = _stored(spark, folder, "approx_distinct_products_per_customer")
     return approximate.approx_distinct_products_per_customer(wh.dim_customers, wh.order_fact, wh.order_item_financials)
 
 
