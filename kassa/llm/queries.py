@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import token_counts, word_encoding
+from kassa.llm import fingerprints, token_counts, toxicity, word_encoding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +34,13 @@ def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, held against an edited form and the next document."""
+    return fingerprints.edited_likeness(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels that are not held out."""
+    return toxicity.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
