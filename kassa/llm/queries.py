@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import fingerprints, token_counts, toxicity, word_encoding
+from kassa.llm import fingerprints, near_duplicates, token_counts, toxicity, word_encoding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels that are not held out."""
     return toxicity.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share 85 % of their four-word shingles."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=4, percent=85)
