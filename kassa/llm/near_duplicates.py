@@ -213,16 +213,20 @@ def _across(shared: DataFrame, members: DataFrame, joined: DataFrame, percent: i
     chief = rows.groupBy("token").agg(F.min(F.when(F.col("grp") == F.col("leader"), F.col("component"))).alias("chief"),
                                       F.min("component").alias("lo"), F.max("component").alias("hi"))
     rows = stored(rows.join(chief.filter("lo <> hi").drop("lo", "hi"), "token"))
-    x = rows.filter("component <> chief").select("token", *(F.col(c).alias(f"{c}_x") for c in ("grp", "component", "size", "pos", "end")))
-    y = rows.select("token", "chief", *(F.col(c).alias(f"{c}_y") for c in ("grp", "component", "size", "pos", "end")))
+    sides = F.struct("component", "grp", "size", "pos", "end")
+    x = rows.filter("component <> chief").select("token", sides.alias("x"))
+    y = rows.select("token", "chief", sides.alias("y"))
+    apart = "x.component <> y.component AND (y.component = chief OR x.component < y.component)"
+    sized = f"100 * x.size >= {percent} * y.size AND 100 * y.size >= {percent} * x.size"
+    pairs = x.join(y, "token").filter(f"{apart} AND {sized}")
+    pairs = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))  # one way round, whichever was set apart
+    pairs = pairs.select(*(F.col(f"{k}.{c}").alias(f"{c}_{k}") for k in "xy" for c in ("grp", "component", "size", "pos", "end")))
     needed = F.ceil(percent * (F.col("size_x") + F.col("size_y")) / (100 + percent))
-    apart = (F.col("component_x") != F.col("component_y")) & ((F.col("component_y") == F.col("chief")) | (F.col("component_x") < F.col("component_y")))
-    sized = (100 * F.col("size_x") >= percent * F.col("size_y")) & (100 * F.col("size_y") >= percent * F.col("size_x"))
-    placed = F.least(F.col("size_x") - F.col("pos_x"), F.col("size_y") - F.col("pos_y")) >= needed
-    pairs = x.join(y, "token").filter(apart & sized & placed)
-    pairs = pairs.groupBy("grp_x", "grp_y", "component_x", "component_y", "size_x", "size_y", "end_x", "end_y").count()
-    shorter = F.when(F.col("end_x") <= F.col("end_y"), F.col("size_x")).otherwise(F.col("size_y"))
-    pairs = pairs.filter(F.col("count") + F.ceil(shorter * percent / 100) - 1 >= needed)
+    left = F.least(F.col("size_x") - F.col("pos_x"), F.col("size_y") - F.col("pos_y"))
+    keys = [f"{c}_{k}" for k in "xy" for c in ("grp", "component", "size", "end")]
+    pairs = pairs.groupBy(*keys).agg(F.count("*").alias("count"), F.max(left).alias("left"))
+    ending = F.when(F.col("end_x") <= F.col("end_y"), F.col("size_x")).otherwise(F.col("size_y"))
+    pairs = pairs.filter((F.col("left") >= needed) & (F.col("count") + F.ceil(ending * percent / 100) - 1 >= needed))
     one, other = (members.select(F.col("grp").alias(f"grp_{k}"), F.col("component").alias(f"component_{k}"), F.col("node").alias(n)) for k, n in (("x", "a"), ("y", "b")))
     pairs = pairs.join(one, ["grp_x", "component_x"]).join(other, ["grp_y", "component_y"])
     return stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
