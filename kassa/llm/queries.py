@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import fingerprints, near_duplicates, token_counts, toxicity, word_encoding
+from kassa.llm import decontamination, fingerprints, licences, near_duplicates, repeated_passages, token_counts, toxicity, word_encoding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +49,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share 85 % of their four-word shingles."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat passages of earlier ones, without these passages."""
+    docs = _table(spark, folder, "documents")
+    return repeated_passages.shortened(docs, repeated_passages.repeated_passages(docs))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licences.licence_notices(_table(spark, folder, "documents"))
+
+
+def document_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark passages in all documents."""
+    return decontamination.leaked_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
