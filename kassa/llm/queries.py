@@ -5,10 +5,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm import decontamination, fingerprints, licences, near_duplicates, repeated_passages, token_counts, toxicity, word_encoding
+from kassa.llm import (
+    decontamination,
+    fingerprints,
+    licences,
+    near_duplicates,
+    personal_data,
+    repeated_passages,
+    token_counts,
+    toxicity,
+    training_order,
+    word_encoding,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +76,26 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def document_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in all documents."""
     return decontamination.leaked_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token sequences in training order."""
+    path = _tokenizer("byte_bpe_50k.json")
+    return training_order.training_shards(_table(spark, folder, "documents"), path, end_token=50_256)
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts of the kinds of fixed form, a digest of their
+    spans, and all spans."""
+    found = personal_data.personal_data(_table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s["kind"].isin(personal_data.BASE))
+    return found.select(
+        "doc_id", *(of(kind) for kind in personal_data.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )
