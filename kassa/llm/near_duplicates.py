@@ -184,7 +184,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     lists = postings.groupBy("token").agg(F.min("grp").alias("leader"), F.max("grp").alias("last")).filter("leader <> last")
     shared = stored(postings.join(lists.drop("last"), "token").distinct())
 
-    members = stored(filled.select("grp", "node", "size", F.element_at("prefix", -1).alias("end")).distinct())
+    members = stored(filled.select("grp", "node").distinct())
     first = members.groupBy("grp").agg(F.min("node").alias("b"))
     inside = members.join(first, "grp").select(F.col("node").alias("a"), "b").filter("a <> b")
     led = shared.filter("grp <> leader").groupBy("grp", "leader", "size").count()
@@ -193,42 +193,44 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     led = led.join(members.select("grp", F.col("node").alias("a")), "grp").join(first.withColumnRenamed("grp", "leader"), "leader")
     links = stored(linked(stored(inside.unionByName(led.select("a", "b"))), docs, sketched, sets, percent))
 
-    across = _across(shared, members, components(links), percent)
+    across = _across(shared, members, filled, components(links), percent)
     links = links.unionByName(linked(across, docs, sketched, sets, percent))
     return _labelled(sketched, components(links))
 
 
-def _across(shared: DataFrame, members: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+def _across(shared: DataFrame, members: DataFrame, sketched: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
     """Pairs of nodes in different components that may be similar enough.
 
     For each shingle the component of its first group is set apart: its groups are not
-    compared with each other. A pair is kept if the sizes allow it, and if the shingles that
-    both prefixes hold, with all that follows the prefix that ends first, reach the overlap
-    that the threshold asks for.
+    compared with each other. Groups are paired if their sizes and the places of the shingle
+    allow the overlap that the threshold asks for. A pair is kept if the shingles that both
+    prefixes hold, with all that follows the prefix that ends first, reach it too; then it is
+    expanded to its members.
     """
     members = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     members = stored(members)
-    units = members.select("grp", "component", "end").distinct()
+    units = members.select("grp", "component").distinct()
     rows = shared.join(units, "grp")
     chief = rows.groupBy("token").agg(F.min(F.when(F.col("grp") == F.col("leader"), F.col("component"))).alias("chief"),
                                       F.min("component").alias("lo"), F.max("component").alias("hi"))
     rows = stored(rows.join(chief.filter("lo <> hi").drop("lo", "hi"), "token"))
-    sides = F.struct("component", "grp", "size", "pos", "end")
+    sides = F.struct("component", "grp", "size", "pos")
     x = rows.filter("component <> chief").select("token", sides.alias("x"))
     y = rows.select("token", "chief", sides.alias("y"))
     apart = "x.component <> y.component AND (y.component = chief OR x.component < y.component)"
     sized = f"100 * x.size >= {percent} * y.size AND 100 * y.size >= {percent} * x.size"
-    pairs = x.join(y, "token").filter(f"{apart} AND {sized}")
-    pairs = pairs.select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))  # one way round, whichever was set apart
-    pairs = pairs.select(*(F.col(f"{k}.{c}").alias(f"{c}_{k}") for k in "xy" for c in ("grp", "component", "size", "pos", "end")))
-    needed = F.ceil(percent * (F.col("size_x") + F.col("size_y")) / (100 + percent))
-    left = F.least(F.col("size_x") - F.col("pos_x"), F.col("size_y") - F.col("pos_y"))
-    keys = [f"{c}_{k}" for k in "xy" for c in ("grp", "component", "size", "end")]
-    pairs = pairs.groupBy(*keys).agg(F.count("*").alias("count"), F.max(left).alias("left"))
-    ending = F.when(F.col("end_x") <= F.col("end_y"), F.col("size_x")).otherwise(F.col("size_y"))
-    pairs = pairs.filter((F.col("left") >= needed) & (F.col("count") + F.ceil(ending * percent / 100) - 1 >= needed))
-    one, other = (members.select(F.col("grp").alias(f"grp_{k}"), F.col("component").alias(f"component_{k}"), F.col("node").alias(n)) for k, n in (("x", "a"), ("y", "b")))
-    pairs = pairs.join(one, ["grp_x", "component_x"]).join(other, ["grp_y", "component_y"])
+    needed = f"ceil({percent} * (x.size + y.size) / {100 + percent})"
+    placed = f"least(x.size - x.pos, y.size - y.pos) >= {needed}"
+    pairs = x.join(y, "token").filter(f"{apart} AND {sized} AND {placed}")
+    pairs = pairs.select(F.least("x.grp", "y.grp").alias("g"), F.greatest("x.grp", "y.grp").alias("h"), F.expr(needed).alias("needed")).distinct()
+    prefixes = sketched.select("grp", "size", "prefix").join(pairs.select(F.explode(F.array("g", "h")).alias("grp")).distinct(), "grp", "left_semi")
+    prefixes = prefixes.groupBy("grp").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    pairs = pairs.join(prefixes.toDF("g", "size_g", "prefix_g"), "g").join(prefixes.toDF("h", "size_h", "prefix_h"), "h")
+    ending = F.when(F.element_at("prefix_g", -1) <= F.element_at("prefix_h", -1), F.col("size_g")).otherwise(F.col("size_h"))
+    most = F.size(F.array_intersect("prefix_g", "prefix_h")) + F.ceil(ending * percent / 100) - 1
+    pairs = pairs.filter(most >= F.col("needed")).select("g", "h")
+    one, other = (members.select(F.col("grp").alias(g), F.col("node").alias(n), F.col("component").alias(f"component_{n}")) for g, n in (("g", "a"), ("h", "b")))
+    pairs = pairs.join(one, "g").join(other, "h").filter("component_a <> component_b")
     return stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
