@@ -9,7 +9,7 @@ checks. Every step is a DataFrame function; Spark plans, partitions and shuffles
 Layout:
 
 - ``kassa.sources``: declared schemas, landed-table reads, current-row selection,
-  keyed upserts, all-or-nothing publication, synthetic shops, JDBC transfer.
+  keyed upserts, all-or-nothing publication, JDBC transfer.
 - ``kassa.functions``: column expressions shared by the operators (normalisation,
   UTC dates, exact rounding, ratio helpers).
 - ``kassa.operators``: staging, facts, marts, point-in-time features, checks and

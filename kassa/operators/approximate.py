@@ -1,8 +1,8 @@
 """Approximate counts for very large inputs, with stated error bounds.
 
-``approx_count_distinct`` is HyperLogLog++; with a relative standard deviation of
-0.01 the estimate is within 5% of the exact count at five standard deviations, and
-small counts (below a few hundred) are exact through HLL++'s sparse representation.
+The counts come from HyperLogLog sketches with 2^14 registers, whose standard error is 0.8 %.
+A sketch holds small sets as a list and grows with the count, so small counts are almost exact
+and a customer with few products costs few bytes.
 """
 
 from __future__ import annotations
@@ -14,20 +14,20 @@ from pyspark.sql import types as T
 from kassa.functions.columns import as_int, utc_date
 from kassa.operators.marts import sold_orders
 
-RELATIVE_SD = 0.01
+SKETCH_BITS = 14
 
 
-def approx_daily_unique_customers(order_fact: DataFrame, rsd: float = RELATIVE_SD) -> DataFrame:
+def approx_daily_unique_customers(order_fact: DataFrame, bits: int = SKETCH_BITS) -> DataFrame:
     """Daily distinct buyers per channel, estimated; order counts exact."""
     sold = sold_orders(order_fact).withColumn("order_date", utc_date("ordered_at"))
     return sold.groupBy("order_date", "sales_channel").agg(
         as_int(F.count(F.lit(1))).alias("order_count"),
-        F.approx_count_distinct("customer_id", rsd).cast(T.DoubleType()).alias("unique_customers_approx"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", bits)).cast(T.DoubleType()).alias("unique_customers_approx"),
     )
 
 
 def approx_distinct_products_per_customer(
-    dim_customers: DataFrame, order_fact: DataFrame, line_financials: DataFrame, rsd: float = RELATIVE_SD
+    dim_customers: DataFrame, order_fact: DataFrame, line_financials: DataFrame, bits: int = SKETCH_BITS
 ) -> DataFrame:
     """Estimated distinct products per current customer over sold orders; 0 for non-buyers."""
     bought = (
@@ -35,7 +35,7 @@ def approx_distinct_products_per_customer(
         .select("order_id", "customer_id")
         .join(line_financials.select("order_id", "product_id"), "order_id", "inner")
         .groupBy("customer_id")
-        .agg(F.approx_count_distinct("product_id", rsd).alias("n"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("product_id", bits)).alias("n"))
     )
     return dim_customers.select("customer_id").join(bought, "customer_id", "left").select(
         "customer_id", F.coalesce(F.col("n"), F.lit(0)).cast(T.DoubleType()).alias("distinct_products_approx")

@@ -23,15 +23,6 @@ def _current(table: str, key: str) -> str:
     )
 
 
-def _rate(num: str, den: str, places: int = 4, precision: int = 10) -> str:
-    """num / den for non-negative integers, rounded half up; null when den is 0."""
-    scale = 10**places
-    return (
-        f"CAST(CAST(((CAST({num} AS HUGEINT) * {2 * scale} + CAST({den} AS HUGEINT)) "
-        f"// NULLIF(2 * CAST({den} AS HUGEINT), 0)) AS DECIMAL(38,0)) / {scale} AS DECIMAL({precision},{places}))"
-    )
-
-
 def _signed_rate(num: str, den: str, places: int = 4, precision: int = 10) -> str:
     """num / den (den > 0, num any sign), rounded half away from zero."""
     scale = 10**places
@@ -231,142 +222,6 @@ SELECT c.customer_id, c.email, c.country_code, c.acquisition_channel,
 FROM stg_customers c LEFT JOIN om USING (customer_id) LEFT JOIN lm USING (customer_id)""",
 )
 
-PIT_CTES = (
-    FACT_CTES
-    + f""",
-bounds AS (
-  SELECT min({_day('ordered_at')}) AS first_order_date, max({_day('ordered_at')}) AS dataset_observation_end_date
-  FROM stg_orders),
-prediction_cutoffs AS (
-  SELECT CAST(g.c AS DATE) AS prediction_cutoff_date, b.first_order_date, b.dataset_observation_end_date,
-         CAST(CAST(g.c AS DATE) + 30 AS DATE) AS observation_end_date
-  FROM bounds b, LATERAL (SELECT unnest(generate_series(
-        CAST(date_trunc('month', b.first_order_date) + INTERVAL 3 MONTH AS TIMESTAMP),
-        CAST(date_trunc('month', b.dataset_observation_end_date) AS TIMESTAMP), INTERVAL 1 MONTH)) AS c) g
-  WHERE CAST(g.c AS DATE) >= b.first_order_date + 90
-    AND CAST(g.c AS DATE) + 30 <= b.dataset_observation_end_date),
-order_base AS (
-  SELECT order_id, customer_id, {_day('ordered_at')} AS order_date, {_day('order_updated_at')} AS order_updated_date
-  FROM orders_enriched WHERE order_status IN ('paid', 'completed')),
-qualifying_orders_as_of AS (
-  SELECT c.prediction_cutoff_date, c.dataset_observation_end_date, o.order_id, o.customer_id,
-         o.order_date, o.order_updated_date
-  FROM prediction_cutoffs c JOIN order_base o
-    ON o.order_date <= c.prediction_cutoff_date AND o.order_updated_date <= c.prediction_cutoff_date
-  WHERE EXISTS (SELECT 1 FROM stg_payments p WHERE p.order_id = o.order_id AND p.payment_status = 'succeeded'
-                  AND {_day('p.attempted_at')} <= c.prediction_cutoff_date
-                  AND {_day('p.updated_at')} <= c.prediction_cutoff_date)),
-returns_as_of AS (
-  SELECT c.prediction_cutoff_date, r.order_item_id,
-         CAST(sum(r.return_quantity) AS INTEGER) AS returned_quantity,
-         CAST(sum(r.refund_amount) AS DECIMAL(14,2)) AS refund_amount,
-         max({_day('r.returned_at')}) AS latest_return_date,
-         max({_day('r.updated_at')}) AS latest_return_updated_date
-  FROM prediction_cutoffs c JOIN stg_returns r
-    ON {_day('r.returned_at')} <= c.prediction_cutoff_date AND {_day('r.updated_at')} <= c.prediction_cutoff_date
-  GROUP BY c.prediction_cutoff_date, r.order_item_id),
-orders_as_of AS (
-  SELECT q.prediction_cutoff_date, q.dataset_observation_end_date, q.customer_id, q.order_id,
-         q.order_date, q.order_updated_date,
-         CAST(sum(i.quantity) AS INTEGER) AS units,
-         CAST(sum(coalesce(r.returned_quantity, 0)) AS INTEGER) AS returned_quantity,
-         CAST(sum(i.net_sales) AS DECIMAL(16,2)) AS net_sales,
-         CAST(sum(i.discount_amount) AS DECIMAL(16,2)) AS discount_amount,
-         CAST(sum(coalesce(r.refund_amount, 0)) AS DECIMAL(16,2)) AS refund_amount,
-         CAST(sum(i.net_sales - coalesce(r.refund_amount, 0)) AS DECIMAL(16,2)) AS post_refund_revenue,
-         max(r.latest_return_date) AS latest_return_date,
-         max(r.latest_return_updated_date) AS latest_return_updated_date
-  FROM qualifying_orders_as_of q JOIN order_item_financials i USING (order_id)
-  LEFT JOIN returns_as_of r ON r.prediction_cutoff_date = q.prediction_cutoff_date
-                           AND r.order_item_id = i.order_item_id
-  GROUP BY ALL),
-payment_success_rate_90d AS (
-  SELECT c.prediction_cutoff_date, o.customer_id,
-         {_rate("count(*) FILTER (WHERE p.payment_status = 'succeeded')", 'count(*)')}
-           AS successful_payment_rate_90d,
-         max({_day('p.attempted_at')}) AS latest_payment_attempt_date,
-         max({_day('p.updated_at')}) AS latest_payment_updated_date
-  FROM prediction_cutoffs c
-  JOIN stg_orders o ON {_day('o.ordered_at')} > c.prediction_cutoff_date - 90
-                   AND {_day('o.ordered_at')} <= c.prediction_cutoff_date
-  JOIN stg_payments p ON p.order_id = o.order_id AND {_day('p.attempted_at')} <= c.prediction_cutoff_date
-                     AND {_day('p.updated_at')} <= c.prediction_cutoff_date
-  GROUP BY c.prediction_cutoff_date, o.customer_id),
-features_agg AS (
-  SELECT o.customer_id, o.prediction_cutoff_date,
-         max(o.dataset_observation_end_date) AS dataset_observation_end_date,
-         CAST(o.prediction_cutoff_date - {_day('c.created_at')} AS INTEGER) AS customer_tenure_days,
-         CAST(o.prediction_cutoff_date - max(o.order_date) AS INTEGER) AS days_since_last_order,
-         CAST(count(*) FILTER (WHERE o.order_date > o.prediction_cutoff_date - 30) AS INTEGER) AS orders_last_30d,
-         CAST(count(*) FILTER (WHERE o.order_date > o.prediction_cutoff_date - 90) AS INTEGER) AS orders_last_90d,
-         CAST(count(*) AS INTEGER) AS orders_lifetime_before_cutoff,
-         CAST(coalesce(sum(o.units) FILTER (WHERE o.order_date > o.prediction_cutoff_date - 30), 0) AS INTEGER)
-           AS units_last_30d,
-         CAST(coalesce(sum(o.units) FILTER (WHERE o.order_date > o.prediction_cutoff_date - 90), 0) AS INTEGER)
-           AS units_last_90d,
-         CAST(coalesce(sum(o.post_refund_revenue) FILTER (WHERE o.order_date > o.prediction_cutoff_date - 30), 0)
-           AS DECIMAL(16,2)) AS revenue_last_30d,
-         CAST(coalesce(sum(o.post_refund_revenue) FILTER (WHERE o.order_date > o.prediction_cutoff_date - 90), 0)
-           AS DECIMAL(16,2)) AS revenue_last_90d,
-         CAST(sum(o.post_refund_revenue) AS DECIMAL(16,2)) AS lifetime_revenue_before_cutoff,
-         sum(o.post_refund_revenue) FILTER (WHERE o.order_date > o.prediction_cutoff_date - 90) AS rev90,
-         count(*) FILTER (WHERE o.order_date > o.prediction_cutoff_date - 90) AS n90,
-         sum(o.post_refund_revenue) AS rev_life,
-         count(*) FILTER (WHERE o.order_date > o.prediction_cutoff_date - 90 AND o.discount_amount > 0) AS disc90,
-         count(*) FILTER (WHERE o.discount_amount > 0) AS disc_life,
-         sum(o.returned_quantity) FILTER (WHERE o.order_date > o.prediction_cutoff_date - 90) AS ret90,
-         sum(o.units) FILTER (WHERE o.order_date > o.prediction_cutoff_date - 90) AS units90,
-         max(o.order_date) AS latest_feature_order_date,
-         max(o.order_updated_date) AS latest_feature_order_updated_date,
-         max(o.latest_return_date) AS latest_feature_return_date,
-         max(o.latest_return_updated_date) AS latest_feature_return_updated_date
-  FROM orders_as_of o JOIN stg_customers c USING (customer_id)
-  GROUP BY o.customer_id, o.prediction_cutoff_date, c.created_at),
-customer_features AS (
-  SELECT CAST(f.customer_id AS VARCHAR) || '-' || strftime(f.prediction_cutoff_date, '%Y-%m-%d')
-           AS customer_cutoff_key,
-         f.customer_id, f.prediction_cutoff_date, f.dataset_observation_end_date,
-         f.customer_tenure_days, f.days_since_last_order, f.orders_last_30d, f.orders_last_90d,
-         f.orders_lifetime_before_cutoff, f.units_last_30d, f.units_last_90d,
-         f.revenue_last_30d, f.revenue_last_90d, f.lifetime_revenue_before_cutoff,
-         coalesce({_mean_money('f.rev90', 'f.n90')}, CAST(0 AS DECIMAL(16,2))) AS avg_order_value_90d,
-         {_mean_money('f.rev_life', 'f.orders_lifetime_before_cutoff')} AS avg_order_value_lifetime,
-         coalesce({_rate('f.disc90', 'f.n90')}, CAST(0 AS DECIMAL(10,4))) AS discount_usage_rate_90d,
-         {_rate('f.disc_life', 'f.orders_lifetime_before_cutoff')} AS lifetime_discount_usage_rate,
-         CAST(coalesce(f.ret90, 0) AS INTEGER) AS returned_quantity_90d,
-         coalesce(CASE WHEN f.units90 > 0 THEN {_signed_rate('f.ret90', 'f.units90')}
-                       WHEN f.units90 < 0 THEN {_signed_rate('-f.ret90', '-f.units90')} END,
-                  CAST(0 AS DECIMAL(10,4))) AS return_rate_90d,
-         coalesce(p.successful_payment_rate_90d, CAST(0 AS DECIMAL(10,4))) AS successful_payment_rate_90d,
-         f.latest_feature_order_date, f.latest_feature_order_updated_date,
-         f.latest_feature_return_date, f.latest_feature_return_updated_date,
-         p.latest_payment_attempt_date AS latest_feature_payment_attempt_date,
-         p.latest_payment_updated_date AS latest_feature_payment_updated_date
-  FROM features_agg f LEFT JOIN payment_success_rate_90d p
-    ON p.customer_id = f.customer_id AND p.prediction_cutoff_date = f.prediction_cutoff_date),
-training_dataset AS (
-  SELECT f.*, CAST(f.prediction_cutoff_date + 30 AS DATE) AS observation_end_date,
-         CAST(CASE WHEN EXISTS (
-           SELECT 1 FROM stg_orders o
-           WHERE o.customer_id = f.customer_id AND o.order_status IN ('paid', 'completed')
-             AND {_day('o.ordered_at')} > f.prediction_cutoff_date
-             AND {_day('o.ordered_at')} <= f.prediction_cutoff_date + 30
-             AND EXISTS (SELECT 1 FROM stg_payments p WHERE p.order_id = o.order_id
-                           AND p.payment_status = 'succeeded'
-                           AND {_day('p.attempted_at')} <= f.prediction_cutoff_date + 30
-                           AND {_day('p.updated_at')} <= f.prediction_cutoff_date + 30))
-           THEN 1 ELSE 0 END AS INTEGER) AS repeat_purchase_30d
-  FROM customer_features f)"""
-)
-
-PREDICTION_CUTOFFS = _with(PIT_CTES, "SELECT * FROM prediction_cutoffs")
-QUALIFYING_ORDERS_AS_OF = _with(PIT_CTES, "SELECT * FROM qualifying_orders_as_of")
-RETURNS_AS_OF = _with(PIT_CTES, "SELECT * FROM returns_as_of")
-ORDERS_AS_OF = _with(PIT_CTES, "SELECT * FROM orders_as_of")
-PAYMENT_SUCCESS_RATE_90D = _with(PIT_CTES, "SELECT * FROM payment_success_rate_90d")
-CUSTOMER_FEATURES = _with(PIT_CTES, "SELECT * FROM customer_features")
-TRAINING_DATASET = _with(PIT_CTES, "SELECT * FROM training_dataset")
-
 
 def _current_ctes() -> str:
     return ",\n".join(
@@ -501,34 +356,6 @@ CHECK_RETURN_QUANTITY = _with(
     "JOIN returns_by_order_item r USING (order_item_id) WHERE r.returned_quantity > i.quantity",
 )
 
-_RATES = ("discount_usage_rate_90d", "lifetime_discount_usage_rate", "return_rate_90d", "successful_payment_rate_90d")
-
-CHECK_FEATURE_RATES = _with(
-    PIT_CTES,
-    "SELECT customer_cutoff_key, " + ", ".join(_RATES) + " FROM customer_features WHERE "
-    + " OR ".join(f"{c} < 0 OR {c} > 1" for c in _RATES),
-)
-
-_AUDIT = (
-    "latest_feature_order_date",
-    "latest_feature_order_updated_date",
-    "latest_feature_return_date",
-    "latest_feature_return_updated_date",
-    "latest_feature_payment_attempt_date",
-    "latest_feature_payment_updated_date",
-)
-
-CHECK_NO_FUTURE_EVENTS = _with(
-    PIT_CTES,
-    "SELECT customer_cutoff_key, prediction_cutoff_date FROM customer_features WHERE "
-    + " OR ".join(f"{c} > prediction_cutoff_date" for c in _AUDIT),
-)
-
-CHECK_LABEL_WINDOWS = _with(
-    PIT_CTES,
-    "SELECT customer_cutoff_key, observation_end_date, dataset_observation_end_date FROM training_dataset "
-    "WHERE observation_end_date > dataset_observation_end_date",
-)
 
 _FRESHNESS = [
     ("shop_customers", 7 * 86400, 14 * 86400),

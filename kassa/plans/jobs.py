@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from kassa.operators import approximate, checks, constraints, learning, marts, p
 from kassa.plans import incremental, loads, quality, training, warehouse
 from kassa.plans.inputs import Warehouse
 from kassa.session import prepare_session, table_path
-from kassa.sources import schemas, synthetic, tables
+from kassa.sources import schemas, tables
 from kassa.streaming import landing
 from kassa.sources.tables import write_table
 
@@ -121,9 +122,19 @@ def training_dataset_frame(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_dir(spark: SparkSession, job: str, folder: str) -> str:
-    """Shared folder for the tables one job writes for one input folder."""
-    slug = hashlib.sha1(os.path.abspath(folder).encode()).hexdigest()[:12]
-    return table_path(spark, job, slug)
+    """A new shared folder for the tables that one run of a job writes. No later run touches
+    it, so a returned DataFrame stays readable; delete it when the result is no longer needed."""
+    return table_path(spark, job, _slug(folder), uuid.uuid4().hex)
+
+
+def _state_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """The shared folder where a streaming job keeps its state from run to run."""
+    return table_path(spark, job, _slug(folder), "state")
+
+
+def _slug(folder: str) -> str:
+    """A short name for an input path, taken as given, whatever store it lies in."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
 
 
 def order_fact_full(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,8 +233,9 @@ def model_column_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The declared column checks of every derived model, over a fresh build."""
     wh = _wh(spark, folder)
     root = _run_dir(spark, "model_checks", folder)
-    warehouse.build_warehouse(spark, wh.landed, root)
-    models = {name: spark.read.parquet(os.path.join(root, name)) for name in warehouse.MODEL_ORDER}
+    counts, _ = warehouse.build_warehouse(spark, wh.landed, root)
+    built = {r[0] for r in counts.collect()}
+    models = {name: spark.read.parquet(os.path.join(root, name)) for name in warehouse.MODEL_ORDER if name in built}
     return quality.model_column_checks(spark, models)
 
 
@@ -359,14 +371,15 @@ def approx_distinct_products_per_customer(spark: SparkSession, folder: str) -> D
 
 def _streamed(spark: SparkSession, folder: str, job: str) -> landing.StreamedTables:
     prepare_session(spark)
-    return landing.StreamedTables(spark, folder, _run_dir(spark, job, folder))
+    return landing.StreamedTables(spark, folder, _state_dir(spark, job, folder))
 
 
 def stream_current_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest order rows as a stream; the current, normalised order table."""
     streamed = _streamed(spark, folder, "stream_current_orders")
     streamed.ingest((schemas.ORDERS,))
-    return Warehouse(streamed.landed()).stg_orders
+    current = Warehouse(streamed.landed()).stg_orders
+    return write_table(current, os.path.join(_run_dir(spark, "stream_current_orders", folder), "current_orders"))
 
 
 def stream_order_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,34 +400,11 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 def stream_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     streamed = _streamed(spark, folder, "stream_constraint_violations")
     streamed.ingest()
-    return landing.maintained_violations(streamed)
+    violations = landing.maintained_violations(streamed)
+    return write_table(violations, os.path.join(_run_dir(spark, "stream_constraint_violations", folder), "quarantine"))
 
 
 def stream_freshness_watch(spark: SparkSession, folder: str) -> DataFrame:
     streamed = _streamed(spark, folder, "stream_freshness_watch")
     streamed.ingest()
     return landing.freshness_watch(streamed)
-
-
-def _publish_synthetic(spark: SparkSession, landed, root: str) -> DataFrame:
-    counts = []
-    for name, df in landed.by_name().items():
-        written = write_table(df, os.path.join(root, f"{name}.parquet"))
-        counts.append((name, written.count()))
-    return spark.createDataFrame(counts, "table_name string, rows long")
-
-
-def synthetic_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Generate a baseline shop sized like the landed one, write it, return its row counts."""
-    prepare_session(spark)
-    scale = synthetic.scale_like(_wh(spark, folder).landed)
-    shop = synthetic.synthetic_baseline(spark, scale)
-    return _publish_synthetic(spark, shop, os.path.join(_run_dir(spark, "synthetic_baseline", folder), "tables"))
-
-
-def synthetic_delta(spark: SparkSession, folder: str) -> DataFrame:
-    """Generate the change batch for a baseline sized like the landed shop; its row counts."""
-    prepare_session(spark)
-    scale = synthetic.scale_like(_wh(spark, folder).landed)
-    batch = synthetic.synthetic_delta(spark, scale)
-    return _publish_synthetic(spark, batch, os.path.join(_run_dir(spark, "synthetic_delta", folder), "tables"))

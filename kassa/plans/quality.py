@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,144 +103,32 @@ def quality_report(spark: SparkSession, column_checks: dict[str, Callable[[], Da
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-# Declared column checks of the derived models: (model, column, check, argument).
-MODEL_COLUMN_CHECKS: tuple[tuple[str, str, str, object], ...] = (
-    ("stg_customers", "customer_id", "unique", None),
-    ("stg_customers", "customer_id", "not_null", None),
-    ("stg_customers", "email", "not_null", None),
-    ("stg_products", "product_id", "unique", None),
-    ("stg_products", "product_id", "not_null", None),
-    ("stg_products", "list_price", "non_negative", None),
-    ("stg_products", "unit_cost", "non_negative", None),
-    ("stg_orders", "order_id", "unique", None),
-    ("stg_orders", "order_id", "not_null", None),
-    ("stg_orders", "customer_id", "not_null", None),
-    ("stg_orders", "customer_id", "relationships", ("stg_customers", "customer_id")),
-    ("stg_order_items", "order_item_id", "unique", None),
-    ("stg_order_items", "order_item_id", "not_null", None),
-    ("stg_order_items", "order_id", "not_null", None),
-    ("stg_order_items", "order_id", "relationships", ("stg_orders", "order_id")),
-    ("stg_order_items", "product_id", "not_null", None),
-    ("stg_order_items", "product_id", "relationships", ("stg_products", "product_id")),
-    ("stg_payments", "payment_id", "unique", None),
-    ("stg_payments", "payment_id", "not_null", None),
-    ("stg_payments", "order_id", "not_null", None),
-    ("stg_payments", "order_id", "relationships", ("stg_orders", "order_id")),
-    ("stg_returns", "return_id", "unique", None),
-    ("stg_returns", "return_id", "not_null", None),
-    ("stg_returns", "order_item_id", "not_null", None),
-    ("stg_returns", "order_item_id", "relationships", ("stg_order_items", "order_item_id")),
-    ("payments_by_order", "order_id", "unique", None),
-    ("payments_by_order", "order_id", "not_null", None),
-    ("payments_by_order", "payment_attempt_count", "non_negative", None),
-    ("payments_by_order", "successful_payment_count", "non_negative", None),
-    ("payments_by_order", "successful_paid_amount", "non_negative", None),
-    ("payments_by_order", "latest_payment_status", "accepted_values", S.PAYMENT_STATUSES),
-    ("returns_by_order_item", "order_item_id", "unique", None),
-    ("returns_by_order_item", "order_item_id", "not_null", None),
-    ("returns_by_order_item", "returned_quantity", "non_negative", None),
-    ("returns_by_order_item", "refund_amount", "non_negative", None),
-    ("returns_by_order_item", "return_event_count", "non_negative", None),
-    ("order_item_financials", "order_item_id", "unique", None),
-    ("order_item_financials", "order_item_id", "not_null", None),
-    ("order_item_financials", "order_id", "not_null", None),
-    ("order_item_financials", "product_id", "not_null", None),
-    ("order_item_financials", "gross_amount", "non_negative", None),
-    ("order_item_financials", "discount_amount", "non_negative", None),
-    ("order_item_financials", "net_sales", "non_negative", None),
-    ("order_item_financials", "refund_amount", "non_negative", None),
-    ("order_item_financials", "cost", "non_negative", None),
-    ("orders_enriched", "order_id", "unique", None),
-    ("orders_enriched", "order_id", "not_null", None),
-    ("orders_enriched", "customer_id", "not_null", None),
-    ("orders_enriched", "source_updated_at", "not_null", None),
-    ("dim_customers", "customer_id", "unique", None),
-    ("dim_customers", "customer_id", "not_null", None),
-    ("dim_customers", "email", "not_null", None),
-    ("dim_products", "product_id", "unique", None),
-    ("dim_products", "product_id", "not_null", None),
-    ("dim_products", "sku", "unique", None),
-    ("dim_products", "sku", "not_null", None),
-    ("dim_products", "list_price", "non_negative", None),
-    ("dim_products", "unit_cost", "non_negative", None),
-    ("fct_order_items", "order_item_id", "unique", None),
-    ("fct_order_items", "order_item_id", "not_null", None),
-    ("fct_order_items", "order_id", "not_null", None),
-    ("fct_order_items", "order_id", "relationships", ("fct_orders", "order_id")),
-    ("fct_order_items", "product_id", "not_null", None),
-    ("fct_order_items", "product_id", "relationships", ("dim_products", "product_id")),
-    ("fct_order_items", "quantity", "non_negative", None),
-    ("fct_order_items", "returned_quantity", "non_negative", None),
-    ("fct_order_items", "gross_amount", "non_negative", None),
-    ("fct_order_items", "discount_amount", "non_negative", None),
-    ("fct_order_items", "net_sales", "non_negative", None),
-    ("fct_order_items", "refund_amount", "non_negative", None),
-    ("fct_order_items", "cost", "non_negative", None),
-    ("fct_orders", "order_id", "unique", None),
-    ("fct_orders", "order_id", "not_null", None),
-    ("fct_orders", "customer_id", "not_null", None),
-    ("fct_orders", "customer_id", "relationships", ("dim_customers", "customer_id")),
-    ("fct_orders", "source_updated_at", "not_null", None),
-    ("fct_orders", "gross_amount", "non_negative", None),
-    ("fct_orders", "discount_amount", "non_negative", None),
-    ("fct_orders", "net_sales", "non_negative", None),
-    ("fct_orders", "refund_amount", "non_negative", None),
-    ("fct_orders", "cost", "non_negative", None),
-    ("fct_orders", "successful_paid_amount", "non_negative", None),
-    ("daily_sales", "daily_sales_key", "unique", None),
-    ("daily_sales", "daily_sales_key", "not_null", None),
-    ("daily_sales", "order_date", "not_null", None),
-    ("daily_sales", "sales_channel", "not_null", None),
-    ("daily_sales", "sales_channel", "accepted_values", S.SALES_CHANNELS),
-    ("daily_sales", "order_count", "non_negative", None),
-    ("daily_sales", "gross_sales", "non_negative", None),
-    ("daily_sales", "discounts", "non_negative", None),
-    ("daily_sales", "refunds", "non_negative", None),
-    ("customer_360", "customer_id", "unique", None),
-    ("customer_360", "customer_id", "not_null", None),
-    ("customer_360", "total_orders", "non_negative", None),
-    ("customer_360", "total_units", "non_negative", None),
-    ("customer_360", "returned_quantity", "non_negative", None),
-    ("customer_360", "gross_sales", "non_negative", None),
-    ("customer_360", "discounts", "non_negative", None),
-    ("customer_360", "refunds", "non_negative", None),
-    ("prediction_cutoffs", "prediction_cutoff_date", "unique", None),
-    ("prediction_cutoffs", "prediction_cutoff_date", "not_null", None),
-    ("prediction_cutoffs", "observation_end_date", "not_null", None),
-    ("customer_features", "customer_cutoff_key", "unique", None),
-    ("customer_features", "customer_cutoff_key", "not_null", None),
-    ("customer_features", "customer_id", "not_null", None),
-    ("customer_features", "customer_id", "relationships", ("dim_customers", "customer_id")),
-    ("customer_features", "prediction_cutoff_date", "not_null", None),
-    *[
-        ("customer_features", c, "non_negative", None)
-        for c in (
-            "customer_tenure_days",
-            "days_since_last_order",
-            "orders_last_30d",
-            "orders_last_90d",
-            "orders_lifetime_before_cutoff",
-            "units_last_30d",
-            "units_last_90d",
-            "revenue_last_30d",
-            "revenue_last_90d",
-            "lifetime_revenue_before_cutoff",
-            "avg_order_value_90d",
-            "avg_order_value_lifetime",
-            "discount_usage_rate_90d",
-            "lifetime_discount_usage_rate",
-            "returned_quantity_90d",
-            "return_rate_90d",
-            "successful_payment_rate_90d",
-        )
-    ],
-    ("training_dataset", "customer_cutoff_key", "unique", None),
-    ("training_dataset", "customer_cutoff_key", "not_null", None),
-    ("training_dataset", "customer_id", "not_null", None),
-    ("training_dataset", "prediction_cutoff_date", "not_null", None),
-    ("training_dataset", "repeat_purchase_30d", "not_null", None),
-    ("training_dataset", "repeat_purchase_30d", "accepted_values", (0, 1)),
-)
+#: The column that identifies a row of each model.
+GRAIN = {
+    "stg_customers": "customer_id",
+    "stg_products": "product_id",
+    "stg_orders": "order_id",
+    "stg_order_items": "order_item_id",
+    "stg_payments": "payment_id",
+    "stg_returns": "return_id",
+    "dim_customers": "customer_id",
+    "dim_products": "product_id",
+    "returns_by_order_item": "order_item_id",
+    "payments_by_order": "order_id",
+    "order_item_financials": "order_item_id",
+    "orders_enriched": "order_id",
+    "fct_order_items": "order_item_id",
+    "fct_orders": "order_id",
+    "daily_sales": "daily_sales_key",
+    "customer_360": "customer_id",
+    "prediction_cutoffs": "prediction_cutoff_date",
+    "customer_features": "customer_cutoff_key",
+    "training_dataset": "customer_cutoff_key",
+}
+#: The model in which each foreign key must be found.
+PARENTS = {"customer_id": "dim_customers", "product_id": "dim_products", "order_id": "stg_orders", "order_item_id": "stg_order_items"}
+#: Money that may be negative: a loss, or more refunded than paid.
+SIGNED = ("margin", "post_refund", "net_revenue", "revenue", "average", "avg")
 
 MODEL_CHECK_SCHEMA = T.StructType(
     [
@@ -253,46 +141,42 @@ MODEL_CHECK_SCHEMA = T.StructType(
 )
 
 
-def _declared_check_count(models: dict[str, DataFrame], model: str, column: str, check: str, arg) -> DataFrame:
-    """One row (model, column_name, check, failures) for one declared check."""
-    df = models[model]
-    if check == "not_null":
-        counted = df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-    elif check == "non_negative":
-        counted = df.agg(F.count_if(F.col(column) < 0).alias("failures"))
-    elif check == "accepted_values":
-        counted = df.agg(F.count_if(F.col(column).isNotNull() & ~F.col(column).isin(*arg)).alias("failures"))
-    elif check == "unique":
-        dupes = df.filter(F.col(column).isNotNull()).groupBy(column).count().filter("count > 1")
-        counted = dupes.agg(F.count(F.lit(1)).alias("failures"))
-    else:
-        parent, field = arg
-        keys = models[parent].select(F.col(field).alias(column))
-        orphans = df.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
-        counted = orphans.agg(F.count(F.lit(1)).alias("failures"))
-    return counted.select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(check).alias("check"), "failures"
-    )
+def _row_checks(df: DataFrame, grain: str) -> dict[tuple[str, str], Column]:
+    """What every row of a model must keep, by (column, check), with the failures' count: the
+    grain and all keys are known, domains hold, and quantities and amounts are not negative."""
+    domains = {c: values for t in S.LANDED_TABLES for c, values in t.domains.items()}
+    found = {}
+    for field in df.schema:
+        name, column = field.name, F.col(field.name)
+        if name == grain or name.endswith("_id"):
+            found[name, "not_null"] = F.count_if(column.isNull())
+        elif name in domains:
+            found[name, "accepted_values"] = F.count_if(~column.isin(*domains[name]))
+        elif isinstance(field.dataType, T.NumericType) and not any(word in name for word in SIGNED):
+            found[name, "non_negative"] = F.count_if(column < 0)
+    return found
 
 
 def model_column_checks(spark: SparkSession, models: dict[str, DataFrame]) -> DataFrame:
-    """Run the declared column checks of every derived model present in ``models``.
+    """Check every derived model: unique grain, known parents, and the rules of ``_row_checks``.
 
-    All checks are counted in one Spark job (a union of one-row counts); a check whose
-    model (or parent model) is missing reports 'error'.
+    One aggregate a model covers all its row-level rules. A model that is missing reports
+    'error' for its grain, and a foreign key whose parent model is missing does so too.
     """
-    runnable, rows = [], []
-    for model, column, check, arg in MODEL_COLUMN_CHECKS:
-        needs = [model] + ([arg[0]] if check == "relationships" else [])
-        if all(m in models for m in needs):
-            runnable.append(_declared_check_count(models, model, column, check, arg))
-        else:
-            rows.append((model, column, check, None, "error"))
-    if runnable:
-        union = runnable[0]
-        for part in runnable[1:]:
-            union = union.unionByName(part)
-        for r in union.collect():
-            n = int(r["failures"])
-            rows.append((r["model"], r["column_name"], r["check"], n, "pass" if n == 0 else "fail"))
+    rows: list[tuple] = []
+    for model, grain in GRAIN.items():
+        if model not in models:
+            rows.append((model, grain, "unique", None, "error"))
+            continue
+        df = models[model]
+        checks_here = _row_checks(df, grain)
+        counts = df.agg(*[c.alias(str(k)) for k, c in enumerate(checks_here.values())]).first()
+        failures = dict(zip(checks_here, counts, strict=True))
+        repeated = df.filter(F.col(grain).isNotNull()).groupBy(grain).count().filter("count > 1")
+        failures[grain, "unique"] = repeated.count()
+        for key in PARENTS.keys() & set(df.columns) - {grain}:
+            parent = models.get(PARENTS[key])
+            known = df.filter(F.col(key).isNotNull())
+            failures[key, "relationships"] = None if parent is None else known.join(parent, key, "left_anti").count()
+        rows += [(model, c, check, n, "error" if n is None else "fail" if n else "pass") for (c, check), n in sorted(failures.items())]
     return spark.createDataFrame(rows, MODEL_CHECK_SCHEMA)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from kassa.operators import learning as L
 from kassa.operators.point_in_time import FEATURE_COLUMNS
 
-LIMITATIONS = "Metrics use synthetic data and demonstrate engineering behavior, not business value."
+LIMITATIONS = "The model sees orders, payments and returns only; it says nothing about customers without an order before the cutoff."
 
 METRICS_SCHEMA = T.StructType(
     [

@@ -8,6 +8,7 @@ sizes. A model whose input failed is skipped, as are its dependants.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable
 
@@ -19,6 +20,8 @@ from kassa.plans.quality import quality_report
 from kassa.sources.landed import Landed
 from kassa.sources.tables import write_table
 
+log = logging.getLogger(__name__)
+
 MODEL_ORDER = (
     "stg_customers",
     "stg_products",
@@ -105,6 +108,7 @@ def build_warehouse(
         try:
             table = write_table(builders[name](), os.path.join(root, name))
         except Exception:
+            log.exception("model %s was not built", name)
             continue
         models[name] = table
         counts.append((name, table.count()))

@@ -30,7 +30,9 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     """Committed version numbers of a table set, ascending."""
     try:
         marks = spark.read.json(os.path.join(root, COMMITS))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     if "v" not in marks.columns:
         return []

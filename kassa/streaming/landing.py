@@ -35,12 +35,11 @@ from kassa.sources.landed import Landed, current_rows
 BATCH = "batch_id"
 
 
-def landed_stream(spark: SparkSession, folder: str, table: S.LandedTable, files_per_batch: int = 1) -> DataFrame:
+def landed_stream(spark: SparkSession, folder: str, table: S.LandedTable) -> DataFrame:
     """The landed table as a stream: ``<folder>/<name>*.parquet``, each a file or a folder of
     part files, including files that arrive later under such names."""
     return (
         spark.readStream.schema(table.schema)
-        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(os.path.join(folder, f"{table.name}*.parquet"))
     )
 
@@ -65,7 +64,9 @@ def changelog_rows(spark: SparkSession, changelog: str, table: S.LandedTable, wi
     schema = T.StructType([*table.schema.fields, T.StructField(BATCH, T.LongType())])
     try:
         rows = spark.read.schema(schema).parquet(changelog)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         rows = spark.createDataFrame([], schema)
     return rows if with_batch else rows.select(*table.columns)
 

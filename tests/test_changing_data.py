@@ -72,10 +72,9 @@ def test_incremental_refresh_rules(spark, odd):
     existing = Warehouse(landed.loaded_through(SINCE)).order_fact
     rebuilt = Warehouse(landed).order_fact
     refreshed = incremental.refresh_order_fact(existing, rebuilt)
-    mark = incremental.high_water_mark(existing)
     # every rebuilt order changed since the mark less 3 days is taken as rebuilt
-    bound = F.lit(mark).cast("timestamp") - F.expr("interval 3 days")
-    changed = rebuilt.filter(F.col("source_updated_at") >= bound)
+    bound = existing.selectExpr("max(source_updated_at) - interval 3 days AS bound")
+    changed = rebuilt.join(bound, F.col("source_updated_at") >= F.col("bound")).drop("bound")
     assert changed.exceptAll(refreshed.select(*rebuilt.columns)).count() == 0
     # no stored order is lost
     assert existing.select("order_id").join(refreshed, "order_id", "left_anti").count() == 0

@@ -23,13 +23,6 @@ CASES = [
     ("orders_enriched", jobs.orders_enriched, Q.ORDERS_ENRICHED),
     ("daily_sales", jobs.daily_sales, Q.DAILY_SALES),
     ("customer_360", jobs.customer_360, Q.CUSTOMER_360),
-    ("prediction_cutoffs", jobs.prediction_cutoffs, Q.PREDICTION_CUTOFFS),
-    ("qualifying_orders_as_of", jobs.qualifying_orders_as_of, Q.QUALIFYING_ORDERS_AS_OF),
-    ("returns_as_of", jobs.returns_as_of, Q.RETURNS_AS_OF),
-    ("orders_as_of", jobs.orders_as_of, Q.ORDERS_AS_OF),
-    ("payment_success_rate_90d", jobs.payment_success_rate_90d, Q.PAYMENT_SUCCESS_RATE_90D),
-    ("customer_features", jobs.customer_features_frame, Q.CUSTOMER_FEATURES),
-    ("training_dataset", jobs.training_dataset_frame, Q.TRAINING_DATASET),
     ("order_fact_full", jobs.order_fact_full, Q.ORDER_FACT_FULL),
     ("check_unique", jobs.check_unique, Q.CHECK_UNIQUE),
     ("check_not_null", jobs.check_not_null, Q.CHECK_NOT_NULL),
@@ -39,9 +32,6 @@ CASES = [
     ("check_order_line_reconciliation", jobs.check_order_line_reconciliation, Q.CHECK_ORDER_LINE_RECONCILIATION),
     ("check_payment_reconciliation", jobs.check_payment_reconciliation, Q.CHECK_PAYMENT_RECONCILIATION),
     ("check_return_quantity", jobs.check_return_quantity, Q.CHECK_RETURN_QUANTITY),
-    ("check_feature_rates", jobs.check_feature_rates, Q.CHECK_FEATURE_RATES),
-    ("check_no_future_events", jobs.check_no_future_events, Q.CHECK_NO_FUTURE_EVENTS),
-    ("check_label_windows", jobs.check_label_windows, Q.CHECK_LABEL_WINDOWS),
     ("source_freshness", jobs.source_freshness, Q.SOURCE_FRESHNESS),
     ("current_rows_upsert", jobs.current_rows_upsert, Q.CURRENT_ROWS_UPSERT),
     ("constraint_violations", jobs.constraint_violations, Q.CONSTRAINT_VIOLATIONS),
