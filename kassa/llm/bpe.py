@@ -25,8 +25,8 @@ import regex
 from kassa.llm.texts import portions
 
 LONG_WORD = 400
-#: Words that a worker keeps before it starts afresh; about 200 MB at most.
-KEPT_WORDS = 1_000_000
+#: Words that a worker keeps before it starts afresh; about 80 MB at most.
+KEPT_WORDS = 400_000
 NO_RANK = np.iinfo(np.int64).max
 
 #: How the two families of files cut a text into words, and the same rules in classes that
