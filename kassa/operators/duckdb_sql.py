@@ -222,6 +222,65 @@ SELECT c.customer_id, c.email, c.country_code, c.acquisition_channel,
 FROM stg_customers c LEFT JOIN om USING (customer_id) LEFT JOIN lm USING (customer_id)""",
 )
 
+COHORT_RETENTION = _with(
+    FACT_CTES
+    + f""",
+sold AS (
+  SELECT f.customer_id, c.acquisition_channel, f.post_refund_revenue,
+         CAST(date_trunc('month', {_day('f.ordered_at')}) AS DATE) AS bought
+  FROM order_fact f JOIN stg_customers c USING (customer_id) WHERE f.order_status IN ('paid', 'completed')),
+firsts AS (SELECT customer_id, min(bought) AS cohort_month FROM sold GROUP BY customer_id),
+purchases AS (SELECT * FROM sold JOIN firsts USING (customer_id)),
+cohorts AS (SELECT cohort_month, acquisition_channel, count(DISTINCT customer_id) AS n FROM purchases GROUP BY ALL),
+grid AS (
+  SELECT c.*, CAST(t.k AS INTEGER) AS k, CAST(c.cohort_month + to_months(CAST(t.k AS INTEGER)) AS DATE) AS bought
+  FROM cohorts c, range(0, 1200) t(k)
+  WHERE c.cohort_month + to_months(CAST(t.k AS INTEGER)) <= (SELECT max(bought) FROM sold)),
+cells AS (
+  SELECT cohort_month, acquisition_channel, bought, count(DISTINCT customer_id) AS active, count(*) AS orders,
+         sum(post_refund_revenue) AS revenue
+  FROM purchases GROUP BY ALL)""",
+    f"""
+SELECT g.cohort_month, g.acquisition_channel, g.k AS months_since_first,
+       CAST(g.n AS INTEGER) AS cohort_customers, CAST(coalesce(s.active, 0) AS INTEGER) AS active_customers,
+       CAST(coalesce(s.orders, 0) AS INTEGER) AS order_count,
+       CAST(coalesce(s.revenue, 0) AS DECIMAL(16,2)) AS post_refund_revenue,
+       CAST(sum(coalesce(s.revenue, 0)) OVER (PARTITION BY g.cohort_month, g.acquisition_channel ORDER BY g.k)
+            AS DECIMAL(16,2)) AS cumulative_revenue,
+       {_signed_rate('coalesce(s.active, 0)', 'g.n')} AS retention_rate
+FROM grid g LEFT JOIN cells s ON s.cohort_month = g.cohort_month AND s.bought = g.bought
+     AND s.acquisition_channel IS NOT DISTINCT FROM g.acquisition_channel""",
+)
+
+PRODUCT_PERFORMANCE = _with(
+    FACT_CTES
+    + """,
+priced AS (
+  SELECT i.*, f.ordered_at, p.list_price,
+         row_number() OVER (PARTITION BY i.order_item_id ORDER BY p.updated_at <= f.ordered_at DESC,
+           CASE WHEN p.updated_at <= f.ordered_at THEN p.updated_at END DESC NULLS LAST,
+           p.updated_at, p._loaded_at DESC) AS choice
+  FROM order_item_financials i JOIN order_fact f USING (order_id) JOIN catalog_products p USING (product_id)
+  WHERE f.order_status IN ('paid', 'completed'))""",
+    f"""
+SELECT q.*,
+       coalesce({_signed_rate('CAST(round(net_sales * 100) AS HUGEINT) * sign(list_value)',
+                              'abs(CAST(round(list_value * 100) AS HUGEINT))', precision=16)},
+                CAST(0 AS DECIMAL(16,4))) AS price_realization,
+       coalesce({_signed_rate('returned_quantity * sign(units)', 'abs(units)')},
+                CAST(0 AS DECIMAL(10,4))) AS unit_return_rate
+FROM (
+  SELECT l.product_id, CAST(date_trunc('month', {_day('l.ordered_at')}) AS DATE) AS sales_month, d.category,
+         CAST(count(DISTINCT l.order_id) AS INTEGER) AS order_count, CAST(sum(l.quantity) AS INTEGER) AS units,
+         CAST(sum(l.returned_quantity) AS INTEGER) AS returned_quantity,
+         CAST(sum(l.net_sales) AS DECIMAL(16,2)) AS net_sales,
+         CAST(sum(l.refund_amount) AS DECIMAL(16,2)) AS refunds,
+         CAST(sum(l.post_refund_revenue) AS DECIMAL(16,2)) AS post_refund_revenue,
+         CAST(sum(l.margin) AS DECIMAL(16,2)) AS margin,
+         CAST(sum(l.quantity * l.list_price) AS DECIMAL(16,2)) AS list_value
+  FROM priced l JOIN stg_products d USING (product_id) WHERE l.choice = 1 GROUP BY ALL) q""",
+)
+
 
 def _current_ctes() -> str:
     return ",\n".join(

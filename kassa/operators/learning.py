@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kassa.functions.ranking import value_ranks
+from kassa.functions.ranking import bounds_below, value_ranks
 from kassa.operators.point_in_time import FEATURE_COLUMNS
 
 TARGET = "repeat_purchase_30d"
@@ -153,6 +153,15 @@ def standardise(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFra
     )
 
 
+def class_sizes(train: DataFrame) -> dict[int, int]:
+    """Rows per label value."""
+    return {int(r[TARGET]): int(r["count"]) for r in train.groupBy(TARGET).count().collect()}
+
+
+def positive_share(sizes: dict[int, int]) -> float:
+    return sizes.get(1, 0) / sum(sizes.values())
+
+
 @dataclass(frozen=True)
 class FittedModels:
     medians: dict[str, float | None]
@@ -175,8 +184,7 @@ def fit_models(tagged: DataFrame, max_iter: int = 1000, tol: float = 1e-9) -> Fi
     medians = exact_medians(train)
     imputed = impute(train, medians)
     scales = scale_stats(imputed)
-    counts = train.groupBy(TARGET).count().collect()
-    per_class = {int(r[TARGET]): int(r["count"]) for r in counts}
+    per_class = class_sizes(train)
     n = sum(per_class.values())
     weight = F.when(F.col(TARGET) == 1, F.lit(n / (2.0 * per_class[1]))).otherwise(F.lit(n / (2.0 * per_class[0])))
     z = standardise(imputed, scales).withColumn("_w", weight).withColumn("_y", F.col(TARGET).cast("double"))
@@ -205,8 +213,25 @@ def fit_models(tagged: DataFrame, max_iter: int = 1000, tol: float = 1e-9) -> Fi
         model = lr.fit(assembled)
     finally:
         assembled.unpersist()
-    prior = per_class.get(1, 0) / n
-    return FittedModels(medians, scales, prior, float(model.intercept), tuple(float(w) for w in model.coefficients))
+    return FittedModels(medians, scales, positive_share(per_class), float(model.intercept), tuple(float(w) for w in model.coefficients))
+
+
+def _predicted(scored: DataFrame) -> DataFrame:
+    return scored.withColumn("prediction", (F.col("probability") >= THRESHOLD).cast(T.IntegerType()))
+
+
+def score_prior(tagged: DataFrame, prior: float) -> DataFrame:
+    """Validation and test rows, all with the training share of positive labels."""
+    return _predicted(
+        tagged.filter(F.col("split").isin(*EVAL_SPLITS)).select(
+            F.lit("dummy_classifier").alias("model"),
+            "customer_id",
+            "prediction_cutoff_date",
+            "split",
+            F.lit(float(prior)).alias("probability"),
+            TARGET,
+        )
+    )
 
 
 def score(tagged: DataFrame, fitted: FittedModels) -> DataFrame:
@@ -226,16 +251,7 @@ def score(tagged: DataFrame, fitted: FittedModels) -> DataFrame:
         (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability"),
         TARGET,
     )
-    dummy = rows.select(
-        F.lit("dummy_classifier").alias("model"),
-        "customer_id",
-        "prediction_cutoff_date",
-        "split",
-        F.lit(float(fitted.prior)).alias("probability"),
-        TARGET,
-    )
-    scored = dummy.unionByName(logistic)
-    return scored.withColumn("prediction", (F.col("probability") >= THRESHOLD).cast(T.IntegerType()))
+    return score_prior(tagged, fitted.prior).unionByName(_predicted(logistic))
 
 
 def _ranked_scores(scored: DataFrame) -> DataFrame:
@@ -320,7 +336,7 @@ def binned_roc_auc(scored: DataFrame, bins: int = 1000) -> DataFrame:
         F.percentile_approx("probability", [i / bins for i in range(1, bins)], 10_000).alias("_bounds")
     )
     binned = scored.join(F.broadcast(bounds), ["model", "split"], "inner").withColumn(
-        "bin", F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("probability"))).cast("double")
+        "bin", bounds_below("_bounds", "probability", bins).cast("double")
     )
     scored_bins = binned.select("model", "split", F.col("bin").alias("probability"), TARGET)
     return roc_auc(scored_bins).withColumnRenamed("roc_auc", "roc_auc_approx")

@@ -1,8 +1,9 @@
-"""Reporting marts: daily sales by channel and the customer 360 view."""
+"""Reporting marts: daily sales by channel, the customer 360 view, cohort retention and
+product performance."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,3 +107,87 @@ def customer_360(
         .alias("unit_return_rate"),
     )
 
+
+def cohort_retention(dim_customers: DataFrame, order_fact: DataFrame) -> DataFrame:
+    """Buyers, orders and revenue in each month after the first purchase, by the month of that
+    purchase and acquisition channel.
+
+    Every cohort has a row for each month up to the latest purchase by anyone, with zeros
+    where nobody bought. Orders are first reduced to a row per customer and month; all that
+    follows holds at most one row per cohort and month.
+    """
+    month = F.trunc(utc_date("ordered_at"), "month")
+    monthly = (
+        sold_orders(order_fact)
+        .groupBy("customer_id", month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("post_refund_revenue").alias("revenue"))
+        .join(dim_customers.select("customer_id", "acquisition_channel"), "customer_id", "inner")
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    )
+    cohort = ["cohort_month", "acquisition_channel"]
+    active = monthly.groupBy(*cohort, "month").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    latest = F.max("month").over(Window.partitionBy(F.lit(1)))
+    since_first = F.months_between(F.col("month"), F.col("cohort_month")).cast("int")
+    active = active.withColumn("last_month", F.months_between(latest, F.col("cohort_month")).cast("int"))
+    # One row of each cohort is its first month; it also brings the empty months.
+    later = F.when(F.col("month") == F.col("cohort_month"), F.sequence(F.lit(0), "last_month")).otherwise(F.array(since_first))
+    active = active.select("*", since_first.alias("since"), F.explode(later).alias("months_since_first"))
+    own = F.col("since") == F.col("months_since_first")
+    filled = active.groupBy(*cohort, "months_since_first").agg(
+        *[F.sum(F.when(own, F.col(c)).otherwise(0)).alias(c) for c in ("customers", "orders", "revenue")]
+    )
+    whole = Window.partitionBy(*cohort).orderBy("months_since_first")
+    out = filled.withColumns({"size": F.first("customers").over(whole), "total": F.sum("revenue").over(whole)})
+    return out.select(
+        *cohort,
+        "months_since_first",
+        as_int("size").alias("cohort_customers"),
+        as_int("customers").alias("active_customers"),
+        as_int("orders").alias("order_count"),
+        money("revenue", 16).alias("post_refund_revenue"),
+        money("total", 16).alias("cumulative_revenue"),
+        rate("customers", "size").alias("retention_rate"),
+    )
+
+
+def list_price_history(products: DataFrame) -> DataFrame:
+    """Per product_id of the landed catalogue: ``prices``, its list prices with the time from
+    which each held, in order. Of equal times the latest load decides."""
+    revisions = products.groupBy("product_id", "updated_at").agg(F.max_by("list_price", "_loaded_at").alias("list_price"))
+    return revisions.groupBy("product_id").agg(F.sort_array(F.collect_list(F.struct("updated_at", "list_price"))).alias("prices"))
+
+
+def product_performance(
+    dim_products: DataFrame, order_fact: DataFrame, line_financials: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Sales, returns and margin per product and month of the order, and the net sales as a
+    share of what the units cost by the list price that held when they were ordered.
+
+    ``products`` are the landed catalogue rows, all versions. A product ordered before its
+    first known price takes that price.
+    """
+    orders = sold_orders(order_fact).select("order_id", "ordered_at")
+    catalogue = dim_products.select("product_id", "category").join(list_price_history(products), "product_id", "inner")
+    lines = line_financials.join(orders, "order_id", "inner").join(catalogue, "product_id", "inner")
+    held = F.try_element_at(F.filter("prices", lambda p: p["updated_at"] <= F.col("ordered_at")), F.lit(-1))
+    price = F.coalesce(held, F.get("prices", F.lit(0)))["list_price"]
+    lines = lines.withColumns({"sales_month": F.trunc(utc_date("ordered_at"), "month"), "listed": F.col("quantity") * price})
+    out = lines.groupBy("product_id", "sales_month", "category").agg(
+        as_int(F.count_distinct("order_id")).alias("order_count"),
+        as_int(F.sum("quantity")).alias("units"),
+        as_int(F.sum("returned_quantity")).alias("returned_quantity"),
+        money(F.sum("net_sales"), 16).alias("net_sales"),
+        money(F.sum("refund_amount"), 16).alias("refunds"),
+        money(F.sum("post_refund_revenue"), 16).alias("post_refund_revenue"),
+        money(F.sum("margin"), 16).alias("margin"),
+        money(F.sum("listed"), 16).alias("list_value"),
+    )
+    realised = F.try_divide(F.col("net_sales"), F.col("list_value"))
+    return out.withColumns(
+        {
+            "price_realization": F.coalesce(realised, F.lit(0)).cast(T.DecimalType(16, 4)),
+            "unit_return_rate": F.coalesce(rate("returned_quantity", "units"), F.lit(0)).cast(T.DecimalType(10, 4)),
+        }
+    )

@@ -80,11 +80,22 @@ def daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return marts.daily_sales(_wh(spark, folder).order_fact)
 
 
-def customer_360(spark: SparkSession, folder: str) -> DataFrame:
-    """Customer 360 as of 2026-07-01; the line fact is written once and read by both the
+def customer_360(spark: SparkSession, folder: str, as_of: str = marts.DEFAULT_AS_OF) -> DataFrame:
+    """Customer 360 as of a date; the line fact is written once and read by both the
     order-level and the line-level measures."""
     wh = _stored(spark, folder, "customer_360")
-    return marts.customer_360(wh.dim_customers, wh.order_fact, wh.order_item_financials)
+    return marts.customer_360(wh.dim_customers, wh.order_fact, wh.order_item_financials, as_of)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return marts.cohort_retention(wh.dim_customers, wh.order_fact)
+
+
+def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly product figures; the line fact is written once for its two readers."""
+    wh = _stored(spark, folder, "product_performance")
+    return marts.product_performance(wh.dim_products, wh.order_fact, wh.order_item_financials, wh.landed.products)
 
 
 def prediction_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,17 +220,17 @@ def check_label_windows(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_label_windows(_stored(spark, folder, "check_label_windows").feature_panel(with_label=True))
 
 
-def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.source_freshness(_wh(spark, folder).landed)
+def source_freshness(spark: SparkSession, folder: str, now: str | None = None) -> DataFrame:
+    return checks.source_freshness(_wh(spark, folder).landed, now)
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.constraint_violations(_wh(spark, folder).landed)
 
 
-def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_build(spark: SparkSession, folder: str, as_of: str = marts.DEFAULT_AS_OF) -> DataFrame:
     """Write every model and run the quality report; returns the model row counts."""
-    counts, _ = warehouse.build_warehouse(spark, _wh(spark, folder).landed, _run_dir(spark, "warehouse", folder))
+    counts, _ = warehouse.build_warehouse(spark, _wh(spark, folder).landed, _run_dir(spark, "warehouse", folder), as_of)
     return counts
 
 
@@ -254,8 +265,8 @@ def load_delta_batch(spark: SparkSession, folder: str, since: str = loads.DEFAUL
     return loads.load_delta_batch(spark, earlier, wh.landed.loaded_after(since), os.path.join(root, "state"))
 
 
-def current_rows_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    return loads.current_rows_upsert(_wh(spark, folder).landed.payments)
+def current_rows_upsert(spark: SparkSession, folder: str, since: str = loads.DEFAULT_SINCE) -> DataFrame:
+    return loads.current_rows_upsert(_wh(spark, folder).landed.payments, since)
 
 
 def order_fact_incremental(spark: SparkSession, folder: str, since: str = loads.DEFAULT_SINCE) -> DataFrame:
@@ -310,13 +321,14 @@ def approx_feature_medians(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standard_scale_stats(spark: SparkSession, folder: str) -> DataFrame:
-    _, fitted = _fitted(spark, folder)
-    return training.scales_frame(spark, fitted.scales)
+    train = training.with_split(spark, _training(spark, folder)).filter("split = 'train'")
+    return training.scales_frame(spark, learning.scale_stats(learning.impute(train, learning.exact_medians(train))))
 
 
 def prior_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    tagged, fitted = _fitted(spark, folder)
-    return training.score_frame(learning.score(tagged, fitted), "dummy_classifier")
+    tagged = training.with_split(spark, _training(spark, folder))
+    prior = learning.positive_share(learning.class_sizes(tagged.filter("split = 'train'")))
+    return training.score_frame(learning.score_prior(tagged, prior), "dummy_classifier")
 
 
 def logistic_regression_fit(spark: SparkSession, folder: str) -> DataFrame:

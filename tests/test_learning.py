@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kassa.functions.ranking import bounds_below
 from kassa.operators import learning as L
 from kassa.operators.point_in_time import FEATURE_COLUMNS
 from kassa.session import prepare_session
@@ -139,3 +140,26 @@ def test_value_ranks_exact_for_any_bucket_count(spark):
         for (g, v), (n, below) in got.items():
             assert n == int(((groups == g) & (values == v)).sum())
             assert below == int(((groups == g) & (values < v)).sum())
+
+
+def test_bounds_below_counts_smaller_bounds(spark):
+    bounds = [1.0, 2.0, 2.0, 5.0, 7.0]
+    rows = [(bounds[:n], v) for n in range(6) for v in (0.0, 1.0, 2.0, 2.5, 7.0, 9.0)]
+    df = spark.createDataFrame(rows, "bounds array<double>, v double")
+    for r in df.withColumn("n", bounds_below("bounds", "v", 5)).collect():
+        assert r.n == sum(b < r.v for b in r.bounds)
+
+
+def test_steps_without_a_fit(spark):
+    """The prior, its scores and the partition summary of hand-made rows."""
+    day = dt.date
+    rows = [(1, day(2025, 1, 1), 1, "train"), (2, day(2025, 1, 1), 0, "train"), (1, day(2025, 2, 1), 0, "train"),
+            (3, day(2025, 2, 1), 0, "train"), (1, day(2025, 3, 1), 1, "validation"), (2, day(2025, 4, 1), 0, "test")]
+    tagged = spark.createDataFrame(rows, f"customer_id long, prediction_cutoff_date date, {L.TARGET} int, split string")
+    sizes = L.class_sizes(tagged.filter("split = 'train'"))
+    assert sizes == {0: 3, 1: 1} and L.positive_share(sizes) == 0.25
+    scored = {(r.customer_id, r.split, r.probability, r.prediction) for r in L.score_prior(tagged, 0.25).collect()}
+    assert scored == {(1, "validation", 0.25, 0), (2, "test", 0.25, 0)}
+    summary = {r.partition: tuple(r)[1:7] for r in L.partition_summary(tagged).collect()}
+    assert summary["train"] == (4, 1, 3, 0.25, 3, 2)
+    assert summary["all"] == (6, 2, 4, 2 / 6, 3, 4)

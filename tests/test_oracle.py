@@ -23,6 +23,8 @@ CASES = [
     ("orders_enriched", jobs.orders_enriched, Q.ORDERS_ENRICHED),
     ("daily_sales", jobs.daily_sales, Q.DAILY_SALES),
     ("customer_360", jobs.customer_360, Q.CUSTOMER_360),
+    ("cohort_retention", jobs.cohort_retention, Q.COHORT_RETENTION),
+    ("product_performance", jobs.product_performance, Q.PRODUCT_PERFORMANCE),
     ("order_fact_full", jobs.order_fact_full, Q.ORDER_FACT_FULL),
     ("check_unique", jobs.check_unique, Q.CHECK_UNIQUE),
     ("check_not_null", jobs.check_not_null, Q.CHECK_NOT_NULL),
