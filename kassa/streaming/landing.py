@@ -18,11 +18,13 @@ table; each fact version records those orders, and the daily sales recompute onl
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
+from pyspark.sql.streaming import StreamingQuery
 
 from kassa.functions.columns import utc_date
 from kassa.operators import marts
@@ -44,19 +46,19 @@ def landed_stream(spark: SparkSession, folder: str, table: S.LandedTable) -> Dat
     )
 
 
-def land(stream: DataFrame, changelog: str, checkpoint: str) -> None:
-    """Append every micro-batch of ``stream`` to ``changelog`` and wait for the data available now."""
+def land(stream: DataFrame, changelog: str, checkpoint: str) -> StreamingQuery:
+    """Start to append every micro-batch of ``stream`` to ``changelog``, until the data available
+    now has landed."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(changelog, f"{BATCH}={batch_id}"))
 
-    query = (
+    return (
         stream.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
 
 
 def changelog_rows(spark: SparkSession, changelog: str, table: S.LandedTable, with_batch: bool = False) -> DataFrame:
@@ -83,13 +85,17 @@ class StreamedTables:
         return os.path.join(self.root, "changelog", table.name)
 
     def ingest(self, table_list: tuple[S.LandedTable, ...] = S.LANDED_TABLES) -> None:
-        """Run each table's stream until the files available now have landed."""
-        for t in table_list:
+        """Run all tables' streams together until the files available now have landed."""
+        started = [
             land(
                 landed_stream(self.spark, self.folder, t),
                 self.changelog(t),
                 os.path.join(self.root, "checkpoints", t.name),
             )
+            for t in table_list
+        ]
+        for query in started:
+            query.awaitTermination()
 
     def landed(self) -> Landed:
         """All landed rows so far, as a bundle of batch DataFrames."""
@@ -150,6 +156,29 @@ def affected_orders(streamed: StreamedTables, marks: dict[str, int]) -> DataFram
     return out.filter(F.col("order_id").isNotNull()).distinct()
 
 
+def rows_behind(streamed: StreamedTables, orders: DataFrame) -> Landed:
+    """The landed rows that decide the fact of ``orders`` (distinct order_id), as a bundle.
+
+    Current rows are picked by key, so every version of a line, payment or return is kept if
+    any version belongs to these orders. The catalogue stays whole.
+    """
+    landed = streamed.landed()
+
+    def versions(table: S.LandedTable, column: str, wanted: DataFrame) -> DataFrame:
+        rows = landed.by_name()[table.name]
+        keys = rows.join(wanted, column, "left_semi").select(table.key).distinct()
+        return rows.join(keys, table.key, "left_semi")
+
+    lines = versions(S.ORDER_LINES, "order_id", orders)
+    return replace(
+        landed,
+        orders=landed.orders.join(orders, "order_id", "left_semi"),
+        lines=lines,
+        payments=versions(S.PAYMENTS, "order_id", orders),
+        returns=versions(S.RETURNS, "order_item_id", lines.select("order_item_id").distinct()),
+    )
+
+
 def refresh_order_fact(streamed: StreamedTables) -> DataFrame:
     """Upsert the fact rows of every order touched since the last refresh; returns the fact."""
     spark = streamed.spark
@@ -164,18 +193,20 @@ def refresh_order_fact(streamed: StreamedTables) -> DataFrame:
     latest = {t.name: streamed.last_batch(t) for t in FACT_SOURCES}
     if fact is not None and latest == marks:
         return fact
-    warehouse = Warehouse(streamed.landed())
+    version = tables.next_version(spark, root)
     if fact is None:
-        refreshed = warehouse.order_fact
-        touched = refreshed.select("order_id")
+        refreshed = tables.write_member(root, version, FACT_TABLE, Warehouse(streamed.landed()).order_fact)
+        touched = tables.write_member(root, version, TOUCHED_TABLE, refreshed.select("order_id"))
     else:
-        touched = affected_orders(streamed, marks)
-        recomputed = warehouse.order_fact.join(touched, "order_id", "left_semi")
+        touched = tables.write_member(root, version, TOUCHED_TABLE, affected_orders(streamed, marks))
+        recomputed = Warehouse(rows_behind(streamed, touched)).order_fact.join(touched, "order_id", "left_semi")
         kept = fact.join(touched, "order_id", "left_anti")
-        refreshed = kept.unionByName(recomputed.select(*fact.columns))
-    mark_rows = spark.createDataFrame(list(latest.items()), "table_name string, applied long")
-    tables.publish(spark, root, {FACT_TABLE: refreshed, MARKS_TABLE: mark_rows, TOUCHED_TABLE: touched})
-    return tables.read_version(spark, root)[FACT_TABLE]
+        refreshed = tables.write_member(root, version, FACT_TABLE, kept.unionByName(recomputed.select(*fact.columns)))
+    applied = spark.createDataFrame(list(latest.items()), "table_name string, applied long")
+    applied = tables.write_member(root, version, MARKS_TABLE, applied)
+    written = {FACT_TABLE: refreshed, MARKS_TABLE: applied, TOUCHED_TABLE: touched}
+    tables.commit(spark, root, version, {name: df.count() for name, df in written.items()})
+    return refreshed
 
 
 def _day_channel(fact: DataFrame) -> DataFrame:
