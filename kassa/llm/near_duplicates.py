@@ -102,6 +102,13 @@ class ShingleSets:
         return keys[new], np.searchsorted(owner[new], np.arange(len(texts) + 1))
 
 
+def _identities(keys: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """One number for each set, equal for equal sets."""
+    n = np.diff(edges)
+    spread = np.r_[mixed(keys + np.uint64(1)), np.uint64(0)]
+    return mixed(np.add.reduceat(spread, edges[:-1]) * (n > 0).astype(np.uint64) + n.astype(np.uint64))
+
+
 def _needed(size, percent: int):
     """The least overlap of a set of this size with another that is similar enough."""
     return -(-size * percent // 100)
@@ -120,8 +127,7 @@ def sketches(docs: DataFrame, sets: ShingleSets, percent: int) -> DataFrame:
                 keys, edges = sets(part)
                 n = np.diff(edges)
                 rare = np.add.reduceat(np.r_[keys < 2**56, False].astype(np.int64), edges[:-1]) * (n > 0)
-                spread = np.r_[mixed(keys + np.uint64(1)), np.uint64(0)]
-                node = mixed(np.add.reduceat(spread, edges[:-1]) * (n > 0).astype(np.uint64) + n.astype(np.uint64))
+                node = _identities(keys, edges)
                 length = np.where(n > 0, n - _needed(n, percent) + 1, 0)
                 first = np.repeat(edges[:-1] - np.r_[0, np.cumsum(length)[:-1]], length) + np.arange(length.sum())
                 prefix, offsets = keys[first], np.r_[0, np.cumsum(length)]
@@ -141,26 +147,27 @@ def sketches(docs: DataFrame, sets: ShingleSets, percent: int) -> DataFrame:
 
 
 def linked(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, sets: ShingleSets, percent: int) -> DataFrame:
-    """The pairs of nodes (a, b) whose whole sets are similar enough. Only texts of nodes in
-    ``pairs`` are read again and shuffled."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(sketched.join(nodes, "node").groupBy("node").agg(F.min("text_key").alias("text_key")))
-    keys = wanted.select("text_key").distinct()
+    """The pairs of nodes (a, b) whose whole sets are similar enough.
+
+    Only texts of nodes in ``pairs`` are read again, one for each node, and each set is sent
+    only to the side of the pairs on which its node stands.
+    """
+    ends = F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("side")), F.struct(F.col("b").alias("node"), F.lit(2).alias("side")))
+    nodes = pairs.select(F.explode(ends).alias("end")).groupBy("end.node").agg(F.bit_or("end.side").alias("sides"))
+    wanted = sketched.join(nodes, "node").groupBy("node", "sides").agg(F.min("text_key").alias("text_key"))
+    wanted = stored(wanted.select("text_key", "sides"))
     texts = docs.select("text", F.xxhash64("text").alias("text_key"))
-    texts = texts.join(F.broadcast(keys) if keys.count() <= MOST_SENT else keys, "text_key", "left_semi")
+    texts = texts.join(F.broadcast(wanted) if wanted.count() <= MOST_SENT else wanted, "text_key").dropDuplicates(["text_key"])
 
     def whole(batches):
         for batch in batches:
-            keys, done = batch.column("text_key"), 0
             for part in portions(batch.column("text").to_pylist()):
                 found, edges = sets(part)
                 lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(found.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([keys.slice(done, len(part)), lists], names=["text_key", "set"])
-                done += len(part)
+                yield pa.RecordBatch.from_arrays([pa.array(_identities(found, edges).view(np.int64)), lists], names=["node", "set"])
 
-    found = texts.dropDuplicates(["text_key"]).mapInArrow(whole, "text_key long, set array<long>")
-    found = found.join(wanted, "text_key").select("node", "set")
-    both = pairs.join(found.toDF("a", "set_a"), "a").join(found.toDF("b", "set_b"), "b")
+    one, other = (texts.filter(F.col("sides").bitwiseAND(side) > 0).mapInArrow(whole, "node long, set array<long>") for side in (F.lit(1), F.lit(2)))
+    both = pairs.join(one.toDF("a", "set_a"), "a").join(other.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))
     return both.filter(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
 
