@@ -31,16 +31,22 @@ NOTICES = [
 ]
 
 #: Spellings that mean the same in licence texts.
-SPELLINGS = {"licence": "license", "licenced": "licensed", "organisation": "organization", "v ?(?=[0-9])": "version "}
+SPELLINGS = {"licence": "license", "organisation": "organization"}
 
 
 def normalised(text: Column) -> Column:
-    """Lower case without copyright lines and punctuation, in one spelling."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright|\(c\)|©).*$", " ")
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")
+    """The lines of a text in lower case and one spelling, without punctuation; copyright
+    lines are empty. A whole text is normalised at once, so each pattern runs once over it."""
+    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(copyright|\(c\)|©).*$", "")
     for other, one in SPELLINGS.items():
-        text = F.regexp_replace(text, rf"\b{other}" + r"\b" * other[-1].isalpha(), one)
-    return F.trim(text)
+        text = F.replace(text, F.lit(other), F.lit(one))
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    text = F.regexp_replace(text, r"\bv ?(?=[0-9])", "version ")
+    return F.transform(F.split(text, "\n"), F.trim)
+
+
+def _joined(lines: Column) -> Column:
+    return F.array_join(F.filter(lines, lambda line: line != ""), " ")
 
 
 def licence_notices(docs: DataFrame, notices: DataFrame | None = None) -> DataFrame:
@@ -52,9 +58,11 @@ def licence_notices(docs: DataFrame, notices: DataFrame | None = None) -> DataFr
     that the list names twice counts once per licence; repeated rows stay.
     """
     notices = notices if notices is not None else docs.sparkSession.createDataFrame(NOTICES, "licence string, text string")
-    known = notices.select("licence", F.sha2(normalised(F.col("text")), 256).alias("digest")).filter(F.col("digest") != F.sha2(F.lit(""), 256)).distinct()
-    lines = F.transform(F.split("text", "\n"), lambda text, line: F.struct(line.alias("line"), text.alias("text")))
-    whole = F.array(F.struct(F.lit(None).cast("int").alias("line"), F.col("text").alias("text")))
-    parts = docs.select("doc_id", F.explode(F.when(F.contains("text", F.lit("\n")), F.concat(lines, whole)).otherwise(lines)).alias("part"))
-    parts = parts.select("doc_id", "part.line", F.sha2(normalised(F.col("part.text")), 256).alias("digest"))
+    known = notices.select("licence", _joined(normalised(F.col("text"))).alias("text")).filter("text <> ''")
+    known = known.select("licence", F.sha2("text", 256).alias("digest")).distinct()
+    texts = docs.select("doc_id", normalised(F.col("text")).alias("lines"))
+    lines = F.transform("lines", lambda text, line: F.struct(line.alias("line"), text.alias("text")))
+    whole = F.array(F.struct(F.lit(None).cast("int").alias("line"), _joined(F.col("lines")).alias("text")))
+    parts = texts.select("doc_id", F.explode(F.when(F.size("lines") > 1, F.concat(lines, whole)).otherwise(lines)).alias("part"))
+    parts = parts.filter("part.text <> ''").select("doc_id", "part.line", F.sha2("part.text", 256).alias("digest"))
     return parts.join(known, "digest").select("doc_id", "line", "licence")
