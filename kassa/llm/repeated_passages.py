@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kassa.llm.texts import portions
+from kassa.llm.texts import portions, stored
 
 FEWEST_WORDS = 40
 _BREAK = re.compile(r"\s*\n\s*|[.!?]\s+| +(?=[A-ZÀ-ÖØ-Þ])")
@@ -63,6 +63,7 @@ def repeated_passages(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> Data
     """
     found = units(docs).withColumn("rank", F.coalesce("doc_id", F.lit(2**63 - 1)))
     first = found.groupBy("digest").agg(F.min("rank").alias("kept"), F.max("rank").alias("last")).filter("kept < last").drop("last")
+    first = stored(first)  # read back, it is dealt by its own shuffle, and Spark can split the units of a very common line
     repeats = found.join(first, "digest", "left").filter("again OR rank > kept")
     repeats = repeats.withColumn("kept", F.coalesce("kept", "rank")).drop("digest", "again").distinct()
     order = Window.partitionBy("rank", "text_key").orderBy("place")
