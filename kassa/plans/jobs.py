@@ -225,7 +225,11 @@ def source_freshness(spark: SparkSession, folder: str, now: str | None = None) -
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return constraints.constraint_violations(_wh(spark, folder).landed)
+    """All violations; each table's loaded rows are written once for the rules that read them."""
+    root = _run_dir(spark, "constraint_violations", folder)
+    loaded = constraints.loaded_tables(_wh(spark, folder).landed)
+    loaded = {name: write_table(rows, os.path.join(root, name)) for name, rows in loaded.items()}
+    return constraints.constraint_violations(None, loaded)
 
 
 def warehouse_build(spark: SparkSession, folder: str, as_of: str = marts.DEFAULT_AS_OF) -> DataFrame:
@@ -387,11 +391,10 @@ def _streamed(spark: SparkSession, folder: str, job: str) -> landing.StreamedTab
 
 
 def stream_current_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest order rows as a stream; the current, normalised order table."""
+    """Ingest order rows as a stream and upsert them into the current, normalised order table."""
     streamed = _streamed(spark, folder, "stream_current_orders")
     streamed.ingest((schemas.ORDERS,))
-    current = Warehouse(streamed.landed()).stg_orders
-    return write_table(current, os.path.join(_run_dir(spark, "stream_current_orders", folder), "current_orders"))
+    return landing.refresh_current_orders(streamed)
 
 
 def stream_order_fact(spark: SparkSession, folder: str) -> DataFrame:
@@ -410,10 +413,10 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest all tables as streams, quarantine rows that break a rule, and list the violations."""
     streamed = _streamed(spark, folder, "stream_constraint_violations")
     streamed.ingest()
-    violations = landing.maintained_violations(streamed)
-    return write_table(violations, os.path.join(_run_dir(spark, "stream_constraint_violations", folder), "quarantine"))
+    return landing.refresh_quarantine(streamed)
 
 
 def stream_freshness_watch(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,11 +28,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kassa.functions.columns import utc_date
 from kassa.operators import marts
-from kassa.operators.constraints import constraint_violations
+from kassa.operators.constraints import loaded_form
+from kassa.plans import loads
 from kassa.plans.inputs import Warehouse
 from kassa.sources import schemas as S
 from kassa.sources import tables
-from kassa.sources.landed import Landed, current_rows
+from kassa.sources.landed import Landed, current_rows, latest_per_key
 
 BATCH = "batch_id"
 
@@ -184,12 +185,8 @@ def refresh_order_fact(streamed: StreamedTables) -> DataFrame:
     spark = streamed.spark
     root = os.path.join(streamed.root, "fact")
     state = tables.read_version(spark, root)
-    if state is None:
-        marks = {t.name: -1 for t in FACT_SOURCES}
-        fact = None
-    else:
-        marks = {r["table_name"]: int(r["applied"]) for r in state[MARKS_TABLE].collect()}
-        fact = state[FACT_TABLE]
+    marks = _applied(state, FACT_SOURCES)
+    fact = None if state is None else state[FACT_TABLE]
     latest = {t.name: streamed.last_batch(t) for t in FACT_SOURCES}
     if fact is not None and latest == marks:
         return fact
@@ -202,8 +199,7 @@ def refresh_order_fact(streamed: StreamedTables) -> DataFrame:
         recomputed = Warehouse(rows_behind(streamed, touched)).order_fact.join(touched, "order_id", "left_semi")
         kept = fact.join(touched, "order_id", "left_anti")
         refreshed = tables.write_member(root, version, FACT_TABLE, kept.unionByName(recomputed.select(*fact.columns)))
-    applied = spark.createDataFrame(list(latest.items()), "table_name string, applied long")
-    applied = tables.write_member(root, version, MARKS_TABLE, applied)
+    applied = tables.write_member(root, version, MARKS_TABLE, _marks(spark, latest))
     written = {FACT_TABLE: refreshed, MARKS_TABLE: applied, TOUCHED_TABLE: touched}
     tables.commit(spark, root, version, {name: df.count() for name, df in written.items()})
     return refreshed
@@ -253,9 +249,61 @@ def refresh_daily_sales(streamed: StreamedTables) -> DataFrame:
     return tables.read_version(spark, root)[DAILY_TABLE]
 
 
-def maintained_violations(streamed: StreamedTables) -> DataFrame:
-    """Rule violations of the current streamed rows (merge-on-read)."""
-    return constraint_violations(streamed.landed())
+CURRENT_ORDERS = "current_orders"
+
+
+def _marks(spark: SparkSession, latest: dict[str, int]) -> DataFrame:
+    return spark.createDataFrame(list(latest.items()), "table_name string, applied long")
+
+
+def _applied(state: dict[str, DataFrame] | None, table_list: tuple[S.LandedTable, ...]) -> dict[str, int]:
+    """Per table the last batch that a stored state holds; -1 before the first."""
+    if state is None:
+        return {t.name: -1 for t in table_list}
+    return {r["table_name"]: int(r["applied"]) for r in state[MARKS_TABLE].collect()}
+
+
+def refresh_current_orders(streamed: StreamedTables) -> DataFrame:
+    """Upsert the order rows landed since the last refresh into the stored current orders.
+
+    The latest load of an order wins, whatever the order of arrival. The table and the batch
+    it reflects are committed together, so a refresh that stops half-way is done again.
+    """
+    spark, root = streamed.spark, os.path.join(streamed.root, "current")
+    state = tables.read_version(spark, root)
+    applied = _applied(state, (S.ORDERS,))
+    latest = {S.ORDERS.name: streamed.last_batch(S.ORDERS)}
+    if state is not None and latest == applied:
+        return state[CURRENT_ORDERS]
+    arrived = streamed.rows_after(S.ORDERS, applied[S.ORDERS.name]).select(*S.ORDERS.columns)
+    current = Warehouse(replace(streamed.landed(), orders=arrived)).stg_orders
+    if state is not None:
+        current = latest_per_key(state[CURRENT_ORDERS].unionByName(current), "order_id", "source_loaded_at")
+    version = tables.publish(spark, root, {CURRENT_ORDERS: current, MARKS_TABLE: _marks(spark, latest)})
+    return tables.read_version(spark, root, version)[CURRENT_ORDERS]
+
+
+def refresh_quarantine(streamed: StreamedTables) -> DataFrame:
+    """Merge the rows landed since the last refresh into the stored state and validate it;
+    returns the rule violations of all current rows.
+
+    Each version of the state holds the accepted rows of every table and its quarantine.
+    Rows leave the quarantine once a later version of them, or a missing parent, arrives.
+    """
+    spark, root = streamed.spark, os.path.join(streamed.root, "validated")
+    state = tables.read_version(spark, root)
+    applied = _applied(state, S.LANDED_TABLES)
+    latest = {t.name: streamed.last_batch(t) for t in S.LANDED_TABLES}
+    if state is not None and latest == applied:
+        return state[loads.VIOLATIONS]
+    current = {}
+    for t in S.LANDED_TABLES:
+        rows = loaded_form(streamed.rows_after(t, applied[t.name]).select(*t.columns), t)
+        if state is not None:
+            rows = latest_per_key(loads.state_rows(state, t).unionByName(rows), t.key)
+        current[t.name] = rows
+    version, _ = loads.publish_state(spark, root, current, {MARKS_TABLE: _marks(spark, latest)})
+    return tables.read_version(spark, root, version)[loads.VIOLATIONS]
 
 
 def freshness_watch(streamed: StreamedTables) -> DataFrame:

@@ -130,3 +130,31 @@ def test_incremental_fact_maintenance_after_late_batches(spark, odd):
     assert _rows(fact) == _rows(full_fact)
     daily = landing.refresh_daily_sales(streamed_late)
     assert _rows(daily) == _rows(marts.daily_sales(full_fact))
+
+
+def test_streamed_orders_and_quarantine_follow_late_batches(spark, odd):
+    """Later loads arrive first: the current orders and the violations still equal those of all
+    rows, and a refresh that stopped before its commit is done again."""
+    prepare_session(spark)
+    landed = read_landed(spark, odd)
+    root = tempfile.mkdtemp(prefix="kassa-quarantine-")
+    folders = [os.path.join(root, name) for name in ("new", "old")]
+    late = F.col("_loaded_at") > F.lit(SINCE).cast("timestamp")
+    for t in S.LANDED_TABLES:
+        for folder, part in zip(folders, (late, ~late), strict=True):
+            landed.by_name()[t.name].filter(part).write.parquet(os.path.join(folder, f"{t.name}_{os.path.basename(folder)}.parquet"))
+    for folder in folders:
+        streamed = landing.StreamedTables(spark, folder, os.path.join(root, "state"))
+        streamed.ingest()
+        # a table written for a version that was never committed
+        stopped = os.path.join(streamed.root, "current")
+        tables.write_member(stopped, tables.next_version(spark, stopped), landing.CURRENT_ORDERS, spark.range(3))
+        orders = landing.refresh_current_orders(streamed)
+        violations = landing.refresh_quarantine(streamed)
+    assert _rows(orders) == _rows(Warehouse(landed).stg_orders)
+    assert _rows(violations) == _rows(constraints.constraint_violations(landed))
+    state = tables.read_version(spark, os.path.join(streamed.root, "validated"))
+    rejected = state[loads.quarantine_name("shop_orders")]
+    broken = violations.filter("table_name = 'shop_orders'").select("key_value").distinct()
+    assert rejected.count() == broken.count() > 0
+    assert _rows(landing.refresh_current_orders(streamed)) == _rows(orders)
