@@ -9,8 +9,9 @@ their prefixes allow, then member by member on the whole sets.
 
 A family of near copies would still give a pair for each two members. So the search runs
 twice. First each group is compared with one other only, the leader of the shingles it
-shares, and the links found are joined to components. Then only groups of different
-components are compared, with every bound and every pair. All links between components are
+shares, and its members with the smallest of them; the links found are joined to components.
+Then only members of different components are compared, within each group and between
+groups, with every bound and every pair. All links between components are
 found, so the components are exact; links inside one need not be listed.
 """
 
@@ -211,8 +212,9 @@ def _across(shared: DataFrame, members: DataFrame, sketched: DataFrame, joined:
     For each shingle the component of its first group is set apart: its groups are not
     compared with each other. Groups are paired if their sizes and the places of the shingle
     allow the overlap that the threshold asks for. A pair is kept if the shingles that both
-    prefixes hold, with all that follows the prefix that ends first, reach it too; then it is
-    expanded to its members.
+    prefixes hold, with all that follows the prefix that ends first, reach it too. A group
+    with members of several components is paired with itself, whether or not other groups
+    share its shingles. Then all pairs are expanded to their members.
     """
     members = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     members = stored(members)
@@ -224,7 +226,7 @@ def _across(shared: DataFrame, members: DataFrame, sketched: DataFrame, joined:
     sides = F.struct("component", "grp", "size", "pos")
     x = rows.filter("component <> chief").select("token", sides.alias("x"))
     y = rows.select("token", "chief", sides.alias("y"))
-    apart = "x.component <> y.component AND (y.component = chief OR x.component < y.component)"
+    apart = "x.grp <> y.grp AND x.component <> y.component AND (y.component = chief OR x.component < y.component)"
     sized = f"100 * x.size >= {percent} * y.size AND 100 * y.size >= {percent} * x.size"
     needed = f"ceil({percent} * (x.size + y.size) / {100 + percent})"
     placed = f"least(x.size - x.pos, y.size - y.pos) >= {needed}"
@@ -235,9 +237,10 @@ def _across(shared: DataFrame, members: DataFrame, sketched: DataFrame, joined:
     pairs = pairs.join(prefixes.toDF("g", "size_g", "prefix_g"), "g").join(prefixes.toDF("h", "size_h", "prefix_h"), "h")
     ending = F.when(F.element_at("prefix_g", -1) <= F.element_at("prefix_h", -1), F.col("size_g")).otherwise(F.col("size_h"))
     most = F.size(F.array_intersect("prefix_g", "prefix_h")) + F.ceil(ending * percent / 100) - 1
-    pairs = pairs.filter(most >= F.col("needed")).select("g", "h")
+    split = members.groupBy("grp").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo <> hi")
+    pairs = pairs.filter(most >= F.col("needed")).select("g", "h").unionByName(split.select(F.col("grp").alias("g"), F.col("grp").alias("h")))
     one, other = (members.select(F.col("grp").alias(g), F.col("node").alias(n), F.col("component").alias(f"component_{n}")) for g, n in (("g", "a"), ("h", "b")))
-    pairs = pairs.join(one, "g").join(other, "h").filter("component_a <> component_b")
+    pairs = pairs.join(one, "g").join(other, "h").filter("component_a <> component_b AND (g <> h OR a < b)")
     return stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 

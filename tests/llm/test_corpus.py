@@ -83,6 +83,18 @@ def test_components_equal_brute_force(spark, texts, words, percent):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+def test_components_join_all_members_of_a_group(spark):
+    """Of three texts the first and last are alike but for one word. The second only begins
+    like them; for some triples it has their prefix, though no other text has it."""
+    triples = [prose(5_000 + k, 16).split() for k in range(600)]
+    rows = []
+    for k, words in enumerate(triples):
+        other = [*words[:8], *prose(9_000 + k, 8).split()]
+        rows += [(3 * k, " ".join(words)), (3 * k + 1, " ".join(other)), (3 * k + 2, " ".join([*words[:-1], "end"]))]
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.near_duplicates(frame(spark, rows), words=4, percent=85).collect()}
+    assert found == {i: i - 2 if i % 3 == 2 else i for i, _ in rows}
+
+
 def test_base_spans_equal_the_patterns():
     """Invented strings; no address or number is a real one."""
     patterns = {
