@@ -4,7 +4,8 @@ Each edit changes at most q of a passage's q-grams. So a text region that is wit
 of a benchmark item shares all but q * k of its q-grams with it, and they lie on
 neighbouring diagonals (place in the text less place in the item). Shared q-grams are counted in overlapping
 bands of diagonals; a band that reaches the bound is aligned with the item along these
-diagonals only. Grams common to many items are left out of both the count and the bound.
+diagonals only. Grams common to many items are left out of both the count and the bound,
+except for items whose other grams are too few for their edits: all grams of these count.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from kassa.llm.texts import portions
 
 Q = 8
 EDITS = 0.08
-#: A gram counts if it occurs at most so often in the items that are searched together.
+#: A gram is rare if it occurs at most so often in the items that are searched together.
 RARE = 4
+#: Shared grams that a search holds at once; a text with more is searched in steps.
+SHARED_AT_ONCE = 2_000_000
 #: Bytes of benchmark texts that are sent to the tasks at once; more are searched in turns.
 SENT_AT_ONCE = 8_000_000
 TABLE_BITS = 22
@@ -38,21 +41,26 @@ def grams(text: bytes) -> np.ndarray:
 
 
 class Items:
-    """Benchmark texts with the places of their rare grams."""
+    """Distinct benchmark texts with the places of the grams that count."""
 
     def __init__(self, texts: list[bytes]):
         self.texts = texts
         found = [grams(t) for t in texts]
+        lengths = np.array([len(t) for t in texts], dtype=int)
         all_grams = np.concatenate([np.zeros(0, np.uint64), *found])
         item = np.repeat(np.arange(len(texts)), [len(f) for f in found])
         place = np.concatenate([np.zeros(0, int), *(np.arange(len(f)) for f in found)])
         order = np.argsort(all_grams, kind="stable")
-        self.grams, self.first, count = np.unique(all_grams[order], return_index=True, return_counts=True)
-        rare = count <= RARE
-        self.grams, self.first, self.count = self.grams[rare], self.first[rare], count[rare]
-        self.item, self.place = item[order], place[order]
-        kept = np.bincount(np.concatenate([self.item[f : f + c] for f, c in zip(self.first, self.count, strict=True)] or [np.zeros(0, int)]), minlength=len(texts))
-        self.edits = np.minimum((np.array([len(t) for t in texts], dtype=int) * EDITS).astype(int), np.maximum(kept - 1, 0) // Q)
+        all_grams, item, place = all_grams[order], item[order], place[order]
+        _, which, count = np.unique(all_grams, return_inverse=True, return_counts=True)
+        rare = count[which] <= RARE
+        edits = (lengths * EDITS).astype(int)
+        counted = rare | (np.bincount(item[rare], minlength=len(texts)) <= Q * edits)[item]
+        self.item, self.place = item[counted], place[counted]
+        self.grams, self.first, self.count = np.unique(all_grams[counted], return_index=True, return_counts=True)
+        kept = np.bincount(self.item, minlength=len(texts))
+        self.longest = int(lengths.max(initial=0))
+        self.edits = np.minimum(edits, np.maximum(kept - 1, 0) // Q)
         self.bound = np.maximum(kept - Q * self.edits, 1)
         self.table = np.zeros(2**TABLE_BITS, dtype=bool)
         self.table[(self.grams * _SPREAD) >> np.uint64(64 - TABLE_BITS)] = True
@@ -66,23 +74,46 @@ class Items:
         at = np.minimum(np.searchsorted(self.grams, here[spots]), len(self.grams) - 1)
         same = self.grams[at] == here[spots]
         spots, at = spots[same], at[same]
-        repeat = self.count[at]
-        entry = np.repeat(self.first[at] - np.r_[0, np.cumsum(repeat)[:-1]], repeat) + np.arange(repeat.sum())
-        item, diagonal = self.item[entry], np.repeat(spots, repeat) - self.place[entry]
-        width = self.edits[item] + 1
-        band = (diagonal + 2**31) // width
-        keys, counts = np.unique(np.concatenate([(item << 33) | band, (item << 33) | (band - 1)]), return_counts=True)
+        keys, counts = self._bands(spots, at)
         best: dict[int, tuple[int, int, int, int]] = {}
-        for key, count in zip(keys.tolist(), counts.tolist(), strict=True):
+        for key in keys[counts >= self.bound[keys >> 33]].tolist():
             which, low = key >> 33, key & (2**33 - 1)
-            if count >= self.bound[which]:
-                w = int(self.edits[which]) + 1
-                low = low * w - 2**31
-                match = aligned(self.texts[which], text, low - w, low + 3 * w, int(self.edits[which]))
-                if match and (which not in best or match[2] < best[which][3]):
-                    best[which] = (which, *match)
+            if which in best and not best[which][3]:
+                continue
+            w = int(self.edits[which]) + 1
+            low = low * w - 2**31
+            match = aligned(self.texts[which], text, low - w, low + 3 * w, int(self.edits[which]))
+            if match and (which not in best or match[2] < best[which][3]):
+                best[which] = (which, *match)
         return list(best.values())
 
+    def _bands(self, spots: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bands of diagonals (item and band in one number) and the grams shared on each.
+
+        ``at`` tells which gram stands at each of ``spots``. After each step, bands that no
+        later spot can reach are dropped if they hold too few grams."""
+        steps = np.cumsum(self.count[at]) // SHARED_AT_ONCE
+        edges = np.r_[np.flatnonzero(np.r_[True, steps[1:] != steps[:-1]]), len(at)] if len(at) else np.zeros(1, int)
+        keys = counts = np.zeros(0, np.int64)
+        for begin, end in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+            here = at[begin:end]
+            repeat = self.count[here]
+            entry = np.repeat(self.first[here] - np.r_[0, np.cumsum(repeat)[:-1]], repeat) + np.arange(repeat.sum())
+            item, diagonal = self.item[entry], np.repeat(spots[begin:end], repeat) - self.place[entry]
+            band = (diagonal + 2**31) // (self.edits[item] + 1)
+            new, more = np.unique(np.concatenate([(item << 33) | band, (item << 33) | (band - 1)]), return_counts=True)
+            if not len(keys):
+                keys, counts = new, more
+            else:
+                both, where = np.unique(np.concatenate([keys, new]), return_inverse=True)
+                keys, counts = both, np.bincount(where, np.concatenate([counts, more]), len(both)).astype(np.int64)
+            if end < len(at):
+                item = keys >> 33
+                last = ((keys & (2**33 - 1)) + 2) * (self.edits[item] + 1) - 2**31 + self.longest
+                open_still = (last >= spots[end]) | (counts >= self.bound[item])
+                keys, counts = keys[open_still], counts[open_still]
+        return keys, counts
+
 
 def aligned(item: bytes, text: bytes, low: int, high: int, most: int) -> tuple[int, int, int] | None:
     """Start, end and edits of the closest stretch of ``text`` to ``item`` on the diagonals
@@ -114,7 +145,8 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     An occurrence may differ in up to 8 % of an item's bytes, case and kind of white space
     aside. ``benchmark`` (item_id, text) is searched in turns of at most 8 MB, so nothing
-    larger is broadcast. Items of fewer than eight bytes, null and empty texts match
+    larger is broadcast. Items of fewer than 16 bytes must occur without edits; those of fewer
+    than eight, null and empty texts match
     nothing; equal items are all reported; repeated rows stay.
     """
     spark = docs.sparkSession
@@ -123,7 +155,10 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = None
     for turn in range(turns):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(turns)) == turn).orderBy("item_id", "text").collect()
-        more = _search(docs, spark.sparkContext.broadcast(([r["item_id"] for r in rows], Items([folded(r["text"]) for r in rows]))))
+        ids: dict[bytes, list[int]] = {}
+        for r in rows:
+            ids.setdefault(folded(r["text"]), []).append(r["item_id"])
+        more = _search(docs, spark.sparkContext.broadcast((list(ids.values()), Items(list(ids)))))
         found = more if found is None else found.unionByName(more)
     return found
 
@@ -138,7 +173,8 @@ def _search(docs: DataFrame, sent) -> DataFrame:
                 raw = folded(text)
                 for item, start, stop, edits in items.search(raw):
                     begin = len(raw[:start].decode(errors="ignore"))
-                    rows.append((doc_id, ids[item], begin, begin + len(raw[start:stop].decode(errors="ignore")), edits))
+                    end = begin + len(raw[start:stop].decode(errors="ignore"))
+                    rows += [(doc_id, item_id, begin, end, edits) for item_id in ids[item]]
             columns = zip(*rows, strict=True) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "item_id", "start", "stop", "edits"])
 

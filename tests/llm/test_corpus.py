@@ -185,6 +185,25 @@ def test_leaks_within_the_edit_budget(spark):
     assert 0 < found[2, 2]["edits"] <= 6
 
 
+def test_leaks_of_items_that_share_their_grams(spark):
+    """Equal items, and items of one template: made-up questions that differ in one word."""
+    template = prose(900, 30)
+    items = [(k, prose(800, 30)) for k in range(6)] + [(10 + k, f"{template} {prose(950 + k, 3)} {template}") for k in range(6)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    docs = [(1, f"so {items[0][1]} end"), (2, items[0][1].replace("a", "o", 6)), (3, items[6][1].replace("a", "o", 20)), (4, prose(1, 300))]
+    found = {(r["doc_id"], r["item_id"]): r["edits"] for r in decontamination.leaked_passages(frame(spark, docs), benchmark).collect()}
+    assert {k: n for k, n in found.items() if k[0] < 3} == {(d, k): 6 * (d == 2) for d in (1, 2) for k in range(6)}
+    assert found[3, 10] == 20 and not any(d == 4 for d, _ in found)
+
+
+def test_leaks_are_the_same_in_steps(monkeypatch):
+    items = decontamination.Items([f"{prose(900, 12)} {prose(k, 6)}".encode() for k in range(9)])
+    text = " ".join(f"{prose(900, 12)} {prose(k % 12, 6)} {prose(60 + k, 9)}" for k in range(40)).encode()
+    whole = items.search(text)
+    monkeypatch.setattr(decontamination, "SHARED_AT_ONCE", 500)
+    assert len(whole) == 9 and items.search(text) == whole
+
+
 def test_every_sequence_has_its_own_slot(spark, texts):
     for count in (1, 2, 3, 1_000, 4_097):
         assert sorted(training_order.slots(np.arange(count), count, key=9)) == list(range(count))
