@@ -166,6 +166,16 @@ def test_repeated_passages_stay_once(spark):
     assert [(r["start"], r["kept_doc_id"]) for r in kept[3]["removed"]] == [(11, 1)]
 
 
+def test_repeated_lines_go_whatever_their_length(spark):
+    passage = ". ".join(prose(k, 12).capitalize() for k in range(5)) + "."
+    docs = [(1, f"Read More here\nkaten\n{passage} lis"), (2, f"lis katen\nread more here\n\nmo {passage}\nkaten\nlis mo\nmo\nmo"), (3, "see: Read More here")]
+    docs = frame(spark, docs)
+    found = repeated_passages.repeated_passages(docs)
+    kept = {r["doc_id"]: r for r in repeated_passages.shortened(docs, found).collect()}
+    assert {i: r["text"] for i, r in kept.items()} == {2: "lis katen\nmo lis mo\nmo\n"}
+    assert [r["words"] for r in kept[2]["removed"]] == [3, 61, 1]
+
+
 def test_licence_notices_need_the_whole_text(spark):
     docs = [(1, "x\nreleased under the MIT Licence!\ny"), (2, "It is released under the MIT License."), (3, None), (4, ""), (5, "Copyright 2020 A\nAll rights reserved.")]
     found = {tuple(r) for r in licences.licence_notices(frame(spark, docs)).collect()}
