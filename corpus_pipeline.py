@@ -25,21 +25,32 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id. Of rows
-    that repeat this id one stays; texts without words and null ids are no duplicates."""
-    found = near_duplicates.near_duplicates(docs)
-    others = found.filter("n_shingles > 0 AND doc_id <> component_id").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id")
-    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
-    if not stored(repeated).isEmpty():
-        kept = kept.filter("doc_id IS NULL").unionByName(kept.filter("doc_id IS NOT NULL").dropDuplicates(["doc_id"]))
+    """One document of each group of near duplicates: the one with the smallest id, a null id
+    being the largest. Of rows that repeat both its id and its text one stays; texts without
+    words are no duplicates."""
+    rows = near_duplicates.grouped(docs).filter("size > 0")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    first = rows.groupBy("component").agg(F.min(row).alias("first"))
+    counted = rows.groupBy("component", "doc_id", "text_key").count().join(first, "component")
+    others = counted.filter(row != F.col("first")).select("doc_id", "text_key")
+    repeated = stored(counted.filter((row == F.col("first")) & (F.col("count") > 1)).select("doc_id", "text_key"))
+
+    def chosen(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        return docs.join(keys, docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["text_key"]), how)
+
+    kept = chosen(docs, others, "left_anti")
+    if not repeated.isEmpty():
+        kept = chosen(kept, repeated, "left_anti").unionByName(chosen(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
     return kept
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
-    found = decontamination.leaked_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents without a passage of the benchmark. Texts are named by their hash, so that
+    each row goes or stays for its own text, whatever its id."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = decontamination.leaked_passages(texts, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    found = found.select(F.col("doc_id").alias("text_key")).distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["text_key"], "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -183,6 +183,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Equal texts are always linked, whatever their ids; a null id names no component unless
     all ids of it are null. Other columns of ``docs`` are ignored.
     """
+    rows = grouped(docs, words, percent)
+    least = rows.filter("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
+    rows = rows.join(least, "component", "left")
+    label = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
+    return rows.select("doc_id", F.col("size").alias("n_shingles"), label.alias("component_id"))
+
+
+def grouped(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """Per row of ``docs`` its doc_id, ``text_key`` (hash of the text), ``size`` (of its set of
+    shingles) and ``component``, a number that tells components apart whatever their ids."""
     docs = docs.select("doc_id", "text")
     sets = ShingleSets(docs.sparkSession, docs, words)
     sketched = stored(sketches(docs, sets, percent))
@@ -203,7 +213,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     across = _across(shared, members, filled, components(links), percent)
     links = links.unionByName(linked(across, docs, sketched, sets, percent))
-    return _labelled(sketched, components(links))
+    rows = sketched.select("doc_id", "text_key", "size", "node").join(components(links), "node", "left")
+    return stored(rows.select("doc_id", "text_key", "size", F.coalesce("component", "node").alias("component")))
 
 
 def _across(shared: DataFrame, members: DataFrame, sketched: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
@@ -242,13 +253,3 @@ def _across(shared: DataFrame, members: DataFrame, sketched: DataFrame, joined:
     one, other = (members.select(F.col("grp").alias(g), F.col("node").alias(n), F.col("component").alias(f"component_{n}")) for g, n in (("g", "a"), ("h", "b")))
     pairs = pairs.join(one, "g").join(other, "h").filter("component_a <> component_b AND (g <> h OR a < b)")
     return stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-
-def _labelled(sketched: DataFrame, joined: DataFrame) -> DataFrame:
-    """The rows with their component's smallest id."""
-    rows = sketched.select("doc_id", "size", "node").join(joined, "node", "left")
-    rows = stored(rows.select("doc_id", "size", F.coalesce("component", "node").alias("component")))
-    least = rows.filter("size > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
-    rows = rows.join(least, "component", "left")
-    label = F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id"))
-    return rows.select("doc_id", F.col("size").alias("n_shingles"), label.alias("component_id"))

@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -256,3 +257,17 @@ def test_pipeline_keeps_clean_documents(spark, odd):
     assert 0.7 * before < docs.count() < before
     encoded = corpus_pipeline.encode(spark, docs, odd)
     assert encoded.count() == docs.count()
+
+
+def test_pipeline_judges_each_row_by_its_own_text(spark, tmp_path):
+    """Ids that stand for two texts, and rows without an id."""
+    one, two, three, leak = (prose(k, 60) for k in (301, 302, 303, 304))
+    docs = frame(spark, [(1, one), (2, one), (2, two), (2, two), (None, three), (None, three), (None, one), (4, leak), (4, "clean"), (None, leak + " on"), (None, None), (None, None)])
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    left = [(1, one), (2, two), (4, "clean"), (4, leak), (None, None), (None, None), (None, three)]
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(left, key=str)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns and clean.count() == 10
+    assert clean.filter(F.col("text").contains(leak)).isEmpty()
