@@ -125,10 +125,26 @@ GRAIN = {
     "customer_features": "customer_cutoff_key",
     "training_dataset": "customer_cutoff_key",
 }
+#: Further columns that every row of a model fills, besides its grain and all keys.
+FILLED = {
+    "stg_customers": ("email",),
+    "dim_customers": ("email",),
+    "dim_products": ("sku",),
+    "orders_enriched": ("source_updated_at",),
+    "fct_orders": ("source_updated_at",),
+    "daily_sales": ("order_date", "sales_channel"),
+    "prediction_cutoffs": ("observation_end_date",),
+    "customer_features": ("prediction_cutoff_date",),
+    "training_dataset": ("prediction_cutoff_date", "repeat_purchase_30d"),
+}
+#: Further columns without repeated values.
+UNIQUE = {"dim_products": ("sku",)}
+#: The values of columns that the models add to the landed ones.
+DOMAINS = {"repeat_purchase_30d": (0, 1)}
 #: The model in which each foreign key must be found.
 PARENTS = {"customer_id": "dim_customers", "product_id": "dim_products", "order_id": "stg_orders", "order_item_id": "stg_order_items"}
 #: Money that may be negative: a loss, or more refunded than paid.
-SIGNED = ("margin", "post_refund", "net_revenue", "revenue", "average", "avg")
+SIGNED = ("margin", "post_refund_revenue", "average_order_value")
 
 MODEL_CHECK_SCHEMA = T.StructType(
     [
@@ -141,24 +157,26 @@ MODEL_CHECK_SCHEMA = T.StructType(
 )
 
 
-def _row_checks(df: DataFrame, grain: str) -> dict[tuple[str, str], Column]:
+def _row_checks(df: DataFrame, model: str) -> dict[tuple[str, str], Column]:
     """What every row of a model must keep, by (column, check), with the failures' count: the
-    grain and all keys are known, domains hold, and quantities and amounts are not negative."""
-    domains = {c: values for t in S.LANDED_TABLES for c, values in t.domains.items()}
+    grain, all keys and the columns of ``FILLED`` are known, domains hold, and quantities and
+    amounts are not negative."""
+    domains = {c: values for t in S.LANDED_TABLES for c, values in t.domains.items()} | DOMAINS
+    filled = {GRAIN[model], *FILLED.get(model, ())}
     found = {}
     for field in df.schema:
         name, column = field.name, F.col(field.name)
-        if name == grain or name.endswith("_id"):
+        if name in filled or name.endswith("_id"):
             found[name, "not_null"] = F.count_if(column.isNull())
-        elif name in domains:
+        if name in domains:
             found[name, "accepted_values"] = F.count_if(~column.isin(*domains[name]))
-        elif isinstance(field.dataType, T.NumericType) and not any(word in name for word in SIGNED):
+        elif isinstance(field.dataType, T.NumericType) and not name.endswith("_id") and name not in SIGNED:
             found[name, "non_negative"] = F.count_if(column < 0)
     return found
 
 
 def model_column_checks(spark: SparkSession, models: dict[str, DataFrame]) -> DataFrame:
-    """Check every derived model: unique grain, known parents, and the rules of ``_row_checks``.
+    """Check every derived model: unique grain and codes, known parents, and the rules of ``_row_checks``.
 
     One aggregate a model covers all its row-level rules. A model that is missing reports
     'error' for its grain, and a foreign key whose parent model is missing does so too.
@@ -169,11 +187,12 @@ def model_column_checks(spark: SparkSession, models: dict[str, DataFrame]) -> Da
             rows.append((model, grain, "unique", None, "error"))
             continue
         df = models[model]
-        checks_here = _row_checks(df, grain)
+        checks_here = _row_checks(df, model)
         counts = df.agg(*[c.alias(str(k)) for k, c in enumerate(checks_here.values())]).first()
         failures = dict(zip(checks_here, counts, strict=True))
-        repeated = df.filter(F.col(grain).isNotNull()).groupBy(grain).count().filter("count > 1")
-        failures[grain, "unique"] = repeated.count()
+        for column in (grain, *UNIQUE.get(model, ())):
+            repeated = df.filter(F.col(column).isNotNull()).groupBy(column).count().filter("count > 1")
+            failures[column, "unique"] = repeated.count()
         for key in PARENTS.keys() & set(df.columns) - {grain}:
             parent = models.get(PARENTS[key])
             known = df.filter(F.col(key).isNotNull())

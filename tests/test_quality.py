@@ -37,7 +37,27 @@ def test_missing_model_reports_error(spark, sf0001):
 
 def test_model_column_checks_report_each_declared_check(spark, sf0001):
     rows = jobs.model_column_checks(spark, sf0001).collect()
-    assert {(r.model, r.column_name) for r in rows if r.check == "unique"} == set(quality.GRAIN.items())
+    assert {(r.model, r.column_name) for r in rows if r.check == "unique"} == {*quality.GRAIN.items(), ("dim_products", "sku")}
     by_key = {(r.model, r.column_name, r.check): r for r in rows}
     assert by_key[("fct_orders", "order_id", "unique")].status == "pass"
     assert all(r.status in ("pass", "fail") for r in rows)
+
+
+def test_model_column_checks_find_wrong_rows(spark):
+    models = {
+        "dim_products": spark.sql("SELECT * FROM VALUES (1, 'a'), (2, 'a'), (3, NULL) AS t(product_id, sku)"),
+        "daily_sales": spark.sql("SELECT 'k' AS daily_sales_key, DATE(NULL) AS order_date, STRING(NULL) AS sales_channel, -1 AS margin"),
+        "customer_features": spark.sql("SELECT 'k' AS customer_cutoff_key, -1 AS revenue_last_30d, -1 AS avg_order_value_90d"),
+        "training_dataset": spark.sql("SELECT * FROM VALUES ('k', 2), ('l', NULL) AS t(customer_cutoff_key, repeat_purchase_30d)"),
+    }
+    failed = {(r.model, r.column_name, r.check) for r in quality.model_column_checks(spark, models).collect() if r.status == "fail"}
+    assert failed == {
+        ("dim_products", "sku", "unique"),
+        ("dim_products", "sku", "not_null"),
+        ("daily_sales", "order_date", "not_null"),
+        ("daily_sales", "sales_channel", "not_null"),
+        ("customer_features", "revenue_last_30d", "non_negative"),
+        ("customer_features", "avg_order_value_90d", "non_negative"),
+        ("training_dataset", "repeat_purchase_30d", "accepted_values"),
+        ("training_dataset", "repeat_purchase_30d", "not_null"),
+    }
