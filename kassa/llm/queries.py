@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from kassa.llm import (
     decontamination,
+    fill_in_middle,
     fingerprints,
     licences,
     near_duplicates,
+    periodic_runs,
     personal_data,
     repeated_passages,
     token_counts,
     toxicity,
     training_order,
+    transducer,
     word_encoding,
 )
 
@@ -99,3 +102,48 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", *(of(kind) for kind in personal_data.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def document_fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents rearranged to fill in a middle: where they are cut, and digests of the new
+    texts and of the originals put together again."""
+    stored = fill_in_middle.store(_table(spark, folder, "documents"))
+    return fill_in_middle.fill_in_middle(stored, seed=7).select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        fill_in_middle.output_sha256("output").alias("output_sha256"),
+        fill_in_middle.restored_sha256("output", "form").alias("restored_sha256"),
+    )
+
+
+def document_byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids by a file of ranks, and of the bytes that they stand for."""
+    path = _tokenizer("byte_bpe_50k.tiktoken")
+    decoded = transducer.decode_documents(transducer.encode_documents(_table(spark, folder, "documents"), path), path)
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def summarised_runs(docs: DataFrame) -> DataFrame:
+    """Per document of ``docs`` the number of its runs of repeated words, the one that repeats most
+    often, and digests of all runs (lines ``start,length,period``) and of the text without
+    repetitions."""
+    found = periodic_runs.periodic_runs(docs).withColumn("most", periodic_runs.strongest(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length DIV most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
