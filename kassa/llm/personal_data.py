@@ -34,7 +34,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
 #: Strings that may be credentials: at least twelve characters with a digit among them.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{12,}(?![A-Za-z0-9_+/@.-]*@)")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*[0-9])[A-Za-z0-9_+/-]{12,}+(?![A-Za-z0-9_+/@.-]*@)")
 #: Forms of widespread keys: cloud access keys, and hexadecimal digests used as tokens.
 _KEY_SHAPE = re.compile(r"(AKIA[A-Z0-9]{16}|[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64})\Z")
 #: Words that introduce a credential.
@@ -60,7 +60,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
         last = at = domain.end() if domain else at + 1
     if not _DIGIT.search(text):
         return spans
-    spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) <= 3 and int(p or 0) <= 255 for p in (q.lstrip("0") for q in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 13 <= len(digits) <= 19 and _luhn(digits):

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from kassa.llm.texts import portions, stored
 
 FEWEST_WORDS = 40
-_BREAK = re.compile(r"\s*\n\s*|[.!?]\s+| +(?=[A-ZÀ-ÖØ-Þ])")
+#: Where units end. A match begins where blanks begin, so that many blanks are read once.
+_BREAK = re.compile(r"(?<!\s)\s*\n\s*|[.!?]\s+|(?<! ) +(?=[A-ZÀ-ÖØ-Þ])")
 _UNITS = "doc_id long, text_key long, place int, start int, stop int, words int, digest long, again boolean, line int, span int"
 
 
