@@ -41,8 +41,8 @@ def _defaults() -> dict[str, Column]:
     return {"is_active": F.lit(True), "discount_amount": F.lit(0).cast(S.MONEY)}
 
 
-def loaded_form(df: DataFrame, table: S.LandedTable) -> DataFrame:
-    """Current rows of a landed table as the loader stores them."""
+def as_loaded(df: DataFrame, table: S.LandedTable) -> DataFrame:
+    """Rows of a landed table as the loader stores them: text trimmed and cased, defaults filled."""
     cols = []
     defaults = _defaults()
     for f in table.schema.fields:
@@ -55,10 +55,15 @@ def loaded_form(df: DataFrame, table: S.LandedTable) -> DataFrame:
             cols.append(F.coalesce(F.col(name), defaults[name]).alias(name))
         else:
             cols.append(F.col(name))
-    return current_rows(df, table).select(*cols)
+    return df.select(*cols)
+
+
+def loaded_form(df: DataFrame, table: S.LandedTable) -> DataFrame:
+    """Current rows of a landed table as the loader stores them."""
+    return as_loaded(current_rows(df, table), table)
 
 
-def _row_checks(table: S.LandedTable) -> list[tuple[str, Column]]:
+def row_checks(table: S.LandedTable) -> list[tuple[str, Column]]:
     """(rule, broken) pairs decided by the row alone."""
     checks: list[tuple[str, Column]] = [(f"not_null.{c}", F.col(c).isNull()) for c in table.columns]
     for column, values in table.domains.items():
@@ -83,7 +88,7 @@ def _row_checks(table: S.LandedTable) -> list[tuple[str, Column]]:
 
 def table_violations(table: S.LandedTable, loaded: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Violations of one table's loaded rows; ``parents`` maps parent names to loaded rows."""
-    checks = _row_checks(table)
+    checks = row_checks(table)
     rules = F.filter(
         F.array(*[F.when(broken, F.lit(rule)) for rule, broken in checks]), lambda r: r.isNotNull()
     )

@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.operators import approximate, checks, constraints, learning, marts, point_in_time
+from kassa.operators import approximate, checks, constraints, history, learning, marts, point_in_time
 from kassa.plans import incremental, loads, quality, training, warehouse
 from kassa.plans.inputs import Warehouse
 from kassa.session import prepare_session, table_path
@@ -232,6 +232,19 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return constraints.constraint_violations(None, loaded)
 
 
+def violation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """When each rule violation appeared and when it was repaired; the versions of each table are
+    written once for the rules that read them."""
+    root = _run_dir(spark, "violation_history", folder)
+    dated = history.loaded_versions(_wh(spark, folder).landed)
+    return history.violation_history({name: write_table(rows, os.path.join(root, name)) for name, rows in dated.items()})
+
+
+def month_close_restatement(spark: SparkSession, folder: str, close_days: int = history.CLOSE_DAYS) -> DataFrame:
+    """How far each month's sales have moved since the month was closed."""
+    return history.month_close_restatement(_wh(spark, folder).landed, close_days)
+
+
 def warehouse_build(spark: SparkSession, folder: str, as_of: str = marts.DEFAULT_AS_OF) -> DataFrame:
     """Write every model and run the quality report; returns the model row counts."""
     counts, _ = warehouse.build_warehouse(spark, _wh(spark, folder).landed, _run_dir(spark, "warehouse", folder), as_of)
