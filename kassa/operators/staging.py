@@ -16,21 +16,28 @@ from kassa.sources.landed import Landed, current_rows
 _CASE_SQL = {"lower": "lower(trim({c}))", "upper": "upper(trim({c}))", "trim": "trim({c})"}
 
 
-def _stage(df: DataFrame, table: S.LandedTable, defaults: dict[str, str] | None = None) -> DataFrame:
-    """Current rows with text normalised, ``defaults`` (SQL literals) filled in, and the
-    load time renamed; built as one projection of SQL expressions."""
-    defaults = defaults or {}
+#: SQL of the values that stand in for nulls.
+_DEFAULTS = {"is_active": "true", "discount_amount": "CAST(0 AS DECIMAL(12,2))"}
+
+
+def staged(current: DataFrame, table: S.LandedTable) -> DataFrame:
+    """Current rows of a landed table with text normalised, defaults filled in, and the load time
+    renamed; built as one projection of SQL expressions."""
     exprs = []
     for name in table.columns:
         if name == "_loaded_at":
             exprs.append("_loaded_at AS source_loaded_at")
         elif name in table.text:
             exprs.append(f"{_CASE_SQL[table.text[name]].format(c=name)} AS {name}")
-        elif name in defaults:
-            exprs.append(f"coalesce({name}, {defaults[name]}) AS {name}")
+        elif name in _DEFAULTS:
+            exprs.append(f"coalesce({name}, {_DEFAULTS[name]}) AS {name}")
         else:
             exprs.append(name)
-    return current_rows(df, table).selectExpr(*exprs)
+    return current.selectExpr(*exprs)
+
+
+def _stage(df: DataFrame, table: S.LandedTable) -> DataFrame:
+    return staged(current_rows(df, table), table)
 
 
 def stg_customers(landed: Landed) -> DataFrame:
@@ -38,7 +45,7 @@ def stg_customers(landed: Landed) -> DataFrame:
 
 
 def stg_products(landed: Landed) -> DataFrame:
-    return _stage(landed.products, S.PRODUCTS, {"is_active": "true"})
+    return _stage(landed.products, S.PRODUCTS)
 
 
 def stg_orders(landed: Landed) -> DataFrame:
@@ -46,7 +53,7 @@ def stg_orders(landed: Landed) -> DataFrame:
 
 
 def stg_order_items(landed: Landed) -> DataFrame:
-    return _stage(landed.lines, S.ORDER_LINES, {"discount_amount": "CAST(0 AS DECIMAL(12,2))"})
+    return _stage(landed.lines, S.ORDER_LINES)
 
 
 def stg_payments(landed: Landed) -> DataFrame:

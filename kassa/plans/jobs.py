@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from kassa.operators import approximate, checks, constraints, history, learning, marts, point_in_time
-from kassa.plans import incremental, loads, quality, training, warehouse
+from kassa.plans import incremental, loads, quality, refresh, training, warehouse
 from kassa.plans.inputs import Warehouse
 from kassa.session import prepare_session, table_path
 from kassa.sources import schemas, tables
@@ -251,6 +251,22 @@ def warehouse_build(spark: SparkSession, folder: str, as_of: str = marts.DEFAULT
     return counts
 
 
+def warehouse_delta_build(
+    spark: SparkSession, folder: str, since: str = loads.DEFAULT_SINCE, as_of: str = marts.DEFAULT_AS_OF
+) -> DataFrame:
+    """Bring the warehouse stored through ``since`` up to date with all later batches; returns what
+    changed in each model.
+
+    The warehouse of an earlier run is taken if there is one, else it is built first. Each run
+    publishes its refreshed tables in a folder of its own, so runs of equal rows give equal results.
+    """
+    landed = _wh(spark, folder).landed
+    stored = os.path.join(_state_dir(spark, "warehouse_delta", folder), hashlib.sha1(f"{since} {as_of}".encode()).hexdigest()[:12])
+    before = tables.read_version(spark, stored) or refresh.store_warehouse(spark, landed.loaded_through(since), stored, as_of)
+    after = refresh.refresh_warehouse(spark, before, landed.loaded_after(since), _run_dir(spark, "warehouse_delta", folder), as_of)
+    return after[refresh.CHANGES]
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse and grade every check over it."""
     _, report = warehouse.build_warehouse(spark, _wh(spark, folder).landed, _run_dir(spark, "quality", folder))
@@ -287,11 +303,14 @@ def current_rows_upsert(spark: SparkSession, folder: str, since: str = loads.DEF
 
 
 def order_fact_incremental(spark: SparkSession, folder: str, since: str = loads.DEFAULT_SINCE) -> DataFrame:
-    """Store the fact as of ``since``, then refresh it incrementally from all rows."""
+    """Store the fact as of ``since``, then recompute only the orders that later rows touch."""
     wh = _wh(spark, folder)
     root = _run_dir(spark, "order_fact_incremental", folder)
     existing = write_table(Warehouse(wh.landed.loaded_through(since)).order_fact, os.path.join(root, "existing"))
-    refreshed = incremental.refresh_order_fact(existing, wh.order_fact)
+    touched = incremental.affected_orders(wh.landed, wh.landed.loaded_after(since))
+    touched = write_table(touched, os.path.join(root, "touched"))
+    recomputed = Warehouse(incremental.rows_behind(wh.landed, touched)).order_fact.join(touched, "order_id", "left_semi")
+    refreshed = incremental.refresh_order_fact(existing, recomputed)
     return write_table(refreshed, os.path.join(root, "refreshed"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from kassa.operators import checks, facts, marts, point_in_time, staging
 from kassa.plans.quality import quality_report
+from kassa.sources import schemas as S
 from kassa.sources.landed import Landed
 from kassa.sources.tables import write_table
 
@@ -44,10 +45,15 @@ MODEL_ORDER = (
     "training_dataset",
 )
 
+#: Tables that a build keeps beside its models.
+REPORT, FAILURES = "_quality_report", "_failures"
+FAILURE_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.StructField("cause", T.StringType())])
 BUILD_SCHEMA = T.StructType([T.StructField("model", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
-def _builders(landed: Landed, m: dict[str, DataFrame], as_of: str) -> dict[str, Callable[[], DataFrame]]:
+def builders(current: dict[str, DataFrame], m: dict[str, DataFrame], as_of: str) -> dict[str, Callable[[], DataFrame]]:
+    """How each model is built from the current landed rows and the models built before it, ``m``."""
+
     def calendar():
         return point_in_time.CutoffCalendar.of(m["prediction_cutoffs"])
 
@@ -64,12 +70,12 @@ def _builders(landed: Landed, m: dict[str, DataFrame], as_of: str) -> dict[str,
         )
 
     return {
-        "stg_customers": lambda: staging.stg_customers(landed),
-        "stg_products": lambda: staging.stg_products(landed),
-        "stg_orders": lambda: staging.stg_orders(landed),
-        "stg_order_items": lambda: staging.stg_order_items(landed),
-        "stg_payments": lambda: staging.stg_payments(landed),
-        "stg_returns": lambda: staging.stg_returns(landed),
+        "stg_customers": lambda: staging.staged(current[S.CUSTOMERS.name], S.CUSTOMERS),
+        "stg_products": lambda: staging.staged(current[S.PRODUCTS.name], S.PRODUCTS),
+        "stg_orders": lambda: staging.staged(current[S.ORDERS.name], S.ORDERS),
+        "stg_order_items": lambda: staging.staged(current[S.ORDER_LINES.name], S.ORDER_LINES),
+        "stg_payments": lambda: staging.staged(current[S.PAYMENTS.name], S.PAYMENTS),
+        "stg_returns": lambda: staging.staged(current[S.RETURNS.name], S.RETURNS),
         "dim_customers": lambda: m["stg_customers"].drop("source_loaded_at"),
         "dim_products": lambda: m["stg_products"].drop("source_loaded_at"),
         "returns_by_order_item": lambda: facts.returns_by_order_item(m["stg_returns"]),
@@ -94,30 +100,49 @@ def _builders(landed: Landed, m: dict[str, DataFrame], as_of: str) -> dict[str,
     }
 
 
-def build_warehouse(
-    spark: SparkSession, landed: Landed, root: str, as_of: str = marts.DEFAULT_AS_OF
-) -> tuple[DataFrame, DataFrame]:
-    """Write every model under ``root`` and run the quality report over them.
+def write_models(
+    spark: SparkSession, current: dict[str, DataFrame], models: dict[str, DataFrame], build: dict[str, Callable[[], DataFrame]], root: str
+) -> tuple[dict[str, int], DataFrame]:
+    """Write every model under ``root`` and then the quality report and the failures beside them.
 
-    Returns (model row counts, quality report).
+    ``models`` is filled with the written tables. A model that fails is left out with all that need
+    it; ``_failures`` names each with its cause. Returns (row counts, quality report).
     """
-    models: dict[str, DataFrame] = {}
-    builders = _builders(landed, models, as_of)
-    counts: list[tuple[str, int]] = []
+    counts: dict[str, int] = {}
+    failures: list[tuple[str, str]] = []
     for name in MODEL_ORDER:
         try:
-            table = write_table(builders[name](), os.path.join(root, name))
-        except Exception:
-            log.exception("model %s was not built", name)
+            table = write_table(build[name](), os.path.join(root, name))
+            counts[name] = table.count()
+        except Exception as error:
+            absent = isinstance(error, KeyError) and error.args[0] in MODEL_ORDER
+            cause = f"its input {error.args[0]} was not built" if absent else str(error)
+            log.error("model %s was not built: %s", name, cause)
+            failures.append((name, cause))
             continue
         models[name] = table
-        counts.append((name, table.count()))
-    current = {
-        name: write_table(df, os.path.join(root, "_current", name))
-        for name, df in checks.current_landed(landed).items()
-    }
+    write_table(spark.createDataFrame(failures, FAILURE_SCHEMA).coalesce(1), os.path.join(root, FAILURES))
     report = run_quality_report(spark, current, models)
-    return spark.createDataFrame(counts, BUILD_SCHEMA), report
+    return counts, write_table(report.coalesce(1), os.path.join(root, REPORT))
+
+
+def current_path(table: str) -> str:
+    """Where a build keeps the current rows of a landed table, within its folder."""
+    return f"_current/{table}"
+
+
+def build_warehouse(
+    spark: SparkSession, landed: Landed, root: str, as_of: str = marts.DEFAULT_AS_OF
+) -> tuple[DataFrame, DataFrame]:
+    """Write every model under ``root``, with the quality report over them and what failed.
+
+    The current rows of each landed table are ranked and written once, for the models and for the
+    checks. Returns (model row counts, quality report).
+    """
+    current = {name: write_table(df, os.path.join(root, current_path(name))) for name, df in checks.current_landed(landed).items()}
+    models: dict[str, DataFrame] = {}
+    counts, report = write_models(spark, current, models, builders(current, models, as_of), root)
+    return spark.createDataFrame(list(counts.items()), BUILD_SCHEMA), report
 
 
 def run_quality_report(spark: SparkSession, current: dict[str, DataFrame], models: dict[str, DataFrame]) -> DataFrame:

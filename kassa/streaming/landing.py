@@ -30,6 +30,7 @@ from kassa.functions.columns import utc_date
 from kassa.operators import marts
 from kassa.operators.constraints import loaded_form
 from kassa.plans import loads
+from kassa.plans.incremental import affected_orders, rows_behind
 from kassa.plans.inputs import Warehouse
 from kassa.sources import schemas as S
 from kassa.sources import tables
@@ -102,6 +103,10 @@ class StreamedTables:
         """All landed rows so far, as a bundle of batch DataFrames."""
         return Landed(*[changelog_rows(self.spark, self.changelog(t), t) for t in S.LANDED_TABLES])
 
+    def landed_after(self, applied: dict[str, int]) -> Landed:
+        """The rows that landed after the given batches; none of tables that are not named."""
+        return Landed(*[self.rows_after(t, applied.get(t.name, 2**62)).select(*t.columns) for t in S.LANDED_TABLES])
+
     def current(self, table: S.LandedTable) -> DataFrame:
         return current_rows(changelog_rows(self.spark, self.changelog(table), table), table)
 
@@ -123,63 +128,6 @@ DAILY_MARK_TABLE = "_fact_version"
 FACT_SOURCES = (S.ORDERS, S.ORDER_LINES, S.PRODUCTS, S.PAYMENTS, S.RETURNS)
 
 
-def affected_orders(streamed: StreamedTables, marks: dict[str, int]) -> DataFrame:
-    """Order ids touched by rows landed after the applied marks.
-
-    A changed line or payment touches the orders of every version of its key (a line
-    moved between orders changes both); a changed return touches the orders of its lines;
-    a changed product touches the orders of the current lines holding it.
-    """
-
-    def all_versions(table: S.LandedTable) -> DataFrame:
-        return changelog_rows(streamed.spark, streamed.changelog(table), table)
-
-    def touched_keys(table: S.LandedTable) -> DataFrame:
-        return streamed.rows_after(table, marks[table.name]).select(table.key).distinct()
-
-    lines = all_versions(S.ORDER_LINES).select("order_item_id", "order_id", "product_id")
-    current_lines = streamed.current(S.ORDER_LINES).select("order_id", "product_id")
-    returned_items = touched_keys(S.RETURNS).join(
-        all_versions(S.RETURNS).select("return_id", "order_item_id"), "return_id", "inner"
-    )
-    touched = [
-        touched_keys(S.ORDERS),
-        touched_keys(S.ORDER_LINES).join(lines, "order_item_id", "inner").select("order_id"),
-        touched_keys(S.PAYMENTS)
-        .join(all_versions(S.PAYMENTS).select("payment_id", "order_id"), "payment_id", "inner")
-        .select("order_id"),
-        returned_items.join(lines, "order_item_id", "inner").select("order_id"),
-        touched_keys(S.PRODUCTS).join(current_lines, "product_id", "inner").select("order_id"),
-    ]
-    out = touched[0]
-    for part in touched[1:]:
-        out = out.unionByName(part)
-    return out.filter(F.col("order_id").isNotNull()).distinct()
-
-
-def rows_behind(streamed: StreamedTables, orders: DataFrame) -> Landed:
-    """The landed rows that decide the fact of ``orders`` (distinct order_id), as a bundle.
-
-    Current rows are picked by key, so every version of a line, payment or return is kept if
-    any version belongs to these orders. The catalogue stays whole.
-    """
-    landed = streamed.landed()
-
-    def versions(table: S.LandedTable, column: str, wanted: DataFrame) -> DataFrame:
-        rows = landed.by_name()[table.name]
-        keys = rows.join(wanted, column, "left_semi").select(table.key).distinct()
-        return rows.join(keys, table.key, "left_semi")
-
-    lines = versions(S.ORDER_LINES, "order_id", orders)
-    return replace(
-        landed,
-        orders=landed.orders.join(orders, "order_id", "left_semi"),
-        lines=lines,
-        payments=versions(S.PAYMENTS, "order_id", orders),
-        returns=versions(S.RETURNS, "order_item_id", lines.select("order_item_id").distinct()),
-    )
-
-
 def refresh_order_fact(streamed: StreamedTables) -> DataFrame:
     """Upsert the fact rows of every order touched since the last refresh; returns the fact."""
     spark = streamed.spark
@@ -195,8 +143,8 @@ def refresh_order_fact(streamed: StreamedTables) -> DataFrame:
         refreshed = tables.write_member(root, version, FACT_TABLE, Warehouse(streamed.landed()).order_fact)
         touched = tables.write_member(root, version, TOUCHED_TABLE, refreshed.select("order_id"))
     else:
-        touched = tables.write_member(root, version, TOUCHED_TABLE, affected_orders(streamed, marks))
-        recomputed = Warehouse(rows_behind(streamed, touched)).order_fact.join(touched, "order_id", "left_semi")
+        touched = tables.write_member(root, version, TOUCHED_TABLE, affected_orders(streamed.landed(), streamed.landed_after(marks)))
+        recomputed = Warehouse(rows_behind(streamed.landed(), touched)).order_fact.join(touched, "order_id", "left_semi")
         kept = fact.join(touched, "order_id", "left_anti")
         refreshed = tables.write_member(root, version, FACT_TABLE, kept.unionByName(recomputed.select(*fact.columns)))
     applied = tables.write_member(root, version, MARKS_TABLE, _marks(spark, latest))
