@@ -14,7 +14,7 @@ from kassa.plans import incremental, loads, quality, refresh, training, warehous
 from kassa.plans.inputs import Warehouse
 from kassa.session import prepare_session, table_path
 from kassa.sources import schemas, tables
-from kassa.streaming import landing
+from kassa.streaming import compaction, landing
 from kassa.sources.tables import write_table
 
 
@@ -444,6 +444,16 @@ def stream_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     return landing.refresh_daily_sales(streamed)
 
 
+def order_fact_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest all tables as streams, compact their changelogs and refresh the order fact from the
+    compacted tables and later batches; returns the version kept of each key."""
+    streamed = _streamed(spark, folder, "order_fact_compaction")
+    streamed.ingest()
+    compaction.compact(streamed)
+    landing.refresh_order_fact(streamed)
+    return compaction.kept_versions(compaction.compact(streamed))
+
+
 def stream_constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all tables as streams, quarantine rows that break a rule, and list the violations."""
     streamed = _streamed(spark, folder, "stream_constraint_violations")

@@ -37,6 +37,8 @@ from kassa.sources import tables
 from kassa.sources.landed import Landed, current_rows, latest_per_key
 
 BATCH = "batch_id"
+#: The table set that compaction publishes under a stream's root.
+COMPACTED = "compacted"
 
 
 def landed_stream(spark: SparkSession, folder: str, table: S.LandedTable) -> DataFrame:
@@ -99,16 +101,28 @@ class StreamedTables:
         for query in started:
             query.awaitTermination()
 
+    def compacted(self) -> dict[str, DataFrame] | None:
+        """The latest compacted tables (``kassa.streaming.compaction``), if any."""
+        return tables.read_version(self.spark, os.path.join(self.root, COMPACTED))
+
     def landed(self) -> Landed:
-        """All landed rows so far, as a bundle of batch DataFrames."""
-        return Landed(*[changelog_rows(self.spark, self.changelog(t), t) for t in S.LANDED_TABLES])
+        """What has landed so far: the compacted tables and the rows of all batches after them. Only
+        versions that a later load had replaced before the compaction are missing."""
+        base = self.compacted()
+        marks = applied_marks(base, S.LANDED_TABLES)
+
+        def rows(table: S.LandedTable) -> DataFrame:
+            later = self.rows_after(table, marks[table.name]).select(*table.columns)
+            return later if base is None else base[table.name].unionByName(later)
+
+        return Landed(*[rows(t) for t in S.LANDED_TABLES])
 
     def landed_after(self, applied: dict[str, int]) -> Landed:
         """The rows that landed after the given batches; none of tables that are not named."""
         return Landed(*[self.rows_after(t, applied.get(t.name, 2**62)).select(*t.columns) for t in S.LANDED_TABLES])
 
     def current(self, table: S.LandedTable) -> DataFrame:
-        return current_rows(changelog_rows(self.spark, self.changelog(table), table), table)
+        return current_rows(self.landed().by_name()[table.name], table)
 
     def rows_after(self, table: S.LandedTable, applied: int) -> DataFrame:
         rows = changelog_rows(self.spark, self.changelog(table), table, with_batch=True)
@@ -133,7 +147,7 @@ def refresh_order_fact(streamed: StreamedTables) -> DataFrame:
     spark = streamed.spark
     root = os.path.join(streamed.root, "fact")
     state = tables.read_version(spark, root)
-    marks = _applied(state, FACT_SOURCES)
+    marks = applied_marks(state, FACT_SOURCES)
     fact = None if state is None else state[FACT_TABLE]
     latest = {t.name: streamed.last_batch(t) for t in FACT_SOURCES}
     if fact is not None and latest == marks:
@@ -147,7 +161,7 @@ def refresh_order_fact(streamed: StreamedTables) -> DataFrame:
         recomputed = Warehouse(rows_behind(streamed.landed(), touched)).order_fact.join(touched, "order_id", "left_semi")
         kept = fact.join(touched, "order_id", "left_anti")
         refreshed = tables.write_member(root, version, FACT_TABLE, kept.unionByName(recomputed.select(*fact.columns)))
-    applied = tables.write_member(root, version, MARKS_TABLE, _marks(spark, latest))
+    applied = tables.write_member(root, version, MARKS_TABLE, marks_table(spark, latest))
     written = {FACT_TABLE: refreshed, MARKS_TABLE: applied, TOUCHED_TABLE: touched}
     tables.commit(spark, root, version, {name: df.count() for name, df in written.items()})
     return refreshed
@@ -200,11 +214,11 @@ def refresh_daily_sales(streamed: StreamedTables) -> DataFrame:
 CURRENT_ORDERS = "current_orders"
 
 
-def _marks(spark: SparkSession, latest: dict[str, int]) -> DataFrame:
+def marks_table(spark: SparkSession, latest: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(latest.items()), "table_name string, applied long")
 
 
-def _applied(state: dict[str, DataFrame] | None, table_list: tuple[S.LandedTable, ...]) -> dict[str, int]:
+def applied_marks(state: dict[str, DataFrame] | None, table_list: tuple[S.LandedTable, ...]) -> dict[str, int]:
     """Per table the last batch that a stored state holds; -1 before the first."""
     if state is None:
         return {t.name: -1 for t in table_list}
@@ -219,7 +233,7 @@ def refresh_current_orders(streamed: StreamedTables) -> DataFrame:
     """
     spark, root = streamed.spark, os.path.join(streamed.root, "current")
     state = tables.read_version(spark, root)
-    applied = _applied(state, (S.ORDERS,))
+    applied = applied_marks(state, (S.ORDERS,))
     latest = {S.ORDERS.name: streamed.last_batch(S.ORDERS)}
     if state is not None and latest == applied:
         return state[CURRENT_ORDERS]
@@ -227,7 +241,7 @@ def refresh_current_orders(streamed: StreamedTables) -> DataFrame:
     current = Warehouse(replace(streamed.landed(), orders=arrived)).stg_orders
     if state is not None:
         current = latest_per_key(state[CURRENT_ORDERS].unionByName(current), "order_id", "source_loaded_at")
-    version = tables.publish(spark, root, {CURRENT_ORDERS: current, MARKS_TABLE: _marks(spark, latest)})
+    version = tables.publish(spark, root, {CURRENT_ORDERS: current, MARKS_TABLE: marks_table(spark, latest)})
     return tables.read_version(spark, root, version)[CURRENT_ORDERS]
 
 
@@ -240,7 +254,7 @@ def refresh_quarantine(streamed: StreamedTables) -> DataFrame:
     """
     spark, root = streamed.spark, os.path.join(streamed.root, "validated")
     state = tables.read_version(spark, root)
-    applied = _applied(state, S.LANDED_TABLES)
+    applied = applied_marks(state, S.LANDED_TABLES)
     latest = {t.name: streamed.last_batch(t) for t in S.LANDED_TABLES}
     if state is not None and latest == applied:
         return state[loads.VIOLATIONS]
@@ -250,7 +264,7 @@ def refresh_quarantine(streamed: StreamedTables) -> DataFrame:
         if state is not None:
             rows = latest_per_key(loads.state_rows(state, t).unionByName(rows), t.key)
         current[t.name] = rows
-    version, _ = loads.publish_state(spark, root, current, {MARKS_TABLE: _marks(spark, latest)})
+    version, _ = loads.publish_state(spark, root, current, {MARKS_TABLE: marks_table(spark, latest)})
     return tables.read_version(spark, root, version)[loads.VIOLATIONS]
 
 
