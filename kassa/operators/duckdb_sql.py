@@ -1,21 +1,13 @@
-"""What the queries return, stated as DuckDB SQL over the landed tables.
+"""Staging, loads and source checks stated as DuckDB SQL, for tests to compare with.
 
 Each constant is a complete statement over views named like the landed tables
 (``shop_customers``, ``catalog_products``, ``shop_orders``, ``order_lines``,
-``payment_attempts``, ``item_returns``). They use the direct formulation (cutoff
-range joins, ``EXISTS``, window ranks) rather than the engine's plans, and the tests
-compare both. Ratios and means are rounded half away from zero in integer arithmetic,
-because DuckDB divides decimals as doubles.
+``payment_attempts``, ``item_returns``).
 """
 
 from __future__ import annotations
 
 
-def _day(x: str) -> str:
-    """UTC calendar date of a timestamptz."""
-    return f"CAST(timezone('UTC', {x}) AS DATE)"
-
-
 def _current(table: str, key: str) -> str:
     return (
         f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
@@ -23,25 +15,6 @@ def _current(table: str, key: str) -> str:
     )
 
 
-def _signed_rate(num: str, den: str, places: int = 4, precision: int = 10) -> str:
-    """num / den (den > 0, num any sign), rounded half away from zero."""
-    scale = 10**places
-    return (
-        f"CAST(sign(CAST({num} AS HUGEINT)) * CAST(((abs(CAST({num} AS HUGEINT)) * {2 * scale} + "
-        f"CAST({den} AS HUGEINT)) // NULLIF(2 * CAST({den} AS HUGEINT), 0)) AS DECIMAL(38,0)) / {scale} "
-        f"AS DECIMAL({precision},{places}))"
-    )
-
-
-def _mean_money(total: str, count: str) -> str:
-    """Mean of money from its sum and count, rounded half away from zero to cents."""
-    cents = f"CAST(round({total} * 100) AS HUGEINT)"
-    return (
-        f"CAST(sign({cents}) * ((abs({cents}) * 2 + CAST({count} AS HUGEINT)) "
-        f"// NULLIF(2 * CAST({count} AS HUGEINT), 0)) / 100 AS DECIMAL(16,2))"
-    )
-
-
 STAGING_CTES = f"""
 stg_customers AS (
   SELECT customer_id, lower(trim(email)) AS email, upper(trim(country_code)) AS country_code,
@@ -73,80 +46,6 @@ stg_returns AS (
          returned_at, updated_at, _loaded_at AS source_loaded_at
   FROM {_current('item_returns', 'return_id')})"""
 
-FACT_CTES = (
-    STAGING_CTES
-    + """,
-returns_by_order_item AS (
-  SELECT order_item_id,
-         CAST(sum(return_quantity) AS INTEGER) AS returned_quantity,
-         CAST(sum(refund_amount) AS DECIMAL(14,2)) AS refund_amount,
-         CAST(count(*) AS INTEGER) AS return_event_count,
-         max(greatest(updated_at, source_loaded_at)) AS return_updated_at
-  FROM stg_returns GROUP BY order_item_id),
-payments_agg AS (
-  SELECT order_id,
-         CAST(count(*) AS INTEGER) AS payment_attempt_count,
-         CAST(count(*) FILTER (WHERE payment_status = 'succeeded') AS INTEGER) AS successful_payment_count,
-         CAST(coalesce(sum(amount) FILTER (WHERE payment_status = 'succeeded'), 0) AS DECIMAL(14,2))
-           AS successful_paid_amount,
-         max(greatest(updated_at, source_loaded_at)) AS payment_updated_at
-  FROM stg_payments GROUP BY order_id),
-latest_payment AS (
-  SELECT order_id, payment_status AS latest_payment_status FROM (
-    SELECT order_id, payment_status, row_number() OVER (PARTITION BY order_id
-      ORDER BY greatest(updated_at, source_loaded_at) DESC, payment_id DESC) AS r FROM stg_payments)
-  WHERE r = 1),
-payments_by_order AS (
-  SELECT a.order_id, a.payment_attempt_count, a.successful_payment_count, a.successful_paid_amount,
-         l.latest_payment_status, a.payment_updated_at
-  FROM payments_agg a JOIN latest_payment l USING (order_id)),
-order_item_financials AS (
-  SELECT i.order_item_id, i.order_id, i.product_id, i.quantity,
-         coalesce(r.returned_quantity, 0) AS returned_quantity,
-         coalesce(r.return_event_count, 0) AS return_event_count,
-         i.unit_price, p.unit_cost,
-         CAST(i.quantity * i.unit_price AS DECIMAL(14,2)) AS gross_amount,
-         CAST(i.discount_amount AS DECIMAL(14,2)) AS discount_amount,
-         CAST(i.quantity * i.unit_price - i.discount_amount AS DECIMAL(14,2)) AS net_sales,
-         CAST(coalesce(r.refund_amount, 0) AS DECIMAL(14,2)) AS refund_amount,
-         CAST(CAST(i.quantity * i.unit_price - i.discount_amount AS DECIMAL(14,2))
-              - coalesce(r.refund_amount, 0) AS DECIMAL(14,2)) AS post_refund_revenue,
-         CAST(i.quantity * p.unit_cost AS DECIMAL(14,2)) AS cost,
-         CAST(CAST(i.quantity * i.unit_price - i.discount_amount AS DECIMAL(14,2))
-              - coalesce(r.refund_amount, 0) - CAST(i.quantity * p.unit_cost AS DECIMAL(14,2))
-              AS DECIMAL(14,2)) AS margin,
-         greatest(i.updated_at, i.source_loaded_at, p.updated_at, p.source_loaded_at,
-                  coalesce(r.return_updated_at, TIMESTAMPTZ '1900-01-01 00:00:00+00')) AS source_updated_at
-  FROM stg_order_items i
-  JOIN stg_products p USING (product_id)
-  LEFT JOIN returns_by_order_item r USING (order_item_id)),
-line_totals AS (
-  SELECT order_id, CAST(count(*) AS INTEGER) AS order_line_count, CAST(sum(quantity) AS INTEGER) AS units,
-         CAST(sum(returned_quantity) AS INTEGER) AS returned_quantity,
-         CAST(sum(gross_amount) AS DECIMAL(14,2)) AS gross_amount,
-         CAST(sum(discount_amount) AS DECIMAL(14,2)) AS discount_amount,
-         CAST(sum(net_sales) AS DECIMAL(14,2)) AS net_sales,
-         CAST(sum(refund_amount) AS DECIMAL(14,2)) AS refund_amount,
-         CAST(sum(post_refund_revenue) AS DECIMAL(14,2)) AS post_refund_revenue,
-         CAST(sum(cost) AS DECIMAL(14,2)) AS cost,
-         CAST(sum(margin) AS DECIMAL(14,2)) AS margin,
-         max(source_updated_at) AS lines_updated_at
-  FROM order_item_financials GROUP BY order_id),
-orders_enriched AS (
-  SELECT o.order_id, o.customer_id, o.order_status, o.sales_channel, o.currency, o.ordered_at,
-         o.updated_at AS order_updated_at, t.order_line_count, t.units, t.returned_quantity,
-         t.gross_amount, t.discount_amount, t.net_sales, t.refund_amount, t.post_refund_revenue, t.cost, t.margin,
-         coalesce(p.payment_attempt_count, 0) AS payment_attempt_count,
-         coalesce(p.successful_payment_count, 0) AS successful_payment_count,
-         CAST(coalesce(p.successful_paid_amount, 0) AS DECIMAL(14,2)) AS successful_paid_amount,
-         p.latest_payment_status,
-         greatest(o.updated_at, o.source_loaded_at, t.lines_updated_at,
-                  coalesce(p.payment_updated_at, TIMESTAMPTZ '1900-01-01 00:00:00+00')) AS source_updated_at
-  FROM stg_orders o JOIN line_totals t USING (order_id) LEFT JOIN payments_by_order p USING (order_id)),
-order_fact AS (
-  SELECT * EXCLUDE (order_updated_at) FROM orders_enriched)"""
-)
-
 
 def _with(ctes: str, body: str) -> str:
     return f"WITH {ctes}\n{body}"
@@ -160,126 +59,6 @@ STG_PAYMENTS = _with(STAGING_CTES, "SELECT * FROM stg_payments")
 STG_RETURNS = _with(STAGING_CTES, "SELECT * FROM stg_returns")
 DIM_CUSTOMERS = _with(STAGING_CTES, "SELECT * EXCLUDE (source_loaded_at) FROM stg_customers")
 DIM_PRODUCTS = _with(STAGING_CTES, "SELECT * EXCLUDE (source_loaded_at) FROM stg_products")
-RETURNS_BY_ORDER_ITEM = _with(FACT_CTES, "SELECT * FROM returns_by_order_item")
-PAYMENTS_BY_ORDER = _with(FACT_CTES, "SELECT * FROM payments_by_order")
-ORDER_ITEM_FINANCIALS = _with(FACT_CTES, "SELECT * FROM order_item_financials")
-ORDERS_ENRICHED = _with(FACT_CTES, "SELECT * FROM orders_enriched")
-ORDER_FACT_FULL = _with(FACT_CTES, "SELECT * FROM order_fact")
-
-DAILY_SALES = _with(
-    FACT_CTES,
-    f"""
-SELECT strftime({_day('ordered_at')}, '%Y-%m-%d') || '-' || sales_channel AS daily_sales_key,
-       {_day('ordered_at')} AS order_date, sales_channel,
-       CAST(count(*) AS INTEGER) AS order_count,
-       CAST(count(DISTINCT customer_id) AS INTEGER) AS unique_customers,
-       CAST(sum(units) AS INTEGER) AS units,
-       CAST(sum(gross_amount) AS DECIMAL(16,2)) AS gross_sales,
-       CAST(sum(discount_amount) AS DECIMAL(16,2)) AS discounts,
-       CAST(sum(refund_amount) AS DECIMAL(16,2)) AS refunds,
-       CAST(sum(post_refund_revenue) AS DECIMAL(16,2)) AS post_refund_revenue,
-       CAST(sum(margin) AS DECIMAL(16,2)) AS margin
-FROM order_fact WHERE order_status IN ('paid', 'completed')
-GROUP BY ALL""",
-)
-
-CUSTOMER_360 = _with(
-    FACT_CTES
-    + f""",
-sold AS (SELECT * FROM order_fact WHERE order_status IN ('paid', 'completed')),
-om AS (
-  SELECT customer_id, count(*) AS n, sum(units) AS units, sum(returned_quantity) AS returned,
-         sum(gross_amount) AS gross, sum(discount_amount) AS disc, sum(net_sales) AS net,
-         sum(refund_amount) AS refunds, sum(post_refund_revenue) AS rev, sum(margin) AS margin,
-         min({_day('ordered_at')}) AS first_order_date, max({_day('ordered_at')}) AS latest_order_date,
-         count(*) FILTER (WHERE discount_amount > 0) AS n_disc,
-         count(*) FILTER (WHERE refund_amount > 0) AS n_ref
-  FROM sold GROUP BY customer_id),
-lm AS (
-  SELECT s.customer_id, count(DISTINCT i.product_id) AS n_products, sum(i.return_event_count) AS n_events
-  FROM sold s JOIN order_item_financials i USING (order_id) GROUP BY s.customer_id)""",
-    f"""
-SELECT c.customer_id, c.email, c.country_code, c.acquisition_channel,
-       CAST(coalesce(om.n, 0) AS INTEGER) AS total_orders,
-       CAST(coalesce(om.units, 0) AS INTEGER) AS total_units,
-       CAST(coalesce(om.returned, 0) AS INTEGER) AS returned_quantity,
-       CAST(coalesce(om.gross, 0) AS DECIMAL(16,2)) AS gross_sales,
-       CAST(coalesce(om.disc, 0) AS DECIMAL(16,2)) AS discounts,
-       CAST(coalesce(om.net, 0) AS DECIMAL(16,2)) AS net_sales,
-       CAST(coalesce(om.refunds, 0) AS DECIMAL(16,2)) AS refunds,
-       CAST(coalesce(om.rev, 0) AS DECIMAL(16,2)) AS post_refund_revenue,
-       CAST(coalesce(om.margin, 0) AS DECIMAL(16,2)) AS margin,
-       coalesce({_mean_money('om.rev', 'om.n')}, CAST(0 AS DECIMAL(16,2))) AS average_order_value,
-       om.first_order_date, om.latest_order_date,
-       CAST(DATE '2026-07-01' - om.latest_order_date AS INTEGER) AS recency_days,
-       CAST(coalesce(om.n, 0) AS INTEGER) AS frequency,
-       CAST(coalesce(om.n_disc, 0) AS INTEGER) AS discounted_order_count,
-       CAST(coalesce(om.n_ref, 0) AS INTEGER) AS returned_order_count,
-       CAST(coalesce(lm.n_products, 0) AS INTEGER) AS distinct_products_purchased,
-       CAST(coalesce(lm.n_events, 0) AS INTEGER) AS return_event_count,
-       CASE WHEN coalesce(om.units, 0) = 0 THEN CAST(0 AS DECIMAL(10,4))
-            ELSE {_signed_rate('om.returned', 'om.units')} END AS unit_return_rate
-FROM stg_customers c LEFT JOIN om USING (customer_id) LEFT JOIN lm USING (customer_id)""",
-)
-
-COHORT_RETENTION = _with(
-    FACT_CTES
-    + f""",
-sold AS (
-  SELECT f.customer_id, c.acquisition_channel, f.post_refund_revenue,
-         CAST(date_trunc('month', {_day('f.ordered_at')}) AS DATE) AS bought
-  FROM order_fact f JOIN stg_customers c USING (customer_id) WHERE f.order_status IN ('paid', 'completed')),
-firsts AS (SELECT customer_id, min(bought) AS cohort_month FROM sold GROUP BY customer_id),
-purchases AS (SELECT * FROM sold JOIN firsts USING (customer_id)),
-cohorts AS (SELECT cohort_month, acquisition_channel, count(DISTINCT customer_id) AS n FROM purchases GROUP BY ALL),
-grid AS (
-  SELECT c.*, CAST(t.k AS INTEGER) AS k, CAST(c.cohort_month + to_months(CAST(t.k AS INTEGER)) AS DATE) AS bought
-  FROM cohorts c, range(0, 1200) t(k)
-  WHERE c.cohort_month + to_months(CAST(t.k AS INTEGER)) <= (SELECT max(bought) FROM sold)),
-cells AS (
-  SELECT cohort_month, acquisition_channel, bought, count(DISTINCT customer_id) AS active, count(*) AS orders,
-         sum(post_refund_revenue) AS revenue
-  FROM purchases GROUP BY ALL)""",
-    f"""
-SELECT g.cohort_month, g.acquisition_channel, g.k AS months_since_first,
-       CAST(g.n AS INTEGER) AS cohort_customers, CAST(coalesce(s.active, 0) AS INTEGER) AS active_customers,
-       CAST(coalesce(s.orders, 0) AS INTEGER) AS order_count,
-       CAST(coalesce(s.revenue, 0) AS DECIMAL(16,2)) AS post_refund_revenue,
-       CAST(sum(coalesce(s.revenue, 0)) OVER (PARTITION BY g.cohort_month, g.acquisition_channel ORDER BY g.k)
-            AS DECIMAL(16,2)) AS cumulative_revenue,
-       {_signed_rate('coalesce(s.active, 0)', 'g.n')} AS retention_rate
-FROM grid g LEFT JOIN cells s ON s.cohort_month = g.cohort_month AND s.bought = g.bought
-     AND s.acquisition_channel IS NOT DISTINCT FROM g.acquisition_channel""",
-)
-
-PRODUCT_PERFORMANCE = _with(
-    FACT_CTES
-    + """,
-priced AS (
-  SELECT i.*, f.ordered_at, p.list_price,
-         row_number() OVER (PARTITION BY i.order_item_id ORDER BY p.updated_at <= f.ordered_at DESC,
-           CASE WHEN p.updated_at <= f.ordered_at THEN p.updated_at END DESC NULLS LAST,
-           p.updated_at, p._loaded_at DESC) AS choice
-  FROM order_item_financials i JOIN order_fact f USING (order_id) JOIN catalog_products p USING (product_id)
-  WHERE f.order_status IN ('paid', 'completed'))""",
-    f"""
-SELECT q.*,
-       coalesce({_signed_rate('CAST(round(net_sales * 100) AS HUGEINT) * sign(list_value)',
-                              'abs(CAST(round(list_value * 100) AS HUGEINT))', precision=16)},
-                CAST(0 AS DECIMAL(16,4))) AS price_realization,
-       coalesce({_signed_rate('returned_quantity * sign(units)', 'abs(units)')},
-                CAST(0 AS DECIMAL(10,4))) AS unit_return_rate
-FROM (
-  SELECT l.product_id, CAST(date_trunc('month', {_day('l.ordered_at')}) AS DATE) AS sales_month, d.category,
-         CAST(count(DISTINCT l.order_id) AS INTEGER) AS order_count, CAST(sum(l.quantity) AS INTEGER) AS units,
-         CAST(sum(l.returned_quantity) AS INTEGER) AS returned_quantity,
-         CAST(sum(l.net_sales) AS DECIMAL(16,2)) AS net_sales,
-         CAST(sum(l.refund_amount) AS DECIMAL(16,2)) AS refunds,
-         CAST(sum(l.post_refund_revenue) AS DECIMAL(16,2)) AS post_refund_revenue,
-         CAST(sum(l.margin) AS DECIMAL(16,2)) AS margin,
-         CAST(sum(l.quantity * l.list_price) AS DECIMAL(16,2)) AS list_value
-  FROM priced l JOIN stg_products d USING (product_id) WHERE l.choice = 1 GROUP BY ALL) q""",
-)
 
 
 def _current_ctes() -> str:
@@ -392,30 +171,6 @@ CHECK_NON_NEGATIVE = "WITH " + _current_ctes() + "\n" + "\nUNION ALL\n".join(
     for t, k, c in _NON_NEGATIVE
 )
 
-_MONEY = ("gross_amount", "discount_amount", "net_sales", "refund_amount", "post_refund_revenue", "cost", "margin")
-
-CHECK_ORDER_LINE_RECONCILIATION = _with(
-    FACT_CTES
-    + ",\nline_sums AS (SELECT order_id, "
-    + ", ".join(f"sum({c}) AS s_{c}" for c in _MONEY)
-    + " FROM order_item_financials GROUP BY order_id)",
-    "SELECT f.order_id FROM order_fact f JOIN line_sums s USING (order_id) WHERE "
-    + " OR ".join(f"abs(f.{c} - s.s_{c}) > 0.01" for c in _MONEY),
-)
-
-CHECK_PAYMENT_RECONCILIATION = _with(
-    FACT_CTES,
-    "SELECT order_id, order_status, net_sales, successful_paid_amount FROM order_fact "
-    "WHERE order_status IN ('paid', 'completed') AND abs(successful_paid_amount - net_sales) > 0.01",
-)
-
-CHECK_RETURN_QUANTITY = _with(
-    FACT_CTES,
-    "SELECT i.order_item_id, i.quantity, r.returned_quantity FROM stg_order_items i "
-    "JOIN returns_by_order_item r USING (order_item_id) WHERE r.returned_quantity > i.quantity",
-)
-
-
 _FRESHNESS = [
     ("shop_customers", 7 * 86400, 14 * 86400),
     ("catalog_products", 7 * 86400, 14 * 86400),

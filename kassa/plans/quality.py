@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kassa.operators import checks
+from kassa.operators import checks, point_in_time
 from kassa.sources import schemas as S
 
 REPORT_SCHEMA = T.StructType(
@@ -125,20 +125,13 @@ GRAIN = {
     "customer_features": "customer_cutoff_key",
     "training_dataset": "customer_cutoff_key",
 }
-#: Further columns that every row of a model fills, besides its grain and all keys.
-FILLED = {
-    "stg_customers": ("email",),
-    "dim_customers": ("email",),
-    "dim_products": ("sku",),
-    "orders_enriched": ("source_updated_at",),
-    "fct_orders": ("source_updated_at",),
-    "daily_sales": ("order_date", "sales_channel"),
-    "prediction_cutoffs": ("observation_end_date",),
-    "customer_features": ("prediction_cutoff_date",),
-    "training_dataset": ("prediction_cutoff_date", "repeat_purchase_30d"),
-}
-#: Further columns without repeated values.
-UNIQUE = {"dim_products": ("sku",)}
+#: Columns that may be empty: a source that does not know the country, an order without payment
+#: attempts, a customer without orders, and what a cutoff has no events for. All others are filled.
+OPTIONAL = frozenset(
+    {"country_code", "latest_payment_status", "first_order_date", "latest_order_date", "recency_days", *point_in_time.FEATURE_COLUMNS, *point_in_time.AUDIT_COLUMNS}
+)
+#: What the source declares unique stays so in the dimensions.
+UNIQUE = {t.staging_name.replace("stg_", "dim_"): t.unique for t in S.LANDED_TABLES if t.unique}
 #: The values of columns that the models add to the landed ones.
 DOMAINS = {"repeat_purchase_30d": (0, 1)}
 #: The model in which each foreign key must be found.
@@ -159,14 +152,13 @@ MODEL_CHECK_SCHEMA = T.StructType(
 
 def _row_checks(df: DataFrame, model: str) -> dict[tuple[str, str], Column]:
     """What every row of a model must keep, by (column, check), with the failures' count: the
-    grain, all keys and the columns of ``FILLED`` are known, domains hold, and quantities and
-    amounts are not negative."""
+    columns that are not ``OPTIONAL`` are filled, domains hold, and quantities and amounts are not
+    negative."""
     domains = {c: values for t in S.LANDED_TABLES for c, values in t.domains.items()} | DOMAINS
-    filled = {GRAIN[model], *FILLED.get(model, ())}
     found = {}
     for field in df.schema:
         name, column = field.name, F.col(field.name)
-        if name in filled or name.endswith("_id"):
+        if name == GRAIN[model] or name not in OPTIONAL:
             found[name, "not_null"] = F.count_if(column.isNull())
         if name in domains:
             found[name, "accepted_values"] = F.count_if(~column.isin(*domains[name]))

@@ -100,7 +100,7 @@ def test_streams_match_batch_models(spark, odd):
     streamed = landing.StreamedTables(spark, odd, root)
     streamed.ingest(landing.FACT_SOURCES)
     fact = landing.refresh_order_fact(streamed)
-    assert_same(fact, odd, Q.ORDER_FACT_FULL)
+    assert _rows(fact) == _rows(facts.build_order_fact(read_landed(spark, odd)))
     # a restart with nothing new keeps the same table and lands nothing twice
     streamed.ingest(landing.FACT_SOURCES)
     assert streamed.last_batch(S.ORDERS) == 0

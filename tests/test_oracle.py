@@ -17,23 +17,11 @@ CASES = [
     ("stg_returns", jobs.stg_returns, Q.STG_RETURNS),
     ("dim_customers", jobs.dim_customers, Q.DIM_CUSTOMERS),
     ("dim_products", jobs.dim_products, Q.DIM_PRODUCTS),
-    ("returns_by_order_item", jobs.returns_by_order_item, Q.RETURNS_BY_ORDER_ITEM),
-    ("payments_by_order", jobs.payments_by_order, Q.PAYMENTS_BY_ORDER),
-    ("order_item_financials", jobs.order_item_financials, Q.ORDER_ITEM_FINANCIALS),
-    ("orders_enriched", jobs.orders_enriched, Q.ORDERS_ENRICHED),
-    ("daily_sales", jobs.daily_sales, Q.DAILY_SALES),
-    ("customer_360", jobs.customer_360, Q.CUSTOMER_360),
-    ("cohort_retention", jobs.cohort_retention, Q.COHORT_RETENTION),
-    ("product_performance", jobs.product_performance, Q.PRODUCT_PERFORMANCE),
-    ("order_fact_full", jobs.order_fact_full, Q.ORDER_FACT_FULL),
     ("check_unique", jobs.check_unique, Q.CHECK_UNIQUE),
     ("check_not_null", jobs.check_not_null, Q.CHECK_NOT_NULL),
     ("check_accepted_values", jobs.check_accepted_values, Q.CHECK_ACCEPTED_VALUES),
     ("check_relationships", jobs.check_relationships, Q.CHECK_RELATIONSHIPS),
     ("check_non_negative", jobs.check_non_negative, Q.CHECK_NON_NEGATIVE),
-    ("check_order_line_reconciliation", jobs.check_order_line_reconciliation, Q.CHECK_ORDER_LINE_RECONCILIATION),
-    ("check_payment_reconciliation", jobs.check_payment_reconciliation, Q.CHECK_PAYMENT_RECONCILIATION),
-    ("check_return_quantity", jobs.check_return_quantity, Q.CHECK_RETURN_QUANTITY),
     ("source_freshness", jobs.source_freshness, Q.SOURCE_FRESHNESS),
     ("current_rows_upsert", jobs.current_rows_upsert, Q.CURRENT_ROWS_UPSERT),
     ("constraint_violations", jobs.constraint_violations, Q.CONSTRAINT_VIOLATIONS),

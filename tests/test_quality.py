@@ -37,7 +37,7 @@ def test_missing_model_reports_error(spark, sf0001):
 
 def test_model_column_checks_report_each_declared_check(spark, sf0001):
     rows = jobs.model_column_checks(spark, sf0001).collect()
-    assert {(r.model, r.column_name) for r in rows if r.check == "unique"} == {*quality.GRAIN.items(), ("dim_products", "sku")}
+    assert {(r.model, r.column_name) for r in rows if r.check == "unique"} == {*quality.GRAIN.items(), ("dim_products", "sku"), ("dim_customers", "email")}
     by_key = {(r.model, r.column_name, r.check): r for r in rows}
     assert by_key[("fct_orders", "order_id", "unique")].status == "pass"
     assert all(r.status in ("pass", "fail") for r in rows)
