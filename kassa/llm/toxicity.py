@@ -10,7 +10,6 @@ task. A score depends on the text alone.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +39,13 @@ def features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def fit(rows: list[np.ndarray], labels: np.ndarray, passes: int = 4, alpha: float = 2.0, beta: float = 1.0, l1: float = 3.0, fewest: int = 3) -> np.ndarray:
     """Weights (the last is the intercept) after some passes of FTRL-proximal over ``rows``,
     each the distinct feature numbers of a text. Features of fewer than ``fewest`` texts
-    are left out: they would only let the model remember single texts."""
-    if rows:
-        often = np.bincount(np.concatenate(rows), minlength=2**BITS) >= fewest
-        rows = [row[often[row]] for row in rows]
+    are left out, also of the given list: they would only let the model remember single texts."""
+    texts = np.zeros(2**BITS, dtype=np.int64)
+    for k in range(0, len(rows), 500):
+        texts += np.bincount(np.concatenate(rows[k : k + 500]), minlength=2**BITS)
+    often = texts >= fewest
+    for k, row in enumerate(rows):
+        rows[k] = row[often[row]]
     z, n = np.zeros(2**BITS + 1), np.zeros(2**BITS + 1)
     unpenalised = 2**BITS
 
@@ -76,8 +78,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarra
     """
     usable = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").filter(learned_from("doc_id"))
     usable = usable.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic"))
-    share = min(1.0, sample / max(1, usable.count()))
-    chosen = usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < int(share * 1_000_003)).limit(sample)
+    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     texts = docs.select("doc_id", "text").filter("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
 
     def as_features(batches):
@@ -94,10 +95,13 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarra
                 done = end
 
     def as_weights(batches):
-        rows = pa.Table.from_batches(batches).to_pandas() if (batches := list(batches)) else pd.DataFrame({"doc_id": [], "toxic": [], "row": []})
-        rows["order"] = mixed(rows["doc_id"].to_numpy(dtype=np.uint64))
-        rows = rows.sort_values(["order", "row"])
-        weights = fit([np.frombuffer(r, "<i4") for r in rows["row"]], rows["toxic"].to_numpy())
+        # Each row is an array of its own, so that ``fit`` can replace one after the other.
+        rows = [(i, r, t) for b in batches for i, t, r in zip(*(b.column(c).to_pylist() for c in range(3)), strict=True)]
+        place = mixed(np.array([i for i, _, _ in rows], dtype=np.int64).astype(np.uint64)).tolist()
+        order = sorted(range(len(rows)), key=lambda k: (place[k], rows[k][1]))
+        labels = np.array([rows[k][2] for k in order], dtype=np.float64)
+        rows = [np.frombuffer(rows[k][1], "<i4") for k in order]
+        weights = fit(rows, labels)
         kept = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(weights[kept])], names=["feature", "weight"])
 
