@@ -25,8 +25,8 @@ import regex
 from kassa.llm.texts import portions
 
 LONG_WORD = 400
-#: Words that a worker keeps before it starts afresh; about 80 MB at most.
-KEPT_WORDS = 400_000
+#: Words that a worker keeps before it starts afresh; about 40 MB at most.
+KEPT_WORDS = 200_000
 NO_RANK = np.iinfo(np.int64).max
 
 #: How the two families of files cut a text into words, and the same rules in classes that
@@ -42,7 +42,7 @@ FAST_LOWER_WORDS = r"[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d|\d|(?:[^\s\w]|_)+"
 LOWER_WORDS_STATED = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
-def _unlike() -> re.Pattern[str]:
+def unlike() -> re.Pattern[str]:
     """Characters that the fast classes place elsewhere: numbers that are no decimal digits
     (fractions, Roman numerals) and control characters that only Python takes for space.
     Rare planes are all named: a short list of classes keeps the search fast."""
@@ -94,7 +94,7 @@ class Vocabulary:
         else:
             self.normalize = str
             exact, fast = BYTE_LEVEL_WORDS, FAST_BYTE_LEVEL_WORDS
-        self.exact, self.fast, self.unlike = regex.compile(exact), re.compile(fast), _unlike()
+        self.exact, self.fast, self.unlike = regex.compile(exact), re.compile(fast), unlike()
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def words(self, text: str) -> list[str]:
@@ -237,6 +237,10 @@ class Encoder:
             cls._open[key] = cls(definition)
         return cls._open[key]
 
+    def forget(self) -> None:
+        """Drop the words met so far, so that later work has their memory."""
+        self._ids, self._counts, self._whole = {}, {}, {}
+
     def ids(self, texts: Iterable[str | None]) -> list[bytes]:
         """Each text's token ids as little-endian int32; null counts as empty."""
         return [x for part in portions(texts) for x in self._ids_of(part)]

@@ -16,19 +16,27 @@ from __future__ import annotations
 
 import base64
 import codecs
+import re
+import sys
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm.bpe import BYTE_LEVEL_WORDS
+from kassa.llm.bpe import BYTE_LEVEL_WORDS, FAST_BYTE_LEVEL_WORDS, unlike
 
-#: States that a task keeps (about 0.5 KB each), and words whose tokens it keeps.
-KEPT_STATES = 100_000
+_EXACT, _FAST, _UNLIKE = regex.compile(BYTE_LEVEL_WORDS), re.compile(FAST_BYTE_LEVEL_WORDS), unlike()
+
+#: States that a task keeps (about 0.3 KB each), and words whose tokens it keeps.
+KEPT_STATES = 250_000
 KEPT_WORDS = 200_000
+#: Pairs of tokens known to fit together or not.
+KEPT_PAIRS = 300_000
 #: Tokens that are decoded at once.
 DECODED_AT_ONCE = 500_000
 
@@ -50,29 +58,21 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = sorted(ranks, key=ranks.get)
-        # The trie of all tokens: a child per node and byte, the token that ends at a node (or -1),
-        # and whether longer tokens go through it. Node 0 is the root.
-        self.child: dict[int, int] = {}
-        self.token_at, self.longer = [-1], [True]
-        for rank, token in enumerate(self.tokens):
-            node = 0
-            for byte in token:
-                self.longer[node] = True
-                key = node << 8 | byte
-                node = self.child.get(key, 0)
-                if not node:
-                    node = self.child[key] = len(self.token_at)
-                    self.token_at.append(-1)
-                    self.longer.append(False)
-            self.token_at[node] = rank
+        # The trie of all tokens. A node (0: the root) and a byte lead to the next node, the token
+        # that ends there (or -1), and whether longer tokens go through it.
+        inner = {token[:k] for token in ranks for k in range(1, len(token))}
+        nodes = {part: k for k, part in enumerate([b"", *sorted(inner.union(ranks))])}
+        self.trie = {nodes[part[:-1]] << 8 | part[-1]: (k, ranks.get(part, -1), part in inner) for part, k in nodes.items() if part}
         self.edges: dict[tuple[int, int], list[tuple[bytes, int]] | None] = {}
+        self.fits: dict[int, bool] = {}
         self._forget()
 
     def _forget(self) -> None:
         start = ((0, -1, ()),)
         self.states, self.numbers = [start], {start: 0}
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.fits: dict[int, bool] = {}
+        if len(self.fits) > KEPT_PAIRS:
+            self.fits = {}
 
     def _halves(self, token: bytes) -> list[bytes]:
         """The two pieces that the last merge of a token joins; more where merges do not lead to it."""
@@ -106,31 +106,36 @@ class Transducer:
         starts = self.edge(token, 0)
         if before < 0 or starts is None:
             return starts is not None
-        ranks, none = self.ranks, len(self.ranks)
+        rank_of = self.ranks.get
         for end, end_until in self.edge(before, -1):
             for start, start_until in starts:
-                rank = ranks.get(end + start, none)
-                if rank < end_until and rank <= start_until and rank < none:
+                rank = rank_of(end + start)
+                if rank is not None and rank < end_until and rank <= start_until:
                     return False
         return True
 
+    def fit(self, before: int, token: int) -> bool:
+        """``may_follow``, remembered."""
+        pair = before << 20 | token
+        fits = self.fits.get(pair)
+        if fits is None:
+            fits = self.fits[pair] = self.may_follow(before, token)
+        return fits
+
     def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """The state after one more byte, and the tokens that are now certain."""
-        child, token_at, longer, fits = self.child, self.token_at, self.longer, self.fits
+        trie, known = self.trie, self.fits
         opened, ended = [], None
         for node, before, pending in self.states[state]:
-            node = child.get(node << 8 | byte)
-            if node is None:
+            further = trie.get(node << 8 | byte)
+            if further is None:
                 continue
-            if longer[node]:
+            node, token, longer = further
+            if longer:
                 opened.append((node, before, pending))
-            token = token_at[node]
             if token >= 0 and ended is None:
-                pair = before << 32 | token
-                fit = fits.get(pair)
-                if fit is None:
-                    fit = fits[pair] = self.may_follow(before, token)
-                if fit:
+                fits = known.get(before << 20 | token)
+                if fits or fits is None and self.fit(before, token):
                     ended = (0, token, (*pending, token))
         opened.append(ended)
         certain = opened[0][2]  # the oldest has the fewest pending tokens
@@ -152,15 +157,36 @@ class Transducer:
             self.steps[state << 8 | byte] = following, certain
         return following, certain
 
-    def encode(self, data: Iterable[int]) -> Iterator[int]:
-        """Tokens of a word's bytes, each given as soon as it is certain."""
+    def stream(self, data: Iterable[int]) -> Iterator[int]:
+        """Tokens of bytes that may come without end, each given as soon as it is certain."""
         state = 0
         for byte in data:
             state, certain = self.steps.get(state << 8 | byte) or self.step(state, byte)
-            if certain:
-                yield from certain
+            yield from certain
         yield from self.states[state][-1][2]
 
+    def encode(self, word: bytes) -> list[int]:
+        """Tokens of a whole word. After its last byte only the token that ends there matters, so
+        no state is made for it."""
+        state, ids = 0, []
+        for byte in word[:-1]:
+            state, certain = self.steps.get(state << 8 | byte) or self.step(state, byte)
+            if certain:
+                ids += certain
+        for node, before, pending in self.states[state]:
+            _, token, _ = self.trie.get(node << 8 | word[-1], (0, -1, False))
+            if token >= 0 and self.fit(before, token):
+                return [*ids, *pending, token]
+        return ids
+
+
+def pack(ids: Iterable[int]) -> bytes:
+    """Token ids as little-endian int32."""
+    packed = array("i", ids)
+    if sys.byteorder == "big":
+        packed.byteswap()
+    return packed.tobytes()
+
 
 class _Words(dict):
     """Token ids (little-endian int32) of words, found when first asked for."""
@@ -171,7 +197,7 @@ class _Words(dict):
     def __missing__(self, word: str) -> bytes:
         raw = word.encode("utf-8", "surrogatepass")
         whole = self.transducer.ranks.get(raw)
-        ids = np.array([whole] if whole is not None else list(self.transducer.encode(raw)), dtype="<i4").tobytes()
+        ids = pack([whole] if whole is not None else self.transducer.encode(raw))
         if len(self) >= KEPT_WORDS:
             self.clear()
         if len(word) < 100:
@@ -179,16 +205,18 @@ class _Words(dict):
         return ids
 
 
-def decode(ids: Iterable[int], tokens: list[bytes]) -> Iterator[str]:
-    """Text of token ids, piece by piece. Bytes of a character whose other bytes are yet to come
-    wait for them; bytes that are no character give U+FFFD."""
-    utf8, held = codecs.getincrementaldecoder("utf-8")("replace"), []
-    for i in ids:
-        held.append(tokens[i])
-        if len(held) == DECODED_AT_ONCE:
-            yield utf8.decode(b"".join(held))
-            held = []
-    yield utf8.decode(b"".join(held), final=True)
+def words(text: str) -> list[str]:
+    """The words of a text, which are encoded separately."""
+    return (_EXACT if _UNLIKE.search(text) else _FAST).findall(text)
+
+
+def decode(parts: Iterable[pa.Array], tokens: pa.Array) -> Iterator[str]:
+    """Text of token ids that come part by part. Bytes of a character whose other bytes are yet to
+    come wait for them; bytes that are no character give U+FFFD."""
+    utf8 = codecs.getincrementaldecoder("utf-8")("replace")
+    for ids in parts:
+        yield utf8.decode(pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], tokens.take(ids)), b"")[0].as_py())
+    yield utf8.decode(b"", final=True)
 
 
 def _shared(spark: SparkSession, path: str):
@@ -196,18 +224,18 @@ def _shared(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encoder(spark: SparkSession, path: str, pattern: str = BYTE_LEVEL_WORDS):
+def encoder(spark: SparkSession, path: str):
     """A function of a text column that gives its token ids (array of int, never null).
 
-    ``path`` names a file of ranks (about 1 MB, sent to every executor); ``pattern`` cuts texts into
-    words, which are encoded separately."""
+    ``path`` names a file of ranks (about 1 MB, sent to every executor). What a task learns about words
+    is dropped at its end."""
     lines = _shared(spark, path)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known, cut = _Words(Transducer(read_ranks(lines.value))), regex.compile(pattern)
+        known = _Words(Transducer(read_ranks(lines.value)))
         for texts in batches:
-            encoded = [b"".join(map(known.__getitem__, cut.findall(t.as_py() or ""))) for t in texts]
+            encoded = [b"".join(map(known.__getitem__, words(t.as_py() or ""))) for t in texts]
             ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), dtype="<i4")))
 
@@ -221,9 +249,10 @@ def decoder(spark: SparkSession, path: str):
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ranks = read_ranks(lines.value)
-        tokens = sorted(ranks, key=ranks.get)
-        for ids in batches:
-            yield pa.array(["".join(decode(i.values.to_numpy() if i.is_valid else (), tokens)) for i in ids], pa.string())
+        tokens = pa.array(sorted(ranks, key=ranks.get), pa.binary())
+        for batch in batches:
+            lists = (i.values if i.is_valid else [] for i in batch)
+            yield pa.array(["".join(decode((ids[k : k + DECODED_AT_ONCE] for k in range(0, len(ids), DECODED_AT_ONCE)), tokens)) for ids in lists], pa.string())
 
     return text
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,10 +22,13 @@ def encoder(spark, tokenizer: str):
         definition = spark.sparkContext.broadcast(file.read())
 
     @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        encoded = Encoder.of(definition.value).ids(texts.to_pylist())
-        ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), dtype="<i4")))
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder.of(definition.value)
+        for texts in batches:
+            encoded = encoder.ids(texts.to_pylist())
+            ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), dtype="<i4")))
+        encoder.forget()
 
     return token_ids
 

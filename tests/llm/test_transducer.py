@@ -7,6 +7,7 @@ import os
 import random
 from itertools import islice
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -36,14 +37,14 @@ def test_words_equal_the_library_s(ranks):
         pieces = [b"a", b"aa", b"b"] if k % 4 == 0 else [b"th", b"e", b"in", b"g", b"er", b"--", b"0"] if k % 4 == 1 else tokens
         word = b"".join(rng.choice(pieces) for _ in range(rng.randint(1, 12)))
         if word not in ranks:
-            assert list(own.encode(word)) == lib._encode_single_piece(word), word
+            assert own.encode(word) == list(own.stream(word)) == lib._encode_single_piece(word), word
 
 
 def test_few_kept_states_give_the_same_tokens(ranks, monkeypatch):
     monkeypatch.setattr(transducer, "KEPT_STATES", 7)
     own, lib = transducer.Transducer(ranks[1]), library(ranks[1])
     word = b"antidisestablishmentarianismundinternationalisierung"
-    assert list(own.encode(word)) == lib._encode_single_piece(word)
+    assert own.encode(word) == list(own.stream(word)) == lib._encode_single_piece(word)
 
 
 def test_tokens_come_before_the_word_ends(ranks):
@@ -53,7 +54,7 @@ def test_tokens_come_before_the_word_ends(ranks):
         while True:
             yield from b"internationalisierung"
 
-    assert len(list(islice(own.encode(endless()), 1000))) == 1000
+    assert len(list(islice(own.stream(endless()), 1000))) == 1000
 
 
 def test_documents(spark, ranks):
@@ -66,11 +67,14 @@ def test_documents(spark, ranks):
         assert (row["doc_id"], row["token_ids"], row["decoded"]) == (doc_id, library(ranks).encode_ordinary(text or ""), text or "")
 
 
-def test_characters_wait_for_their_bytes(monkeypatch):
-    monkeypatch.setattr(transducer, "DECODED_AT_ONCE", 1)
-    tokens = [bytes([b]) for b in range(256)]
-    assert list(transducer.decode("é日".encode(), tokens)) == ["", "é", "", "", "日", ""]
-    assert "".join(transducer.decode(b"a\xe6\x97", tokens)) == "a�"
+def test_characters_wait_for_their_bytes():
+    tokens = pa.array([bytes([b]) for b in range(256)], pa.binary())
+
+    def one_by_one(raw: bytes) -> list[str]:
+        return list(transducer.decode((pa.array([b]) for b in raw), tokens))
+
+    assert one_by_one("é日".encode()) == ["", "é", "", "", "日", ""]
+    assert "".join(one_by_one(b"a\xe6\x97")) == "a�"
 
 
 def test_summary_of_a_folder(spark, tmp_path):
