@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.operators import approximate, checks, constraints, history, learning, marts, point_in_time
+from kassa.operators import approximate, checks, constraints, drift, history, learning, marts, point_in_time
 from kassa.plans import incremental, loads, quality, refresh, training, warehouse
 from kassa.plans.inputs import Warehouse
 from kassa.session import prepare_session, table_path
@@ -361,6 +361,13 @@ def standard_scale_stats(spark: SparkSession, folder: str) -> DataFrame:
     return training.scales_frame(spark, learning.scale_stats(learning.impute(train, learning.exact_medians(train))))
 
 
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model feature has moved at each cutoff from the values trained on."""
+    tagged = training.with_split(spark, _training(spark, folder))
+    counts = write_table(drift.value_counts(tagged), os.path.join(_run_dir(spark, "feature_drift_report", folder), "value_counts"))
+    return drift.feature_drift(counts, learning.scale_stats(tagged.filter("split = 'train'")))
+
+
 def prior_classifier(spark: SparkSession, folder: str) -> DataFrame:
     tagged = training.with_split(spark, _training(spark, folder))
     prior = learning.positive_share(learning.class_sizes(tagged.filter("split = 'train'")))
