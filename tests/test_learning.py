@@ -163,3 +163,16 @@ def test_steps_without_a_fit(spark):
     summary = {r.partition: tuple(r)[1:7] for r in L.partition_summary(tagged).collect()}
     assert summary["train"] == (4, 1, 3, 0.25, 3, 2)
     assert summary["all"] == (6, 2, 4, 2 / 6, 3, 4)
+
+
+def test_logistic_probability_by_hand(spark):
+    """A value one deviation above the mean, with weight ln 3, has odds of 3; a missing value
+    becomes the median, here the mean, and has even odds."""
+    prepare_session(spark)
+    first = FEATURE_COLUMNS[0]
+    schema = "customer_id long, prediction_cutoff_date date, split string, repeat_purchase_30d int, " + ", ".join(f"{c} double" for c in FEATURE_COLUMNS)
+    day = dt.date(2025, 5, 1)
+    rows = spark.createDataFrame([(1, day, "test", 1, 3.0, *[1.0] * 16), (2, day, "test", 0, None, *[1.0] * 16), (3, day, "train", 0, *[1.0] * 17)], schema)
+    fitted = L.FittedModels(dict.fromkeys(FEATURE_COLUMNS, 1.0), {c: (1.0, 2.0 if c == first else 1.0) for c in FEATURE_COLUMNS}, 0.25, 0.0, (float(np.log(3)), *[0.0] * 16))
+    found = {(r.model, r.customer_id): (round(r.probability, 12), r.prediction) for r in L.score(rows, fitted).collect()}
+    assert found == {("logistic_regression", 1): (0.75, 1), ("logistic_regression", 2): (0.5, 1), ("dummy_classifier", 1): (0.25, 0), ("dummy_classifier", 2): (0.25, 0)}
