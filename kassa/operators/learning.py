@@ -95,26 +95,23 @@ def exact_medians(train: DataFrame, features: tuple[str, ...] = FEATURE_COLUMNS)
             F.array(*[F.struct(F.lit(i).alias("feature_index"), F.col(c).alias("x")) for i, c in enumerate(features)])
         ).alias("cell")
     ).select("cell.feature_index", "cell.x")
-    ranked = value_ranks(cells, ["feature_index"], "x", {"n": F.lit(1)})
-    totals = cells.filter(F.col("x").isNotNull()).groupBy("feature_index").agg(F.count(F.lit(1)).alias("total"))
+    found = {r["feature_index"]: r["median"] for r in medians(cells, ["feature_index"], F.lit(1)).collect()}
+    return {c: found.get(i) for i, c in enumerate(features)}
+
+
+def medians(cells: DataFrame, groups: list[str], rows: Column) -> DataFrame:
+    """``median`` of the non-null ``x`` of each group, where a cell stands for ``rows`` rows."""
+    ranked = value_ranks(cells, groups, "x", {"n": rows})
+    totals = cells.filter(F.col("x").isNotNull()).groupBy(*groups).agg(F.sum(rows).alias("total"))
     lo = F.floor((F.col("total") - 1) / 2)
     hi = F.floor(F.col("total") / 2)
 
     def covers(k: Column) -> Column:
         return (F.col("n_below") <= k) & (k < F.col("n_below") + F.col("n"))
 
-    picked = (
-        ranked.join(F.broadcast(totals), "feature_index", "inner")
-        .filter(covers(lo) | covers(hi))
-        .groupBy("feature_index")
-        .agg(
-            F.max(F.when(covers(lo), F.col("x"))).alias("lo_value"),
-            F.max(F.when(covers(hi), F.col("x"))).alias("hi_value"),
-        )
-        .collect()
-    )
-    found = {r["feature_index"]: (r["lo_value"] + r["hi_value"]) / 2.0 for r in picked}
-    return {c: found.get(i) for i, c in enumerate(features)}
+    picked = ranked.join(F.broadcast(totals), groups, "inner").filter(covers(lo) | covers(hi))
+    middle = F.max(F.when(covers(lo), F.col("x"))) + F.max(F.when(covers(hi), F.col("x")))
+    return picked.groupBy(*groups).agg((middle / 2.0).alias("median"))
 
 
 def approximate_medians(train: DataFrame, accuracy: int = 10_000) -> dict[str, float | None]:
@@ -234,22 +231,23 @@ def score_prior(tagged: DataFrame, prior: float) -> DataFrame:
     )
 
 
-def score(tagged: DataFrame, fitted: FittedModels) -> DataFrame:
-    """Validation and test rows scored by both models: probability and prediction."""
-    rows = tagged.filter(F.col("split").isin(*EVAL_SPLITS))
+def with_probability(rows: DataFrame, fitted: FittedModels) -> DataFrame:
+    """Rows with the logistic regression's ``probability`` of the positive label; their features
+    are imputed and scaled by training statistics."""
     z = standardise(impute(rows, fitted.medians), fitted.scales)
     margin = reduce(
         lambda a, b: a + b,
         [F.col(c) * F.lit(w) for c, w in zip(FEATURE_COLUMNS, fitted.coefficients)],
         F.lit(fitted.intercept),
     )
-    logistic = z.select(
-        F.lit("logistic_regression").alias("model"),
-        "customer_id",
-        "prediction_cutoff_date",
-        "split",
-        (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("probability"),
-        TARGET,
+    return z.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+
+
+def score(tagged: DataFrame, fitted: FittedModels) -> DataFrame:
+    """Validation and test rows scored by both models: probability and prediction."""
+    rows = with_probability(tagged.filter(F.col("split").isin(*EVAL_SPLITS)), fitted)
+    logistic = rows.select(
+        F.lit("logistic_regression").alias("model"), "customer_id", "prediction_cutoff_date", "split", "probability", TARGET
     )
     return score_prior(tagged, fitted.prior).unionByName(_predicted(logistic))
 

@@ -1,9 +1,9 @@
-"""Reporting marts: daily sales by channel, the customer 360 view, cohort retention and
-product performance."""
+"""Reporting marts: daily sales by channel, the customer 360 view, cohort retention, product
+performance and products bought together."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +11,7 @@ from kassa.functions.columns import as_int, mean_money, money, rate, utc_date
 from kassa.sources.schemas import SOLD_STATUSES
 
 DEFAULT_AS_OF = "2026-07-01"
+CUSTOMER_COLUMNS = ("customer_id", "email", "country_code", "acquisition_channel")
 
 
 def sold_orders(order_fact: DataFrame) -> DataFrame:
@@ -39,6 +40,38 @@ def daily_sales(order_fact: DataFrame) -> DataFrame:
     )
 
 
+def customer_measures(as_of: Column) -> list[Column]:
+    """The measures of the customer 360 view on a date, from a customer's sums up to then.
+
+    Without orders, the dates and the recency are null and all else is 0.
+    """
+    zero = F.lit(0)
+    total_units = F.coalesce(F.col("units_sum"), zero)
+    return [
+        as_int(F.coalesce(F.col("n_orders"), zero)).alias("total_orders"),
+        as_int(total_units).alias("total_units"),
+        as_int(F.coalesce(F.col("returned_sum"), zero)).alias("returned_quantity"),
+        money(F.coalesce(F.col("gross_sum"), zero), 16).alias("gross_sales"),
+        money(F.coalesce(F.col("discount_sum"), zero), 16).alias("discounts"),
+        money(F.coalesce(F.col("net_sum"), zero), 16).alias("net_sales"),
+        money(F.coalesce(F.col("refund_sum"), zero), 16).alias("refunds"),
+        money(F.coalesce(F.col("revenue_sum"), zero), 16).alias("post_refund_revenue"),
+        money(F.coalesce(F.col("margin_sum"), zero), 16).alias("margin"),
+        F.coalesce(mean_money("revenue_sum", "n_orders"), money(zero, 16)).alias("average_order_value"),
+        F.col("first_order_date"),
+        F.col("latest_order_date"),
+        F.datediff(as_of, F.col("latest_order_date")).alias("recency_days"),
+        as_int(F.coalesce(F.col("n_orders"), zero)).alias("frequency"),
+        as_int(F.coalesce(F.col("n_discounted"), zero)).alias("discounted_order_count"),
+        as_int(F.coalesce(F.col("n_refunded"), zero)).alias("returned_order_count"),
+        as_int(F.coalesce(F.col("n_products"), zero)).alias("distinct_products_purchased"),
+        as_int(F.coalesce(F.col("n_return_events"), zero)).alias("return_event_count"),
+        F.when(total_units == 0, F.lit(0).cast(T.DecimalType(10, 4)))
+        .otherwise(rate("returned_sum", "units_sum"))
+        .alias("unit_return_rate"),
+    ]
+
+
 def customer_360(
     dim_customers: DataFrame, order_fact: DataFrame, line_financials: DataFrame, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -73,39 +106,11 @@ def customer_360(
         )
     )
     joined = (
-        dim_customers.select("customer_id", "email", "country_code", "acquisition_channel")
+        dim_customers.select(*CUSTOMER_COLUMNS)
         .join(per_order, "customer_id", "left")
         .join(per_line, "customer_id", "left")
     )
-    zero = F.lit(0)
-    total_units = F.coalesce(F.col("units_sum"), zero)
-    return joined.select(
-        "customer_id",
-        "email",
-        "country_code",
-        "acquisition_channel",
-        as_int(F.coalesce(F.col("n_orders"), zero)).alias("total_orders"),
-        as_int(total_units).alias("total_units"),
-        as_int(F.coalesce(F.col("returned_sum"), zero)).alias("returned_quantity"),
-        money(F.coalesce(F.col("gross_sum"), zero), 16).alias("gross_sales"),
-        money(F.coalesce(F.col("discount_sum"), zero), 16).alias("discounts"),
-        money(F.coalesce(F.col("net_sum"), zero), 16).alias("net_sales"),
-        money(F.coalesce(F.col("refund_sum"), zero), 16).alias("refunds"),
-        money(F.coalesce(F.col("revenue_sum"), zero), 16).alias("post_refund_revenue"),
-        money(F.coalesce(F.col("margin_sum"), zero), 16).alias("margin"),
-        F.coalesce(mean_money("revenue_sum", "n_orders"), money(zero, 16)).alias("average_order_value"),
-        "first_order_date",
-        "latest_order_date",
-        F.datediff(F.lit(as_of).cast(T.DateType()), F.col("latest_order_date")).alias("recency_days"),
-        as_int(F.coalesce(F.col("n_orders"), zero)).alias("frequency"),
-        as_int(F.coalesce(F.col("n_discounted"), zero)).alias("discounted_order_count"),
-        as_int(F.coalesce(F.col("n_refunded"), zero)).alias("returned_order_count"),
-        as_int(F.coalesce(F.col("n_products"), zero)).alias("distinct_products_purchased"),
-        as_int(F.coalesce(F.col("n_return_events"), zero)).alias("return_event_count"),
-        F.when(total_units == 0, F.lit(0).cast(T.DecimalType(10, 4)))
-        .otherwise(rate("returned_sum", "units_sum"))
-        .alias("unit_return_rate"),
-    )
+    return joined.select(*CUSTOMER_COLUMNS, *customer_measures(F.lit(as_of).cast(T.DateType())))
 
 
 def cohort_retention(dim_customers: DataFrame, order_fact: DataFrame) -> DataFrame:
@@ -191,3 +196,32 @@ def product_performance(
             "unit_return_rate": F.coalesce(rate("returned_quantity", "units"), F.lit(0)).cast(T.DecimalType(10, 4)),
         }
     )
+
+
+def baskets(stg_orders: DataFrame, stg_order_items: DataFrame, stg_products: DataFrame) -> DataFrame:
+    """The distinct known products of every sold order: order_id, product_id."""
+    lines = stg_order_items.select("order_id", "product_id").join(stg_products.select("product_id"), "product_id", "left_semi")
+    return lines.join(sold_orders(stg_orders).select("order_id"), "order_id", "left_semi").select("order_id", "product_id").distinct()
+
+
+def products_bought_together(baskets: DataFrame) -> DataFrame:
+    """Every pair of products found in one order: how many orders hold both, their share of the
+    orders with either product, and the lift, which is 1 where both meet as often as by chance.
+
+    ``baskets`` is read several times, so callers store it first.
+    """
+    orders = baskets.agg(F.count_distinct("order_id")).first()[0]
+    sold = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("sold"))
+    a = baskets.withColumnRenamed("product_id", "product_a")
+    b = baskets.withColumnRenamed("product_id", "product_b")
+    pairs = a.join(b, "order_id").filter("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("order_count"))
+    pairs = pairs.join(sold.toDF("product_a", "sold_a"), "product_a").join(sold.toDF("product_b", "sold_b"), "product_b")
+    both = F.col("order_count").cast("double")
+    return pairs.select(
+        "product_a",
+        "product_b",
+        "order_count",
+        (both / F.col("sold_a")).alias("share_of_a"),
+        (both / F.col("sold_b")).alias("share_of_b"),
+        (both * F.lit(orders) / (F.col("sold_a").cast("double") * F.col("sold_b"))).alias("lift"),
+    )

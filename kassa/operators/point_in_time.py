@@ -79,15 +79,20 @@ FEATURE_TABLE_COLUMNS = (
 )
 
 
+def observed_dates(stg_orders: DataFrame) -> DataFrame:
+    """One row: the first and the last UTC date of any current order."""
+    return stg_orders.agg(
+        F.min(utc_date("ordered_at")).alias("first_order_date"),
+        F.max(utc_date("ordered_at")).alias("dataset_observation_end_date"),
+    )
+
+
 def prediction_cutoffs(stg_orders: DataFrame) -> DataFrame:
     """Month starts with 90 days of history before and a complete 30-day window after.
 
     Bounds are the first and last UTC order dates of current orders of any status.
     """
-    bounds = stg_orders.agg(
-        F.min(utc_date("ordered_at")).alias("first_order_date"),
-        F.max(utc_date("ordered_at")).alias("dataset_observation_end_date"),
-    )
+    bounds = observed_dates(stg_orders)
     start = F.add_months(F.trunc("first_order_date", "month"), FIRST_CUTOFF_MONTHS)
     stop = F.trunc("dataset_observation_end_date", "month")
     months = F.when(start <= stop, F.sequence(start, stop, F.expr("interval 1 month"))).otherwise(
@@ -138,15 +143,32 @@ class CutoffCalendar:
     def lit_end(self) -> Column:
         return F.lit(self.observation_end).cast(T.DateType())
 
+    def next_cutoff(self, day: Column) -> Column:
+        """The first possible cutoff on or after ``day``."""
+        return month_ceiling(day)
+
     def cutoffs_between(self, lo: Column, hi: Column | None = None) -> Column:
         """Array of the kept cutoffs c with lo <= c <= hi (hi defaults to the last cutoff)."""
-        start = F.greatest(self.lit_first(), month_ceiling(lo))
+        start = F.greatest(self.lit_first(), self.next_cutoff(lo))
         stop = self.lit_last() if hi is None else F.least(self.lit_last(), hi)
         return F.when(
             start <= stop, F.sequence(start, stop, F.expr("interval 1 month"))
         ).otherwise(F.array().cast(T.ArrayType(T.DateType())))
 
 
+class LiveCutoff(CutoffCalendar):
+    """The last observed order date as the only cutoff, whatever day of the month it is. What
+    follows it is not known yet, so it serves for forecasts, not for training."""
+
+    @staticmethod
+    def of(stg_orders: DataFrame) -> "LiveCutoff":
+        end = observed_dates(stg_orders).first()["dataset_observation_end_date"]
+        return LiveCutoff(end, end, end)
+
+    def next_cutoff(self, day: Column) -> Column:
+        return day
+
+
 def month_ceiling(day: Column) -> Column:
     """The first month start on or after ``day``."""
     return F.when(F.dayofmonth(day) == 1, day).otherwise(F.add_months(F.trunc(day, "month"), 1))
@@ -169,8 +191,9 @@ def first_paid_dates(stg_payments: DataFrame) -> DataFrame:
     )
 
 
-def admitted_orders(orders_enriched: DataFrame, stg_payments: DataFrame) -> DataFrame:
-    """Sold orders with lines and a successful attempt, with the date they become known."""
+def admitted_orders(orders_enriched: DataFrame, stg_payments: DataFrame, *more: str) -> DataFrame:
+    """Sold orders with lines and a successful attempt, with the date they become known.
+    ``more`` names further columns to keep."""
     base = orders_enriched.filter(F.col("order_status").isin(*SOLD_STATUSES)).select(
         "order_id",
         "customer_id",
@@ -179,6 +202,7 @@ def admitted_orders(orders_enriched: DataFrame, stg_payments: DataFrame) -> Data
         "units",
         "net_sales",
         "discount_amount",
+        *more,
     )
     return base.join(first_paid_dates(stg_payments), "order_id", "inner").withColumn(
         "visible_date", later_of("order_date", "order_updated_date", "paid_visible_date")
@@ -241,7 +265,7 @@ def returns_as_of(calendar: CutoffCalendar, stg_returns: DataFrame) -> DataFrame
     )
 
 
-def _returns_of_orders(stg_returns: DataFrame, line_financials: DataFrame) -> DataFrame:
+def returns_of_orders(stg_returns: DataFrame, line_financials: DataFrame) -> DataFrame:
     """Current returns of lines in the line fact, with the line's order."""
     return _returns_visible(stg_returns).join(
         line_financials.select("order_item_id", "order_id"), "order_item_id", "inner"
@@ -270,7 +294,7 @@ def orders_as_of(
         "net_sales",
         "discount_amount",
     )
-    returns = _returns_of_orders(stg_returns, line_financials)
+    returns = returns_of_orders(stg_returns, line_financials)
     known_returns = (
         returns.select(
             F.explode(calendar.cutoffs_between(F.col("return_visible_date"))).alias("prediction_cutoff_date"),
@@ -419,7 +443,7 @@ def feature_panel(
 ) -> DataFrame:
     """Customer features per cutoff (and the repeat-purchase label when asked)."""
     admitted = admitted_orders(orders_enriched, stg_payments).withColumn(
-        "first_cutoff", F.greatest(calendar.lit_first(), month_ceiling(F.col("visible_date")))
+        "first_cutoff", F.greatest(calendar.lit_first(), calendar.next_cutoff(F.col("visible_date")))
     )
     if calendar.empty:
         admitted = _empty_like(admitted)
@@ -434,11 +458,11 @@ def feature_panel(
     )
 
     # A return on an admitted order lowers revenue from the first cutoff where both are known.
-    returns = _returns_of_orders(stg_returns, line_financials).join(
+    returns = returns_of_orders(stg_returns, line_financials).join(
         admitted.select("order_id", "customer_id", "order_date", "first_cutoff"), "order_id", "inner"
     )
     returns = returns.withColumn(
-        "effective_cutoff", F.greatest(F.col("first_cutoff"), month_ceiling(F.col("return_visible_date")))
+        "effective_cutoff", F.greatest(F.col("first_cutoff"), calendar.next_cutoff(F.col("return_visible_date")))
     ).filter(F.col("effective_cutoff") <= calendar.lit_last())
     return_events = _panel_select(
         returns, "customer_id", "effective_cutoff",

@@ -103,9 +103,10 @@ class Warehouse:
     def calendar(self) -> point_in_time.CutoffCalendar:
         return point_in_time.CutoffCalendar.of(self.prediction_cutoffs)
 
-    def feature_panel(self, with_label: bool) -> DataFrame:
+    def feature_panel(self, with_label: bool, calendar: point_in_time.CutoffCalendar | None = None) -> DataFrame:
+        """Customer features at the monthly cutoffs, or at those of another ``calendar``."""
         return point_in_time.feature_panel(
-            self.calendar,
+            calendar or self.calendar,
             self.orders_enriched,
             self.stg_orders,
             self.stg_payments,

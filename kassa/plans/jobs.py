@@ -9,7 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kassa.operators import approximate, checks, constraints, drift, history, learning, marts, point_in_time
+from kassa.operators import approximate, checks, constraints, customer_history, drift, history, learning, many_fits, marts, point_in_time
 from kassa.plans import incremental, loads, quality, refresh, training, warehouse
 from kassa.plans.inputs import Warehouse
 from kassa.session import prepare_session, table_path
@@ -132,6 +132,23 @@ def training_dataset_frame(spark: SparkSession, folder: str) -> DataFrame:
     return _stored(spark, folder, "training_dataset").feature_panel(with_label=True)
 
 
+def customer_360_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer 360 view at every month end, written as a table."""
+    root = _run_dir(spark, "customer_360_history", folder)
+    wh = Warehouse.read(spark, folder, store=os.path.join(root, "models"))
+    view = customer_history.customer_360_history(
+        wh.dim_customers, wh.stg_orders, wh.orders_enriched, wh.stg_payments, wh.stg_returns, wh.order_item_financials
+    )
+    return write_table(view, os.path.join(root, "customer_360_history"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Which products are bought together, and how much more often than by chance."""
+    wh = _wh(spark, folder)
+    baskets = marts.baskets(wh.stg_orders, wh.stg_order_items, wh.stg_products)
+    return marts.products_bought_together(write_table(baskets, os.path.join(_run_dir(spark, "products_bought_together", folder), "baskets")))
+
+
 def _run_dir(spark: SparkSession, job: str, folder: str) -> str:
     """A new shared folder for the tables that one run of a job writes. No later run touches
     it, so a returned DataFrame stays readable; delete it when the result is no longer needed."""
@@ -368,6 +385,33 @@ def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     return drift.feature_drift(counts, learning.scale_stats(tagged.filter("split = 'train'")))
 
 
+def _stored_frame(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The model's input rows, written for jobs that read them many times."""
+    frame = learning.training_frame(_training(spark, folder), ordered=False)
+    return write_table(frame, os.path.join(_run_dir(spark, job, folder), "training_frame"))
+
+
+def repeat_purchase_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the model would have ranked the customers of every past cutoff."""
+    return many_fits.backtest(_stored_frame(spark, folder, "repeat_purchase_backtest"))
+
+
+def feature_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the model ranks customers when it is trained without each of its features."""
+    return many_fits.feature_ablation(_stored_frame(spark, folder, "feature_ablation"))
+
+
+def repeat_purchase_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each customer buys again within 30 days after the last order date,
+    written as a table."""
+    root = _run_dir(spark, "repeat_purchase_forecast", folder)
+    wh = Warehouse.read(spark, folder, store=os.path.join(root, "models"))
+    known = write_table(wh.feature_panel(with_label=True), os.path.join(root, "training_dataset"))
+    fitted = learning.fit_models(training.with_split(spark, known))
+    today = wh.feature_panel(with_label=False, calendar=point_in_time.LiveCutoff.of(wh.stg_orders))
+    return write_table(training.forecast(today, fitted), os.path.join(root, "forecast"))
+
+
 def prior_classifier(spark: SparkSession, folder: str) -> DataFrame:
     tagged = training.with_split(spark, _training(spark, folder))
     prior = learning.positive_share(learning.class_sizes(tagged.filter("split = 'train'")))

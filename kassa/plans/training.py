@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kassa.operators import learning as L
-from kassa.operators.point_in_time import FEATURE_COLUMNS
+from kassa.operators.point_in_time import FEATURE_COLUMNS, HORIZON_DAYS
 
 LIMITATIONS = "The model sees orders, payments and returns only; it says nothing about customers without an order before the cutoff."
 
@@ -158,6 +158,13 @@ def coefficients_frame(spark: SparkSession, fitted: L.FittedModels) -> DataFrame
     return spark.createDataFrame(rows, "position int, term string, value double")
 
 
+def forecast(features: DataFrame, fitted: L.FittedModels) -> DataFrame:
+    """Each customer's probability of buying again in the days after the features' cutoff."""
+    rows = features.selectExpr("customer_id", "prediction_cutoff_date", *[f"CAST({c} AS DOUBLE) AS {c}" for c in FEATURE_COLUMNS])
+    end = F.date_add("prediction_cutoff_date", HORIZON_DAYS).alias("observation_end_date")
+    return L.with_probability(rows, fitted).select("customer_id", "prediction_cutoff_date", end, "probability")
+
+
 def score_frame(scored: DataFrame, model: str) -> DataFrame:
     return scored.filter(F.col("model") == model).select(
         "customer_id", "prediction_cutoff_date", "split", "probability", "prediction"

@@ -11,7 +11,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from kassa.operators import checks, point_in_time
+from kassa.operators import checks, customer_history, point_in_time
 from kassa.operators.point_in_time import AUDIT_COLUMNS, FEATURE_COLUMNS
 from kassa.plans.inputs import Warehouse
 from kassa.session import prepare_session
@@ -126,6 +126,34 @@ def test_features(shop):
     assert found[1, MAY].latest_feature_return_date is None
 
 
+def test_any_day_as_the_only_cutoff(shop):
+    """On a month start the features are those of the monthly cutoff; a day later one more order is paid."""
+    end = dt.date(2025, 7, 1)
+    monthly = shop.feature_panel(with_label=False).filter(f"prediction_cutoff_date = DATE '{JUNE}'").collect()
+    assert shop.feature_panel(False, point_in_time.LiveCutoff(JUNE, JUNE, end)).collect() == monthly
+    day = dt.date(2025, 5, 2)
+    (found,) = shop.feature_panel(False, point_in_time.LiveCutoff(day, day, end)).collect()
+    assert (found.prediction_cutoff_date, found.orders_lifetime_before_cutoff, found.days_since_last_order) == (day, 3, 17)
+    assert point_in_time.LiveCutoff.of(shop.stg_orders).last_cutoff == end
+
+
+def test_customers_at_every_month_end(shop):
+    found = customer_history.customer_360_history(
+        shop.dim_customers, shop.stg_orders, shop.orders_enriched, shop.stg_payments, shop.stg_returns, shop.order_item_financials
+    ).collect()
+    ends = [dt.date(2025, m, d) for m, d in ((1, 31), (2, 28), (3, 31), (4, 30), (5, 31), (6, 30))]
+    assert sorted((r.customer_id, r.month_end) for r in found) == [(c, end) for c in (1, 2) for end in ends]
+    values = {(r.customer_id, r.month_end): " ".join(map(str, r[5:])) for r in found}
+    nothing = "0 0 0 0.00 0.00 0.00 0.00 0.00 0.00 0.00 None None None 0 0 0 0 0 0.0000"
+    assert {values[2, end] for end in ends} | {values[1, end] for end in ends[:2]} == {nothing}
+    assert [values[1, end] for end in ends[2:]] == [
+        "1 2 0 20.00 2.00 18.00 0.00 18.00 10.00 18.00 2025-03-02 2025-03-02 29 1 1 0 1 0 0.0000",
+        "2 3 0 30.00 2.00 28.00 0.00 28.00 16.00 14.00 2025-03-02 2025-03-20 41 2 1 0 1 0 0.0000",
+        "4 8 2 80.00 2.00 78.00 19.00 59.00 27.00 14.75 2025-03-02 2025-05-03 28 4 1 2 1 2 0.2500",
+        "4 8 3 80.00 2.00 78.00 29.00 49.00 17.00 12.25 2025-03-02 2025-05-03 58 4 1 2 1 3 0.3750",
+    ]
+
+
 def test_leaks_and_wrong_rates_are_found(spark):
     prepare_session(spark)
     columns = ", ".join(f"{c} date" for c in AUDIT_COLUMNS)

@@ -52,3 +52,21 @@ def test_product_performance(shop):
         (JAN, 2, 1, *map(Decimal, ("20.00", "4.00", "8.00", "20.00", "1.0000", "0.5000"))),
         (FEB, 1, 0, *map(Decimal, ("10.00", "0.00", "6.00", "20.00", "0.5000", "0.0000"))),
     ]
+
+
+def test_products_bought_together(spark):
+    """Orders of the products 1 and 2 (twice), 2 and 3, and 3 alone. A second line of a product, an
+    unknown product and a cancelled order change nothing."""
+    prepare_session(spark)
+    bought = [(1, 1), (1, 2), (1, 2), (2, 1), (2, 2), (3, 2), (3, 3), (4, 3), (4, 9), (5, 1), (5, 3)]
+    loaded = "2025-03-01"
+    shop = Warehouse(
+        landed(
+            spark,
+            catalog_products=[{"product_id": p, "loaded": loaded} for p in (1, 2, 3)],
+            shop_orders=[{"order_id": o, "order_status": "cancelled" if o == 5 else " Paid", "loaded": loaded} for o in range(1, 6)],
+            order_lines=[{"order_item_id": i, "order_id": o, "product_id": p, "loaded": loaded} for i, (o, p) in enumerate(bought)],
+        )
+    )
+    pairs = marts.products_bought_together(marts.baskets(shop.stg_orders, shop.stg_order_items, shop.stg_products)).collect()
+    assert sorted((*r[:3], *(round(x, 4) for x in r[3:])) for r in pairs) == [(1, 2, 2, 1.0, 0.6667, 1.3333), (2, 3, 1, 0.3333, 0.5, 0.6667)]
