@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from kassa.functions.columns import as_int, money, normalised, utc_date
 from kassa.operators.constraints import as_loaded, row_checks
+from kassa.operators.staging import staged
 from kassa.sources import schemas as S
-from kassa.sources.landed import Landed
+from kassa.sources.landed import Landed, deleted_keys
 
 CLOSE_DAYS = 3
 
@@ -146,3 +147,49 @@ def month_close_restatement(landed: Landed, close_days: int = CLOSE_DAYS) -> Dat
         money(on(True, revenue), 16).alias("current_revenue"),
     )
     return totals.withColumn("revenue_change", money(F.col("current_revenue") - F.col("reported_revenue"), 16))
+
+
+def _record_periods(events: DataFrame, table: S.LandedTable) -> DataFrame:
+    """Periods of equal values from the rows and deletions (``deleted``) of each key, dated by ``at``."""
+    by_time = Window.partitionBy(table.key).orderBy("at", "deleted")
+    held = events.withColumns({"valid_from": F.col("at"), "valid_to": F.lead("at").over(by_time)})
+    held = held.filter("NOT deleted AND (valid_to IS NULL OR valid_to > valid_from)").drop("at", "deleted")
+    values = sorted(set(table.columns) - {table.key, "updated_at", "_loaded_at"})
+    in_order = Window.partitionBy(table.key).orderBy("valid_from")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    held = held.withColumns({"before": F.lag(F.struct("valid_to", *values)).over(in_order), "end": F.last("valid_to").over(whole)})
+    differs = [F.when(F.col("before").isNotNull() & ~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in values]
+    held = held.withColumn("changed_columns", F.filter(F.array(*differs), lambda c: c.isNotNull()))
+    continues = F.col("before.valid_to").eqNullSafe(F.col("valid_from")) & (F.size("changed_columns") == 0)
+    begun = held.filter(~continues)
+    return begun.withColumn("valid_to", F.coalesce(F.lead("before.valid_to").over(in_order), "end")).drop("before", "end")
+
+
+def _record_events(rows: DataFrame, deletions: DataFrame, table: S.LandedTable) -> DataFrame:
+    landed = staged(rows, table).withColumns({"at": F.col("source_loaded_at"), "deleted": F.lit(False)})
+    gone = deleted_keys(deletions, table).select(table.key, F.col("_loaded_at").alias("at"), F.lit(True).alias("deleted"))
+    return landed.unionByName(gone, allowMissingColumns=True)
+
+
+def record_history(rows: DataFrame, deletions: DataFrame, table: S.LandedTable) -> DataFrame:
+    """The normalised values of every record with the time for which they held (``valid_from``,
+    ``valid_to``, null if they still do) and the ``changed_columns`` since its period before.
+
+    A row that only renews ``updated_at`` or the load time continues a period, which keeps those of
+    its first row. A deletion ends the record, also one loaded together with its latest row, until a
+    later row brings it back.
+    """
+    return _record_periods(_record_events(rows, deletions, table), table)
+
+
+def extend_record_history(stored: DataFrame, rows: DataFrame, deletions: DataFrame, table: S.LandedTable) -> DataFrame:
+    """A stored ``record_history`` with later batches added. Only the records that these touch are
+    worked out again, from their stored periods."""
+    arrived = _record_events(rows, deletions, table)
+    touched = arrived.select(table.key).distinct()
+    known = stored.join(touched, table.key, "left_semi").withColumn("next", F.lead("valid_from").over(Window.partitionBy(table.key).orderBy("valid_from")))
+    begun = known.withColumns({"at": F.col("valid_from"), "deleted": F.lit(False)}).select(*arrived.columns)
+    ended = known.filter("valid_to IS NOT NULL AND (next IS NULL OR next > valid_to)")
+    ended = ended.select(table.key, F.col("valid_to").alias("at"), F.lit(True).alias("deleted"))
+    events = arrived.unionByName(begun).unionByName(ended, allowMissingColumns=True)
+    return stored.join(touched, table.key, "left_anti").unionByName(_record_periods(events, table))

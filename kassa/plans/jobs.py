@@ -6,14 +6,17 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kassa.operators import approximate, checks, constraints, customer_history, drift, history, learning, many_fits, marts, point_in_time
 from kassa.plans import incremental, loads, quality, refresh, training, warehouse
 from kassa.plans.inputs import Warehouse
 from kassa.session import prepare_session, table_path
 from kassa.sources import schemas, tables
+from kassa.sources.landed import read_deletions
 from kassa.streaming import compaction, landing
 from kassa.sources.tables import write_table
 
@@ -257,6 +260,23 @@ def violation_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.violation_history({name: write_table(rows, os.path.join(root, name)) for name, rows in dated.items()})
 
 
+def record_history(spark: SparkSession, folder: str, since: str = loads.DEFAULT_SINCE) -> DataFrame:
+    """Which values every record held and when. The history of each table is written through
+    ``since``, then brought up to date with all later batches; returns the periods of all tables."""
+    landed, deletions = _wh(spark, folder).landed, read_deletions(spark, folder)
+    root, bound = _run_dir(spark, "record_history", folder), F.lit(since).cast("timestamp")
+    earlier, later = landed.loaded_through(since).by_name(), landed.loaded_after(since).by_name()
+    parts = []
+    for t in schemas.LANDED_TABLES:
+        stored = history.record_history(earlier[t.name], deletions.filter(F.col("_loaded_at") <= bound), t)
+        stored = write_table(stored, os.path.join(root, "before", t.name))
+        whole = history.extend_record_history(stored, later[t.name], deletions.filter(F.col("_loaded_at") > bound), t)
+        whole = write_table(whole, os.path.join(root, "history", t.name))
+        key = F.col(t.key).alias("key_value")
+        parts.append(whole.select(F.lit(t.name).alias("table_name"), key, "valid_from", "valid_to", "changed_columns"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def month_close_restatement(spark: SparkSession, folder: str, close_days: int = history.CLOSE_DAYS) -> DataFrame:
     """How far each month's sales have moved since the month was closed."""
     return history.month_close_restatement(_wh(spark, folder).landed, close_days)
@@ -284,6 +304,18 @@ def warehouse_delta_build(
     return after[refresh.CHANGES]
 
 
+def warehouse_deletions(spark: SparkSession, folder: str, as_of: str = marts.DEFAULT_AS_OF) -> DataFrame:
+    """Take records deleted at the source out of the stored warehouse; returns what each model lost.
+
+    The warehouse of an earlier run is taken if there is one, else it is built first. It stays as it
+    is, and each run publishes the remaining rows in a folder of its own.
+    """
+    stored = os.path.join(_state_dir(spark, "warehouse_deletions", folder), as_of)
+    before = tables.read_version(spark, stored) or refresh.store_warehouse(spark, _wh(spark, folder).landed, stored, as_of)
+    after = refresh.remove_deleted(spark, before, read_deletions(spark, folder), _run_dir(spark, "warehouse_deletions", folder), as_of)
+    return after[refresh.CHANGES].select("model", "rows_before", "rows_after", "deleted_rows", "updated_rows")
+
+
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse and grade every check over it."""
     _, report = warehouse.build_warehouse(spark, _wh(spark, folder).landed, _run_dir(spark, "quality", folder))

@@ -62,6 +62,18 @@ def read_table(spark: SparkSession, folder: str, table: S.LandedTable) -> DataFr
     return spark.read.schema(table.schema).parquet(os.path.join(folder, f"{table.name}.parquet"))
 
 
+def read_deletions(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the deletions that the source reported."""
+    return spark.read.schema(S.DELETIONS_SCHEMA).parquet(os.path.join(folder, f"{S.DELETIONS_NAME}.parquet"))
+
+
+def deleted_keys(deletions: DataFrame, table: S.LandedTable) -> DataFrame:
+    """The deletions of one table's records: the key and ``_loaded_at``. Products are never deleted."""
+    if table.key not in deletions.columns:
+        return deletions.select(F.lit(None).cast("long").alias(table.key), "_loaded_at").limit(0)
+    return deletions.filter(F.col(table.key).isNotNull()).select(table.key, "_loaded_at")
+
+
 def read_landed(spark: SparkSession, folder: str) -> Landed:
     """Read the six landed tables of a folder holding ``<table>.parquet`` datasets."""
     return Landed(*[read_table(spark, folder, t) for t in S.LANDED_TABLES])

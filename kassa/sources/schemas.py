@@ -178,3 +178,12 @@ RETURNS = LandedTable(
 # Parents come before children, the order in which a loader applies them.
 LANDED_TABLES: tuple[LandedTable, ...] = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_LINES, PAYMENTS, RETURNS)
 BY_NAME: dict[str, LandedTable] = {t.name: t for t in LANDED_TABLES}
+
+#: Records deleted at the source: each row holds the keys of the records it deletes.
+DELETIONS_NAME = "source_deletions"
+DELETIONS_SCHEMA = _schema(
+    ("deletion_id", T.LongType()),
+    *[(t.key, T.LongType()) for t in (CUSTOMERS, ORDERS, ORDER_LINES, PAYMENTS, RETURNS)],
+    ("deleted_at", _TS),
+    ("_loaded_at", _TS),
+)
