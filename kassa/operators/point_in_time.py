@@ -18,10 +18,10 @@ date" is a ``sequence`` between two month starts, with no join to a calendar.
 The feature panel never expands cutoffs x orders. Lifetime measures are running sums
 (and running maxima) over each customer's cutoffs of events placed at the first cutoff
 where an order or return becomes visible; 30- and 90-day measures expand each order and
-return over the at most four cutoffs whose window contains its order date. All inputs
-are reduced to one row per customer and cutoff with partial aggregation before the
-shuffle, so a customer holding a large share of orders costs no more than the number of
-cutoffs per map task.
+return over the at most four cutoffs whose window contains its order date. Tasks of a
+bounded number of records reduce them to one row per customer and cutoff before they are
+shuffled by customer, so a customer holding a large share of orders costs no more than the
+number of cutoffs per task. Cutoffs at which nothing happened are filled in last.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ from kassa.functions.columns import as_int, date_key, later_of, mean_money, mone
 from kassa.sources.schemas import SOLD_STATUSES
 
 HISTORY_DAYS = 90
+RECENT_DAYS = 30
 HORIZON_DAYS = 30
 FIRST_CUTOFF_MONTHS = 3
 
@@ -332,9 +333,9 @@ def orders_as_of(
     )
 
 
-def _attempt_cutoffs(calendar: CutoffCalendar, stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
-    """Each current attempt at every cutoff whose 90-day window holds its order's date
-    and at which the attempt is already visible."""
+def _recent_attempts(calendar: CutoffCalendar, stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
+    """Each current attempt with the range of days at which it is visible and its order's date
+    lies in the 90-day window."""
     orders = stg_orders.select("order_id", "customer_id", utc_date("ordered_at").alias("order_date"))
     attempts = stg_payments.select(
         "order_id",
@@ -345,20 +346,22 @@ def _attempt_cutoffs(calendar: CutoffCalendar, stg_orders: DataFrame, stg_paymen
     joined = attempts.join(orders, "order_id", "inner")
     if calendar.empty:
         joined = _empty_like(joined)
-    visible = later_of("attempt_date", "attempt_updated_date", "order_date")
-    last_in_window = F.date_add("order_date", HISTORY_DAYS - 1)
     return joined.select(
-        F.explode(calendar.cutoffs_between(visible, last_in_window)).alias("prediction_cutoff_date"),
+        "order_id",
         "customer_id",
         "succeeded",
         "attempt_date",
         "attempt_updated_date",
+        later_of("attempt_date", "attempt_updated_date", "order_date").alias("known_from"),
+        F.date_add("order_date", HISTORY_DAYS - 1).alias("known_until"),
     )
 
 
 def payment_success_rate_90d(calendar: CutoffCalendar, stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
     """Per cutoff and customer: share of successful attempts on orders of the last 90 days."""
-    rows = _attempt_cutoffs(calendar, stg_orders, stg_payments)
+    rows = _recent_attempts(calendar, stg_orders, stg_payments).withColumn(
+        "prediction_cutoff_date", F.explode(calendar.cutoffs_between(F.col("known_from"), F.col("known_until")))
+    )
     agg = rows.groupBy("prediction_cutoff_date", "customer_id").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if("succeeded").alias("successes"),
@@ -374,8 +377,8 @@ def payment_success_rate_90d(calendar: CutoffCalendar, stg_orders: DataFrame, st
     )
 
 
-def label_events(calendar: CutoffCalendar, stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
-    """Distinct (customer, cutoff) pairs with a paid repeat purchase in (c, c + 30].
+def _repeat_purchases(calendar: CutoffCalendar, stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
+    """Each paid order with the range of days c for which it is a purchase in (c, c + 30].
 
     The order is a current sold order dated in the window (lines and update time play no
     part) with a successful attempt visible by c + 30, however early.
@@ -386,33 +389,33 @@ def label_events(calendar: CutoffCalendar, stg_orders: DataFrame, stg_payments:
     paid = sold.join(first_paid_dates(stg_payments), "order_id", "inner")
     if calendar.empty:
         paid = _empty_like(paid)
-    lo = F.date_sub(later_of("order_date", "paid_visible_date"), HORIZON_DAYS)
-    hi = F.date_sub("order_date", 1)
+    return paid.select(
+        "order_id",
+        "customer_id",
+        F.date_sub(later_of("order_date", "paid_visible_date"), HORIZON_DAYS).alias("known_from"),
+        F.date_sub("order_date", 1).alias("known_until"),
+    )
+
+
+def label_events(calendar: CutoffCalendar, stg_orders: DataFrame, stg_payments: DataFrame) -> DataFrame:
+    """Distinct (customer, cutoff) pairs with a paid repeat purchase in (c, c + 30]."""
+    cutoffs = calendar.cutoffs_between(F.col("known_from"), F.col("known_until"))
     return (
-        paid.select(
-            "customer_id", F.explode(calendar.cutoffs_between(lo, hi)).alias("prediction_cutoff_date")
-        ).distinct()
-    )
-
-
-_PANEL_SUMS = (
-    "d_orders",
-    "d_revenue",
-    "d_discounted",
-    "w30_orders",
-    "w30_units",
-    "w30_revenue",
-    "w90_orders",
-    "w90_units",
-    "w90_revenue",
-    "w90_discounted",
-    "w90_returned",
-    "pay_attempts",
-    "pay_successes",
-    "label",
-    "grid",
-)
-_PANEL_MAXES = (
+        _repeat_purchases(calendar, stg_orders, stg_payments)
+        .select("customer_id", F.explode(cutoffs).alias("prediction_cutoff_date"))
+        .distinct()
+    )
+
+
+#: Orders, returns and payment attempts that one task expands into cutoffs.
+RECORDS_PER_TASK = 250_000
+
+_RECORD_DATES = (
+    "known_from",
+    "known_until",
+    "first_cutoff",
+    "last_cutoff_30d",
+    "last_cutoff_90d",
     "order_date",
     "order_updated_date",
     "returned_date",
@@ -420,14 +423,47 @@ _PANEL_MAXES = (
     "attempt_date",
     "attempt_updated_date",
 )
-
-
-def _panel_select(df: DataFrame, customer: str, cutoff: str, **values: str) -> DataFrame:
-    """Rows of the panel union: key columns, then every additive and maximum measure
-    (SQL expressions over ``df``; absent measures are null)."""
-    exprs = [f"{customer} AS customer_id", f"{cutoff} AS prediction_cutoff_date"]
-    exprs += [f"CAST({values.get(n, 'NULL')} AS DECIMAL(20,2)) AS {n}" for n in _PANEL_SUMS]
-    exprs += [f"CAST({values.get(n, 'NULL')} AS DATE) AS {n}" for n in _PANEL_MAXES]
+_RECORD_COUNTS = ("orders", "units", "discounted", "returned", "attempts", "successes", "label")
+
+_WHEN_FIRST_KNOWN = "prediction_cutoff_date = first_cutoff"
+_WITHIN_30D = "prediction_cutoff_date <= last_cutoff_30d"
+_WITHIN_90D = "prediction_cutoff_date <= last_cutoff_90d"
+
+#: Measures of one customer and cutoff that hold at this cutoff only.
+_RECENT = {
+    "w30_orders": f"sum(CASE WHEN {_WITHIN_30D} THEN orders END)",
+    "w30_units": f"sum(CASE WHEN {_WITHIN_30D} THEN units END)",
+    "w30_revenue": f"sum(CASE WHEN {_WITHIN_30D} THEN revenue END)",
+    "w90_orders": f"sum(CASE WHEN {_WITHIN_90D} THEN orders END)",
+    "w90_units": f"sum(CASE WHEN {_WITHIN_90D} THEN units END)",
+    "w90_revenue": f"sum(CASE WHEN {_WITHIN_90D} THEN revenue END)",
+    "w90_discounted": f"sum(CASE WHEN {_WITHIN_90D} THEN discounted END)",
+    "w90_returned": f"sum(CASE WHEN {_WITHIN_90D} THEN returned END)",
+    "pay_attempts": "sum(attempts)",
+    "pay_successes": "sum(successes)",
+    "label": "sum(label)",
+    "attempt_date": "max(attempt_date)",
+    "attempt_updated_date": "max(attempt_updated_date)",
+}
+#: Measures that add up over the customer's cutoffs, and how.
+_LIFETIME = {
+    "life_orders": ("sum", f"sum(CASE WHEN {_WHEN_FIRST_KNOWN} THEN orders END)"),
+    "life_revenue": ("sum", f"sum(CASE WHEN {_WHEN_FIRST_KNOWN} THEN revenue END)"),
+    "life_discounted": ("sum", f"sum(CASE WHEN {_WHEN_FIRST_KNOWN} THEN discounted END)"),
+    "life_order_date": ("max", "max(order_date)"),
+    "life_order_updated_date": ("max", "max(order_updated_date)"),
+    "life_returned_date": ("max", "max(returned_date)"),
+    "life_return_updated_date": ("max", "max(return_updated_date)"),
+}
+
+
+def _record_select(df: DataFrame, **values: str) -> DataFrame:
+    """Rows of the panel union: one per order, return, attempt or labelled order, with the
+    cutoffs it counts at as a range and its measures (SQL expressions over ``df``; absent
+    ones are null)."""
+    exprs = ["order_id", "customer_id", f"CAST({values.get('revenue', 'NULL')} AS DECIMAL(20,2)) AS revenue"]
+    exprs += [f"CAST({values.get(n, 'NULL')} AS BIGINT) AS {n}" for n in _RECORD_COUNTS]
+    exprs += [f"CAST({values.get(n, 'NULL')} AS DATE) AS {n}" for n in _RECORD_DATES]
     return df.selectExpr(*exprs)
 
 
@@ -447,101 +483,76 @@ def feature_panel(
     )
     if calendar.empty:
         admitted = _empty_like(admitted)
-    admitted = admitted.filter(F.col("first_cutoff") <= calendar.lit_last())
-    discounted = "CASE WHEN discount_amount > 0 THEN 1 ELSE 0 END"
-
-    # Lifetime events: an order enters at the first cutoff where it is admitted.
-    order_events = _panel_select(
-        admitted, "customer_id", "first_cutoff",
-        d_orders="1", d_revenue="net_sales", d_discounted=discounted,
+    admitted = admitted.filter(F.col("first_cutoff") <= calendar.lit_last()).withColumns(
+        {
+            "last_cutoff_30d": F.date_add("order_date", RECENT_DAYS - 1),
+            "last_cutoff_90d": F.coalesce(F.date_add("order_date", HISTORY_DAYS - 1), calendar.lit_last()),
+        }
+    )
+    windows = {n: n for n in ("first_cutoff", "last_cutoff_30d", "last_cutoff_90d")}
+    windows |= {"known_from": "first_cutoff", "known_until": "greatest(first_cutoff, last_cutoff_90d)"}
+
+    # An order enters at the first cutoff where it is admitted and counts as recent while its
+    # date lies in the window, at most four cutoffs.
+    order_records = _record_select(
+        admitted, **windows,
+        orders="1", units="units", revenue="net_sales", discounted="CASE WHEN discount_amount > 0 THEN 1 ELSE 0 END",
         order_date="order_date", order_updated_date="order_updated_date",
     )
 
     # A return on an admitted order lowers revenue from the first cutoff where both are known.
     returns = returns_of_orders(stg_returns, line_financials).join(
-        admitted.select("order_id", "customer_id", "order_date", "first_cutoff"), "order_id", "inner"
+        admitted.select("order_id", "customer_id", *[n for n in windows if n in admitted.columns]), "order_id", "inner"
     )
     returns = returns.withColumn(
-        "effective_cutoff", F.greatest(F.col("first_cutoff"), calendar.next_cutoff(F.col("return_visible_date")))
-    ).filter(F.col("effective_cutoff") <= calendar.lit_last())
-    return_events = _panel_select(
-        returns, "customer_id", "effective_cutoff",
-        d_revenue="-refund_amount", returned_date="returned_date", return_updated_date="return_updated_date",
-    )
-
-    # Window measures: each order (and return) at the cutoffs whose 90-day window holds
-    # the order date, at most four of them.
-    in_90 = F.date_add("order_date", HISTORY_DAYS - 1)
-    in_30 = f"cutoff <= date_add(order_date, {HORIZON_DAYS - 1})"
-    order_windows = admitted.select(
-        "customer_id", "order_date", "units", "net_sales", "discount_amount",
-        F.explode(calendar.cutoffs_between(F.col("first_cutoff"), in_90)).alias("cutoff"),
-    )
-    order_window_rows = _panel_select(
-        order_windows, "customer_id", "cutoff",
-        w30_orders=f"CASE WHEN {in_30} THEN 1 END",
-        w30_units=f"CASE WHEN {in_30} THEN units END",
-        w30_revenue=f"CASE WHEN {in_30} THEN net_sales END",
-        w90_orders="1", w90_units="units", w90_revenue="net_sales", w90_discounted=discounted,
-    )
-    return_windows = returns.select(
-        "customer_id", "order_date", "return_quantity", "refund_amount",
-        F.explode(calendar.cutoffs_between(F.col("effective_cutoff"), in_90)).alias("cutoff"),
-    )
-    return_window_rows = _panel_select(
-        return_windows, "customer_id", "cutoff",
-        w30_revenue=f"CASE WHEN {in_30} THEN -refund_amount END",
-        w90_revenue="-refund_amount", w90_returned="return_quantity",
+        "first_cutoff", F.greatest(F.col("first_cutoff"), calendar.next_cutoff(F.col("return_visible_date")))
+    ).filter(F.col("first_cutoff") <= calendar.lit_last())
+    return_records = _record_select(
+        returns, **windows,
+        revenue="-refund_amount", returned="return_quantity",
+        returned_date="returned_date", return_updated_date="return_updated_date",
     )
 
     # Payment attempts of the last 90 days.
-    attempt_rows = _panel_select(
-        _attempt_cutoffs(calendar, stg_orders, stg_payments), "customer_id", "prediction_cutoff_date",
-        pay_attempts="1", pay_successes="CASE WHEN succeeded THEN 1 ELSE 0 END",
+    attempt_records = _record_select(
+        _recent_attempts(calendar, stg_orders, stg_payments), known_from="known_from", known_until="known_until",
+        attempts="1", successes="CASE WHEN succeeded THEN 1 ELSE 0 END",
         attempt_date="attempt_date", attempt_updated_date="attempt_updated_date",
     )
 
-    # One grid row per customer and cutoff from its first admitted order on.
-    firsts = admitted.groupBy("customer_id").agg(F.min("first_cutoff").alias("first_cutoff"))
-    grid = _panel_select(
-        firsts.select("customer_id", F.explode(calendar.cutoffs_between(F.col("first_cutoff"))).alias("cutoff")),
-        "customer_id", "cutoff", grid="1",
-    )
-
-    parts = [grid, order_events, return_events, order_window_rows, return_window_rows, attempt_rows]
+    records = order_records.unionByName(return_records).unionByName(attempt_records)
     if with_label:
-        parts.append(
-            _panel_select(
-                label_events(calendar, stg_orders, stg_payments), "customer_id", "prediction_cutoff_date", label="1"
-            )
-        )
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-
-    cells = rows.groupBy("customer_id", "prediction_cutoff_date").agg(
-        *[F.sum(c).alias(c) for c in _PANEL_SUMS], *[F.max(c).alias(c) for c in _PANEL_MAXES]
-    )
-    history = Window.partitionBy("customer_id").orderBy("prediction_cutoff_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+        labelled = _repeat_purchases(calendar, stg_orders, stg_payments)
+        records = records.unionByName(_record_select(labelled, known_from="known_from", known_until="known_until", label="1"))
+
+    # Each task collects the cutoffs of a bounded number of records, however small the
+    # records are when stored, so its memory does not grow with the tables.
+    found = sum(df.count() for df in (orders_enriched, stg_payments, stg_returns))
+    tasks = max(records.sparkSession.sparkContext.defaultParallelism, -(-found // RECORDS_PER_TASK))
+    cells = (
+        records.repartition(tasks, "order_id")
+        .withColumn("prediction_cutoff_date", F.explode(calendar.cutoffs_between(F.col("known_from"), F.col("known_until"))))
+        .groupBy("customer_id", "prediction_cutoff_date")
+        .agg(*[F.expr(e).alias(n) for n, e in _RECENT.items()], *[F.expr(e).alias(n) for n, (_, e) in _LIFETIME.items()])
+    )
+    by_cutoff = Window.partitionBy("customer_id").orderBy("prediction_cutoff_date")
+    history = by_cutoff.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = cells.select(
         "customer_id",
-        "prediction_cutoff_date",
-        *[F.col(c) for c in _PANEL_SUMS if c.startswith(("w30", "w90", "pay", "label", "grid"))],
-        F.col("attempt_date"),
-        F.col("attempt_updated_date"),
-        F.sum("d_orders").over(history).alias("life_orders"),
-        F.sum("d_revenue").over(history).alias("life_revenue"),
-        F.sum("d_discounted").over(history).alias("life_discounted"),
-        F.max("order_date").over(history).alias("life_order_date"),
-        F.max("order_updated_date").over(history).alias("life_order_updated_date"),
-        F.max("returned_date").over(history).alias("life_returned_date"),
-        F.max("return_updated_date").over(history).alias("life_return_updated_date"),
-    ).filter(F.col("grid") > 0)
-
+        F.col("prediction_cutoff_date").alias("changed_at"),
+        F.add_months(F.lead("prediction_cutoff_date").over(by_cutoff), -1).alias("unchanged_until"),
+        *_RECENT,
+        *[getattr(F, how)(n).over(history).alias(n) for n, (how, _) in _LIFETIME.items()],
+    ).filter(F.col("life_orders") > 0)
+
+    # From its first admitted order on a customer has a row at every cutoff. Where nothing was
+    # recorded, lifetime measures stay as they were and recent ones are empty.
     customers = dim_customers.select("customer_id", utc_date("created_at").alias("created_date"))
-    panel = running.join(customers, "customer_id", "inner")
+    panel = running.join(customers, "customer_id", "inner").withColumn(
+        "prediction_cutoff_date", F.explode(calendar.cutoffs_between(F.col("changed_at"), F.col("unchanged_until")))
+    )
+    recorded = F.col("prediction_cutoff_date") == F.col("changed_at")
+    panel = panel.withColumns({n: F.when(recorded, F.col(n)) for n in _RECENT})
     c = F.col("prediction_cutoff_date")
     zero = F.lit(0)
     w90_orders = F.coalesce(F.col("w90_orders"), zero)

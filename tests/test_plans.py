@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import re
 
 import pytest
 
@@ -76,3 +77,16 @@ def test_short_history_gives_no_cutoffs(spark):
     cutoffs = point_in_time.prediction_cutoffs(orders)
     assert cutoffs.count() == 0
     assert point_in_time.CutoffCalendar.of(cutoffs).empty
+
+
+def test_cutoffs_are_collected_in_tasks_of_a_bounded_number_of_records(spark, sf0001, monkeypatch):
+    expected = sorted(jobs.training_dataset_frame(spark, sf0001).collect())
+    shop = jobs._stored(spark, sf0001, "bounded_tasks")
+    records = shop.orders_enriched.count() + shop.stg_payments.count() + shop.stg_returns.count()
+    monkeypatch.setattr(point_in_time, "RECORDS_PER_TASK", 50)
+    panel = shop.feature_panel(with_label=True)
+    tasks = -(-records // 50)
+    assert tasks > spark.sparkContext.defaultParallelism
+    exchange = re.search(r"hashpartitioning\(order_id#\d+L?, (\d+)\), REPARTITION_BY_NUM", plan_text(panel))
+    assert exchange and int(exchange[1]) == tasks
+    assert sorted(panel.collect()) == expected
