@@ -11,13 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa.llm.bpe import Encoder
+from kassa.llm.texts import portions
 
 #: Token ids that a worker turns into text at once.
-DECODED_AT_ONCE = 2_000_000
+DECODED_AT_ONCE = 500_000
 
 
 def encoder(spark, tokenizer: str):
-    """A function of a text column that gives its token ids (array of int, never null)."""
+    """A function of a text column that gives its token ids (array of int, never null). Ids are
+    passed on portion by portion, so that a worker never holds those of a whole batch."""
     with open(tokenizer, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
 
@@ -25,34 +27,36 @@ def encoder(spark, tokenizer: str):
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder.of(definition.value)
         for texts in batches:
-            encoded = encoder.ids(texts.to_pylist())
-            ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), dtype="<i4")))
+            for part in portions(text.as_py() for text in texts):
+                encoded = encoder.ids(part)
+                ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), dtype="<i4")))
         encoder.forget()
+        pa.default_memory_pool().release_unused()
 
     return token_ids
 
 
 def decoder(spark, tokenizer: str):
     """A function of a column of token ids that gives their text: the vocabulary's tokens,
-    joined by a blank, as a tokenizer file without a decoder states them."""
+    joined by a blank, as a tokenizer file without a decoder states them. Texts are passed on
+    part by part."""
     with open(tokenizer, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
 
     @F.arrow_udf("string")
-    def decoded(ids: pa.Array) -> pa.Array:
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array(Encoder.of(definition.value).vocabulary.tokens)
-        texts, start = [], 0
-        sizes = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
-        while start < len(ids):
-            before = sizes[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(sizes, before + DECODED_AT_ONCE, side="right")))
-            part = ids.slice(start, end - start)
-            offsets = np.r_[0, sizes[start:end] - before].astype(np.int32)
-            words = pa.ListArray.from_arrays(pa.array(offsets), tokens.take(part.flatten()))
-            texts.append(pc.binary_join(words, " "))
-            start = end
-        return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
+        for ids in batches:
+            start, sizes = 0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+            while start < len(ids):
+                before = sizes[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(sizes, before + DECODED_AT_ONCE, side="right")))
+                offsets = np.r_[0, sizes[start:end] - before].astype(np.int32)
+                words = pa.ListArray.from_arrays(pa.array(offsets), tokens.take(ids.slice(start, end - start).flatten()))
+                yield pc.binary_join(words, " ")
+                start = end
+        pa.default_memory_pool().release_unused()
 
     return decoded
 

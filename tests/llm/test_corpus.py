@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -66,6 +67,15 @@ def test_tokens_equal_the_library_s(spark, texts, name):
             assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_workers_pass_ids_and_texts_on_in_parts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = [prose(k, 150_000) for k in range(3)]
+    ids = list(word_encoding.encoder(spark, path).func(iter([pa.array(texts)])))
+    assert [len(part) for part in ids] == [1, 1, 1]
+    decoded = list(word_encoding.decoder(spark, path).func(iter([pa.concat_arrays(ids)])))
+    assert [len(part) for part in decoded] == [1, 1, 1]
+
+
 @pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80), (2, 50)])
 def test_components_equal_brute_force(spark, texts, words, percent):
     def shingles(text):
