@@ -168,7 +168,7 @@ def _search(docs: DataFrame, sent) -> DataFrame:
         ids, items = sent.value
         for batch in batches:
             docs, rows = batch.column("doc_id").to_pylist(), []
-            texts = (t for part in portions(batch.column("text").to_pylist()) for t in part)
+            texts = (t for part in portions(batch.column("text")) for t in part)
             for doc_id, text in zip(docs, texts, strict=True):
                 raw = folded(text)
                 for item, start, stop, edits in items.search(raw):

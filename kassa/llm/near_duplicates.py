@@ -17,6 +17,8 @@ found, so the components are exact; links inside one need not be listed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 
 from kassa.llm.components import components
 from kassa.llm.hashing import mixed, shingle_hashes
-from kassa.llm.texts import portions, stored
+from kassa.llm.texts import portions, released, stored
 
 #: Shingles known by more than this many occurrences count as frequent, up to MOST_FREQUENT
 #: of them; the table of frequent shingles is sent to every task (24 MB at most).
@@ -46,23 +48,28 @@ def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
     spark = docs.sparkSession
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
-        tokens = np.sort(np.concatenate(held))
-        parts = np.split(tokens, np.searchsorted(tokens, [(k << 32) // ranges for k in range(1, ranges)]))
-        filled = [(k, np.diff(p, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()) for k, p in enumerate(parts) if len(p)]
-        return pa.RecordBatch.from_arrays([pa.array([k for k, _ in filled], pa.int32()), pa.array([p for _, p in filled], pa.binary())], names=["range", "tokens"])
+    def packed(tokens: np.ndarray) -> Iterator[pa.RecordBatch]:
+        tokens.sort()
+        for k, part in enumerate(np.split(tokens, np.searchsorted(tokens, [(k << 32) // ranges for k in range(1, ranges)]))):
+            if len(part):
+                sent = np.diff(part, prepend=np.uint32(0)).view(np.uint8).reshape(-1, 4).T.tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([sent], pa.binary())], names=["range", "tokens"])
 
     def count_here(batches):
-        held, n = [], 0
+        held, n = np.empty(COUNTED_AT_ONCE, np.uint32), 0
         for batch in batches:
-            for part in portions(batch.column("text").to_pylist()):
-                held.append((shingle_hashes(part, words)[0] >> np.uint64(32)).astype(np.uint32))
-                n += len(held[-1])
-                if n > COUNTED_AT_ONCE:
-                    yield packed(held)
-                    held, n = [], 0
-        if n:
-            yield packed(held)
+            for part in portions(batch.column("text")):
+                tokens = (shingle_hashes(part, words)[0] >> np.uint64(32)).astype(np.uint32)
+                while len(tokens):
+                    taken = tokens[: len(held) - n]
+                    held[n : n + len(taken)] = taken
+                    n, tokens = n + len(taken), tokens[len(taken) :]
+                    if n == len(held):
+                        yield from packed(held)
+                        n = 0
+        yield from packed(held[:n])
+        del held
+        released()
 
     def count_range(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(p, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel() for p in table.column("tokens").to_pylist()]
@@ -124,7 +131,7 @@ def sketches(docs: DataFrame, sets: ShingleSets, percent: int) -> DataFrame:
     def sketch(batches):
         for batch in batches:
             ids, done = [batch.column(c) for c in ("doc_id", "text_key")], 0
-            for part in portions(batch.column("text").to_pylist()):
+            for part in portions(batch.column("text")):
                 keys, edges = sets(part)
                 n = np.diff(edges)
                 rare = np.add.reduceat(np.r_[keys < 2**56, False].astype(np.int64), edges[:-1]) * (n > 0)
@@ -142,6 +149,7 @@ def sketches(docs: DataFrame, sets: ShingleSets, percent: int) -> DataFrame:
                     names=["doc_id", "text_key", "size", "node", "grp", "prefix"],
                 )
                 done = end
+        released()
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     return rows.mapInArrow(sketch, "doc_id long, text_key long, size long, node long, grp long, prefix array<long>")
@@ -162,10 +170,11 @@ def linked(pairs: DataFrame, docs: DataFrame, sketched: DataFrame, sets: Shingle
 
     def whole(batches):
         for batch in batches:
-            for part in portions(batch.column("text").to_pylist()):
+            for part in portions(batch.column("text")):
                 found, edges = sets(part)
                 lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(found.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(_identities(found, edges).view(np.int64)), lists], names=["node", "set"])
+        released()
 
     one, other = (texts.filter(F.col("sides").bitwiseAND(side) > 0).mapInArrow(whole, "node long, set array<long>") for side in (F.lit(1), F.lit(2)))
     both = pairs.join(one.toDF("a", "set_a"), "a").join(other.toDF("b", "set_b"), "b")

@@ -142,7 +142,7 @@ def train(docs: DataFrame) -> np.ndarray:
 
     def count(batches):
         for batch in batches:
-            found = Counter((v, f) for part in portions(batch.column("text").to_pylist()) for t in part for _, _, v, f in candidates(t))
+            found = Counter((v, f) for part in portions(batch.column("text")) for t in part for _, _, v, f in candidates(t))
             columns = ([v for v, _ in found], [f for _, f in found], [*found.values()])
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()), strict=True)], names=["votes", "features", "n"])
 

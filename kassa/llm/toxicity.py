@@ -9,6 +9,8 @@ task. A score depends on the text alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from kassa.llm.hashing import PUNCTUATION, mixed, word_hashes
-from kassa.llm.texts import portions
+from kassa.llm.texts import portions, released
 
 BITS = 20
 STEM = 5
@@ -83,9 +85,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarra
 
     def as_features(batches):
         for batch in batches:
-            texts, ids, toxic = (batch.column(c).to_pylist() for c in ("text", "doc_id", "toxic"))
+            ids, toxic = (batch.column(c).to_pylist() for c in ("doc_id", "toxic"))
             done = 0
-            for part in portions(texts):
+            for part in portions(batch.column("text")):
                 found, owner = features(part)
                 distinct = np.unique((owner << BITS) | found)
                 rows = np.split((distinct & (2**BITS - 1)).astype("<i4"), np.searchsorted(distinct >> BITS, np.arange(1, len(part))))
@@ -93,6 +95,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarra
                 columns = [ids[done:end], toxic[done:end], [r.tobytes() for r in rows]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.float64(), pa.binary()), strict=True)], names=["doc_id", "toxic", "row"])
                 done = end
+        released()
 
     def as_weights(batches):
         # Each row is an array of its own, so that ``fit`` can replace one after the other.
@@ -104,6 +107,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarra
         weights = fit(rows, labels)
         kept = np.flatnonzero(weights)
         yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(weights[kept])], names=["feature", "weight"])
+        del rows, place, order, labels, weights
+        released()
 
     rows = texts.mapInArrow(as_features, "doc_id long, toxic double, row binary")
     found = rows.repartition(1).mapInArrow(as_weights, "feature long, weight double").toPandas()
@@ -117,15 +122,16 @@ def scorer(spark, weights: np.ndarray):
     sent = spark.sparkContext.broadcast(weights)
 
     @F.arrow_udf(DoubleType())
-    def score(texts: pa.Array) -> pa.Array:
-        weights, scores = sent.value, []
-        for part in portions(texts.to_pylist()):
-            found, owner = features(part)
-            counts = np.flatnonzero(weights[found])
-            distinct = np.unique((owner[counts] << BITS) | found[counts])
-            total = np.bincount(distinct >> BITS, weights[distinct & (2**BITS - 1)], minlength=len(part))
-            scores.append(1 / (1 + np.exp(-np.clip(total + weights[-1], -35, 35))))
-        return pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        weights = sent.value
+        for texts in batches:
+            for part in portions(texts):
+                found, owner = features(part)
+                counts = np.flatnonzero(weights[found])
+                distinct = np.unique((owner[counts] << BITS) | found[counts])
+                total = np.bincount(distinct >> BITS, weights[distinct & (2**BITS - 1)], minlength=len(part))
+                yield pa.array(1 / (1 + np.exp(-np.clip(total + weights[-1], -35, 35))), pa.float64())
+        released()
 
     return score
 

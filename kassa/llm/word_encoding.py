@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kassa.llm.bpe import Encoder
-from kassa.llm.texts import portions
+from kassa.llm.texts import portions, released
 
 #: Token ids that a worker turns into text at once.
 DECODED_AT_ONCE = 500_000
@@ -27,12 +27,12 @@ def encoder(spark, tokenizer: str):
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder.of(definition.value)
         for texts in batches:
-            for part in portions(text.as_py() for text in texts):
+            for part in portions(texts):
                 encoded = encoder.ids(part)
                 ends = np.cumsum([0, *(len(x) // 4 for x in encoded)], dtype=np.int32)
                 yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(encoded), dtype="<i4")))
         encoder.forget()
-        pa.default_memory_pool().release_unused()
+        released()
 
     return token_ids
 
@@ -56,7 +56,7 @@ def decoder(spark, tokenizer: str):
                 words = pa.ListArray.from_arrays(pa.array(offsets), tokens.take(ids.slice(start, end - start).flatten()))
                 yield pc.binary_join(words, " ")
                 start = end
-        pa.default_memory_pool().release_unused()
+        released()
 
     return decoded
 
