@@ -2,9 +2,8 @@
 
 A tokenizer file of the ``tokenizers`` library (JSON, model type BPE over byte symbols)
 is read into sorted arrays. The symbols of all words to encode lie in one flat array; each
-round looks every neighbouring pair up by binary search over the sorted pair keys, finds
-each word's lowest rank and joins all its occurrences. Words that have no known pair left
-drop out, so the rounds shrink quickly. A word of more than ``LONG_WORD`` symbols would
+round looks the new neighbouring pairs up by a hash, finds each word's lowest rank and joins
+all its occurrences. Words that have no known pair left drop out, so the rounds shrink quickly. A word of more than ``LONG_WORD`` symbols would
 need many rounds over its whole length; it is merged with a heap instead, which gives the
 same tokens.
 
@@ -27,28 +26,38 @@ from kassa.llm.texts import portions
 LONG_WORD = 400
 #: Words that a worker keeps before it starts afresh; about 40 MB at most.
 KEPT_WORDS = 200_000
+#: Pairs are found by slots; those that share one, by binary search.
+SLOT_BITS = 19
 NO_RANK = np.iinfo(np.int64).max
 
-#: How the two families of files cut a text into words, and the same rules in classes that
-#: the standard library matches three times as fast.
+#: How the two families of files cut a text into words.
 BYTE_LEVEL_WORDS = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-FAST_BYTE_LEVEL_WORDS = r" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"
 LOWER_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
-FAST_LOWER_WORDS = r"[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d|\d|(?:[^\s\w]|_)+"
+#: The same rules for the standard library, which matches them several times as fast once letters
+#: (L), numbers (N) and white space (S) are listed. The commonest words come first.
+LISTED_BYTE_LEVEL_WORDS = " [L]+|[L]+|'s|'t|'re|'ve|'m|'ll|'d| [N]+|[N]+| [^SLN]+|[^SLN]+|[S]+(?![^S])|[S]+"
+LISTED_LOWER_WORDS = "[L]+|'s|'t|'re|'ve|'m|'ll|'d|[N]|[^SLN]+"
 #: The pattern by which word-end vocabularies cut texts, as their files state it.
 LOWER_WORDS_STATED = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
-def unlike() -> re.Pattern[str]:
-    """Characters that the fast classes place elsewhere: numbers that are no decimal digits
-    (fractions, Roman numerals) and control characters that only Python takes for space.
-    Rare planes are all named: a short list of classes keeps the search fast."""
-    chars = map(chr, range(0x10000))
-    numbers = "".join(c for c in chars if c.isnumeric() and not c.isdecimal() and not c.isalpha())
-    return re.compile(f"[\x1c-\x1f{numbers}\U00010000-\U0010ffff]")
+#: Characters that are not listed.
+RARE_PLANES = re.compile("[\U00010000-\U0010ffff]")
+
+
+def listed(pattern: str) -> re.Pattern[str]:
+    """A pattern with the characters of its classes L, N and S written out, but for the rare planes."""
+    chars = "".join(map(chr, range(0x10000)))
+
+    def ranges(members: str) -> str:
+        runs = (m.group() for m in regex.finditer(members, chars))
+        return "".join(f"{re.escape(r[0])}-{re.escape(r[-1])}" for r in runs)
+
+    classes = {"L": ranges(r"\p{L}+"), "N": ranges(r"\p{N}+"), "S": ranges(r"\p{White_Space}+")}
+    return re.compile(re.sub("[LNS]", lambda m: classes[m.group()], pattern))
 
 
 def byte_symbols() -> list[str]:
@@ -85,16 +94,20 @@ class Vocabulary:
         keys = (left << 32) | right
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks, self.merged = keys[order], order.astype(np.int64), merged[order]
+        slots = _slots(self.keys)
+        self.slots = np.zeros(2**SLOT_BITS, dtype=np.int32)
+        self.slots[slots] = np.arange(len(keys))
+        self.crowded = np.bincount(slots, minlength=2**SLOT_BITS) > 1
         if parsed["normalizer"]:
             split = next(p for p in parsed["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
             if split["pattern"]["Regex"] != LOWER_WORDS_STATED:
                 raise ValueError("the file cuts texts into words by a pattern that is not known here")
             self.normalize: Callable[[str], str] = _composed_lower
-            exact, fast = LOWER_WORDS, FAST_LOWER_WORDS
+            exact, fast = LOWER_WORDS, LISTED_LOWER_WORDS
         else:
             self.normalize = str
-            exact, fast = BYTE_LEVEL_WORDS, FAST_BYTE_LEVEL_WORDS
-        self.exact, self.fast, self.unlike = regex.compile(exact), re.compile(fast), unlike()
+            exact, fast = BYTE_LEVEL_WORDS, LISTED_BYTE_LEVEL_WORDS
+        self.exact, self.fast = regex.compile(exact), listed(fast)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def words(self, text: str) -> list[str]:
@@ -107,12 +120,15 @@ class Vocabulary:
         return found
 
     def _cut(self, text: str) -> list[str]:
-        return (self.exact if self.unlike.search(text) else self.fast).findall(text)
+        return (self.fast if text.isascii() or not RARE_PLANES.search(text) else self.exact).findall(text)
 
     def pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and joined token of each pair; rank ``NO_RANK`` where no merge is known."""
         keys = (left << 32) | right
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        slots = _slots(keys)
+        at = self.slots[slots]
+        unsure = np.flatnonzero(self.crowded[slots])
+        at[unsure] = np.minimum(np.searchsorted(self.keys, keys[unsure]), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.ranks[at], NO_RANK), self.merged[at]
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -211,6 +227,11 @@ class Vocabulary:
         return [texts[k] for k in np.flatnonzero((counts == 1) & (ids[np.minimum(first, len(ids) - 1)] == np.array(own)))]
 
 
+def _slots(keys: np.ndarray) -> np.ndarray:
+    """A slot for each pair key; few keys share one."""
+    return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
 def _composed_lower(text: str) -> str:
     """NFC and lower case character by character: a final sigma is no special case."""
     if not text.isascii():
@@ -252,11 +273,11 @@ class Encoder:
 
     def _ids_of(self, texts: list[str]) -> list[bytes]:
         words = [self.vocabulary.words(t) for t in texts]
+        met = set().union(*words)
         if len(self._ids) > KEPT_WORDS:
-            self._ids = {}
-        if not self._ids:
-            self._ids = {s: np.int32(i).tobytes() for s, i in self.vocabulary.special.items()}
-        missing = list(set().union(*words) - self._ids.keys())
+            self._ids = {w: self._ids[w] for w in met & self._ids.keys()}
+        self._ids |= {s: np.int32(i).tobytes() for s, i in self.vocabulary.special.items()}
+        missing = list(met - self._ids.keys())
         if missing:
             ids, counts = self.vocabulary.encode_words(missing)
             raw, ends = ids.astype("<i4").tobytes(), (4 * np.cumsum(counts)).tolist()

@@ -28,9 +28,9 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kassa.llm.bpe import BYTE_LEVEL_WORDS, FAST_BYTE_LEVEL_WORDS, unlike
+from kassa.llm.bpe import BYTE_LEVEL_WORDS, LISTED_BYTE_LEVEL_WORDS, RARE_PLANES, listed
 
-_EXACT, _FAST, _UNLIKE = regex.compile(BYTE_LEVEL_WORDS), re.compile(FAST_BYTE_LEVEL_WORDS), unlike()
+_EXACT, _FAST = regex.compile(BYTE_LEVEL_WORDS), listed(LISTED_BYTE_LEVEL_WORDS)
 
 #: States that a task keeps (about 0.3 KB each), and words whose tokens it keeps.
 KEPT_STATES = 250_000
@@ -207,7 +207,7 @@ class _Words(dict):
 
 def words(text: str) -> list[str]:
     """The words of a text, which are encoded separately."""
-    return (_EXACT if _UNLIKE.search(text) else _FAST).findall(text)
+    return (_FAST if text.isascii() or not RARE_PLANES.search(text) else _EXACT).findall(text)
 
 
 def decode(parts: Iterable[pa.Array], tokens: pa.Array) -> Iterator[str]:
