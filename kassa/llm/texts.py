@@ -11,17 +11,26 @@ from pyspark.sql import DataFrame
 
 #: Characters that a worker handles at once.
 PORTION = 1_000_000
+#: Whether Spark deletes the shuffle files of a frame planned under this setting once it has run.
+SHUFFLES_GO = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so that a lost executor costs no
-    recomputation of what came before. Only a local session may go without that setting."""
+    recomputation of what came before. Shuffled data that led to it is deleted at once, not when
+    the session next collects garbage. Only a local session may go without that folder."""
     context = df.sparkSession.sparkContext
     if not context.getCheckpointDir():
         if not context.master.startswith("local") or context.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="kassa-checkpoints-"))
-    return df.checkpoint()
+    conf, before = df.sparkSession.conf, df.sparkSession.conf.get(SHUFFLES_GO, "false")
+    conf.set(SHUFFLES_GO, "true")
+    try:
+        planned = df.select("*")
+    finally:
+        conf.set(SHUFFLES_GO, before)
+    return planned.checkpoint()
 
 
 def released() -> None:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pyarrow as pa
 import pytest
 import regex
 
 from kassa.llm import bpe
-from kassa.llm.texts import portions
+from kassa.llm.texts import portions, stored
 
 #: Letters, numbers and blanks of several scripts, made up for the test.
 MIXED = "It's ½ of Ⅷ ears,\x1cnot\x85٣ or 12 \n\n  naïve ǅ 漢字 \U0001d7d8\U00010400 we'll_do  "
@@ -44,3 +45,19 @@ def test_words_in_use_are_not_merged_again(monkeypatch):
 def test_arrow_texts_come_in_portions():
     texts = pa.array(["abc", None, "de", "f" * 9])
     assert list(portions(texts, 5)) == [["abc", "", "de"], ["f" * 9]]
+
+
+def test_shuffled_data_goes_once_a_frame_is_stored(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> set[str]:
+        return {block for block in disk.getAllBlocks().mkString(" ").split() if block.startswith("shuffle_")}
+
+    before = shuffled()
+    counted = spark.range(1000).selectExpr("id % 10 AS k").groupBy("k").count()
+    kept = stored(counted)
+    until = time.time() + 20
+    while shuffled() - before and time.time() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert kept.count() == counted.count() == 10
